@@ -11,12 +11,9 @@ whole parse is one codegen'd projection with no Python in the task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# English month abbreviations accepted in the log clock time, in calendar order.
-MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-
 # The reject reasons, in the order they are tested.
 REJECT_REASONS = ["short_line", "bad_time", "bad_status", "bad_bytes", "bad_field"]
 
@@ -26,40 +23,24 @@ DEFAULT_PROTOCOL = "HTTP/1.1"
 # Parsed fields of a hit, in output order.
 HIT_FIELDS = ["ts", "ip", "method", "protocol", "status", "bytes", "user_agent", "request_url", "from_url"]
 
-_CLOCK_RE = r"^([0-9]{1,2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-
 
 def split_line(value: Column) -> Column:
     """Split a line on single spaces; trailing spaces are dropped first."""
     return F.split(F.rtrim(value), " ")
 
 
-def month_number(name: Column) -> Column:
-    """Month number for an English abbreviation in any case; NULL otherwise."""
-    lowered = F.lower(name)
-    expr = F.when(lowered == MONTHS[0].lower(), F.lit(1))
-    for i, m in enumerate(MONTHS[1:], start=2):
-        expr = expr.when(lowered == m.lower(), F.lit(i))
-    return expr
+CLOCK_FORMAT = "d/MMM/yyyy:HH:mm:ss"
 
 
-def clock_time(text: Column) -> Column:
-    """Parse ``d/MMM/yyyy:HH:mm:ss`` into TIMESTAMP_NTZ; NULL when invalid.
+def clock_time(text: Column, fmt: str = CLOCK_FORMAT) -> Column:
+    """Parse a clock time such as ``03/Nov/2025:00:05:27`` into TIMESTAMP_NTZ.
 
-    The value is assembled from its parts with ``try_make_timestamp_ntz`` so it
-    stays the logged wall-clock time whatever the session time zone (no
-    daylight-saving shifts), and impossible dates such as 31/Nov give NULL
-    instead of rolling over.
+    NULL when the text is not a valid time in ``fmt`` (impossible dates such
+    as 31/Nov included).  ``try_to_timestamp`` only guards the parse, so junk
+    never reaches ``to_timestamp_ntz``, which yields the logged wall-clock
+    time whatever the session time zone.
     """
-    parts = [F.regexp_extract(text, _CLOCK_RE, i) for i in range(1, 7)]
-    day, mon, year, hour, minute, sec = parts
-    return F.when(
-        text.rlike(_CLOCK_RE) & (sec.cast("int") < 60),
-        F.try_make_timestamp_ntz(
-            year.cast("int"), month_number(mon), day.cast("int"),
-            hour.cast("int"), minute.cast("int"), sec.cast("int"),
-        ),
-    )
+    return F.when(F.try_to_timestamp(text, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(text, F.lit(fmt)))
 
 
 def plain_int(tok: Column) -> Column:
@@ -80,44 +61,48 @@ def drop_ends(tok: Column) -> Column:
     return tok.substr(F.lit(2), F.greatest(F.length(tok) - 2, F.lit(0)))
 
 
-def parse_fields(value: Column) -> dict[str, Column]:
-    """Typed fields and ``reject_reason`` of a log line, as named Columns.
+def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add the nine typed fields and ``reject_reason`` to a table of lines.
 
     The reject reason is the first that applies of short_line (under 12
     tokens), bad_time, bad_status, bad_bytes and bad_field; on a rejected line
-    every parsed field is NULL.
+    every parsed field is NULL.  The work is staged in stacked projections
+    (tokens, then typed values, then the reason, then the fields) so each
+    expression refers to the columns of the stage below instead of repeating
+    it, which keeps the generated code small.
     """
-    toks = split_line(value)
+    extra = [c for c in lines.columns]
+    toks = lines.withColumn("_toks", split_line(F.col(value_col)))
 
     def tok(i: int) -> Column:
-        return F.get(toks, i)  # zero-based, NULL past the end
-
-    agent_text = F.array_join(F.slice(toks, 12, F.greatest(F.size(toks) - 11, F.lit(1))), "")
-
-    ts = clock_time(drop_first(tok(3)))
-    status = plain_int(tok(8))
-    size = plain_int(tok(9))
-
+        return F.get(F.col("_toks"), i)  # zero-based, NULL past the end
+
+    typed = toks.withColumns({
+        "_n": F.coalesce(F.size("_toks"), F.lit(0)),
+        "_ts": clock_time(drop_first(tok(3))),
+        "_status": plain_int(tok(8)),
+        "_bytes": plain_int(tok(9)),
+        "_agent": F.array_join(F.slice(F.col("_toks"), 12, F.greatest(F.size("_toks") - 11, F.lit(1))), ""),
+    })
     reason = (
-        F.when(F.coalesce(F.size(toks), F.lit(0)) < MIN_TOKENS, F.lit("short_line"))
-        .when(ts.isNull(), F.lit("bad_time"))
-        .when(status.isNull(), F.lit("bad_status"))
-        .when(size.isNull(), F.lit("bad_bytes"))
-        .when((tok(5) == "") | (F.length(tok(10)) == 1) | (F.length(agent_text) == 1), F.lit("bad_field"))
+        F.when(F.col("_n") < MIN_TOKENS, F.lit("short_line"))
+        .when(F.col("_ts").isNull(), F.lit("bad_time"))
+        .when(F.col("_status").isNull(), F.lit("bad_status"))
+        .when(F.col("_bytes").isNull(), F.lit("bad_bytes"))
+        .when((tok(5) == "") | (F.length(tok(10)) == 1) | (F.length("_agent") == 1), F.lit("bad_field"))
     )
-    ok = reason.isNull()
-    protocol = F.when(tok(7) == "", F.lit(DEFAULT_PROTOCOL)).otherwise(drop_last(tok(7)))
+    reasoned = typed.withColumn("reject_reason", reason)
+    ok = F.col("reject_reason").isNull()
     fields = {
-        "ts": ts,
+        "ts": F.col("_ts"),
         "ip": tok(0),
         "method": drop_first(tok(5)),
-        "protocol": protocol,
-        "status": status,
-        "bytes": size,
-        "user_agent": drop_ends(agent_text),
+        "protocol": F.when(tok(7) == "", F.lit(DEFAULT_PROTOCOL)).otherwise(drop_last(tok(7))),
+        "status": F.col("_status"),
+        "bytes": F.col("_bytes"),
+        "user_agent": drop_ends(F.col("_agent")),
         "request_url": tok(6),
         "from_url": drop_ends(tok(10)),
     }
-    out = {k: F.when(ok, v) for k, v in fields.items()}
-    out["reject_reason"] = reason
+    out = reasoned.select(*extra, *[F.when(ok, v).alias(k) for k, v in fields.items()], "reject_reason")
     return out

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.functions.logline import HIT_FIELDS, parse_fields
+from clicklens.functions.logline import HIT_FIELDS, parse_lines
 from clicklens.sources.lines import LINE_KEY, dedupe_lines
 
 HIT_COLUMNS = LINE_KEY + HIT_FIELDS
@@ -22,8 +22,7 @@ def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
     Other input columns pass through.  On a rejected line the parsed fields
     are NULL.
     """
-    fields = parse_fields(F.col(value_col))
-    return lines.withColumns(fields)
+    return parse_lines(lines, value_col)
 
 
 def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

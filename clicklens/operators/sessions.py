@@ -46,6 +46,7 @@ def neighbor_gaps(
     tiebreak: Sequence[str] = ORDER_TIEBREAK,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     gap_seconds: int | None = None,
+    carry_next: Sequence[str] = (),
 ) -> DataFrame:
     """Per hit: seconds since the client's previous hit and until its next.
 
@@ -53,7 +54,8 @@ def neighbor_gaps(
     last hit), the 1-based ``client_rank`` of the hit in its client's
     ordering by time and ``tiebreak``, and, when ``gap_seconds`` is given,
     the start of its session as ``session_start`` and the rank of that start
-    as ``session_first_rank``.
+    as ``session_first_rank``.  For each column ``c`` in ``carry_next`` the
+    value of the client's next hit is added as ``next_c``.
     """
     keys = list(keys)
     order = [ts_col, *tiebreak]
@@ -67,12 +69,14 @@ def neighbor_gaps(
         "_s_rank": F.row_number().over(w),
         "_s_gap_before": F.col("_s_secs") - F.lag("_s_secs").over(w),
         "_s_gap_after": F.lead("_s_secs").over(w) - F.col("_s_secs"),
+        **{f"_s_next_{c}": F.lead(c).over(w) for c in carry_next},
     })
     aggs = [
         F.min("_s_secs").alias("_s_first_secs"),
         F.min(ts_col).alias("_s_first_ts"),
         F.max("_s_secs").alias("_s_last_secs"),
         F.count(F.lit(1)).alias("_s_n"),
+        *[F.min_by(c, "_s_rank").alias(f"_s_head_{c}") for c in carry_next],
     ]
     if gap_seconds is not None:
         is_new_local = F.col("_s_gap_before") > F.lit(gap_seconds)
@@ -94,6 +98,7 @@ def neighbor_gaps(
         "_s_prev_last": F.lag("_s_last_secs").over(ws),
         "_s_next_first": F.lead("_s_first_secs").over(ws),
         "_s_prefix": F.coalesce(F.sum("_s_n").over(before), F.lit(0)),
+        **{f"_s_nexthead_{c}": F.lead(f"_s_head_{c}").over(ws) for c in carry_next},
     })
     if gap_seconds is not None:
         first_new = F.col("_s_prev_last").isNull() | (
@@ -121,6 +126,10 @@ def neighbor_gaps(
         "gap_before": F.when(first_row, F.col("_s_first_secs") - F.col("_s_prev_last")).otherwise(F.col("_s_gap_before")),
         "gap_after": F.when(last_row, F.col("_s_next_first") - F.col("_s_secs")).otherwise(F.col("_s_gap_after")),
         "client_rank": F.col("_s_prefix") + F.col("_s_rank"),
+        **{
+            f"next_{c}": F.when(last_row, F.col(f"_s_nexthead_{c}")).otherwise(F.col(f"_s_next_{c}"))
+            for c in carry_next
+        },
     })
     if gap_seconds is not None:
         out = out.withColumns({
@@ -149,18 +158,22 @@ def sessionize(
     ts_col: str = "ts",
     tiebreak: Sequence[str] = ORDER_TIEBREAK,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    carry_next: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``session``, ``step`` and ``stay_seconds`` to every hit.
+    """Add ``session``, ``session_start``, ``step`` and ``stay_seconds`` to every hit.
 
     ``step`` is the 1-based position in the session ordered by time and then
     ``tiebreak``; ``stay_seconds`` the whole seconds to the session's next
-    hit, NULL on its last.  Sessions are not cut at midnight.
+    hit, NULL on its last.  Sessions are not cut at midnight.  For each
+    column ``c`` in ``carry_next``, ``next_c`` is its value on the session's
+    next hit (NULL on the last).
     """
     keys = list(keys)
-    g = neighbor_gaps(hits, keys, ts_col, tiebreak, bucket_seconds, gap_seconds)
+    g = neighbor_gaps(hits, keys, ts_col, tiebreak, bucket_seconds, gap_seconds, carry_next)
     stays = F.col("gap_after") <= F.lit(gap_seconds)
     return g.withColumns({
         "session": session_id(keys, F.col("session_start")),
         "step": (F.col("client_rank") - F.col("session_first_rank") + 1).cast("int"),
         "stay_seconds": F.when(stays, F.col("gap_after")).cast("bigint"),
+        **{f"next_{c}": F.when(stays, F.col(f"next_{c}")) for c in carry_next},
     }).drop("gap_before", "gap_after", "client_rank", "session_first_rank")

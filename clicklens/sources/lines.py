@@ -41,17 +41,16 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def dedupe_lines(lines: DataFrame, keep_value: bool = True) -> DataFrame:
+def dedupe_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(source_file, line_no)``.
 
-    Repeated deliveries of a line carry the same text; the earliest
-    ``ingested_at`` is kept as ``first_ingested_at`` and ``copies`` counts
-    the rows.  The aggregation combines map-side, so repeated rows are
-    collapsed before the shuffle and no key is hot (a line has few copies).
+    Repeated deliveries of a line carry the same text, so the text is part
+    of the grouping key: the aggregation then runs hash-based (no string
+    buffers), combines map-side so copies collapse before the shuffle, and
+    no key is hot (a line has few copies).  The earliest ``ingested_at`` is
+    kept as ``first_ingested_at`` and ``copies`` counts the rows.
     """
     aggs = [F.count(F.lit(1)).alias("copies")]
-    if keep_value:
-        aggs.insert(0, F.min("value").alias("value"))
     if "ingested_at" in lines.columns:
-        aggs.insert(1, F.min("ingested_at").alias("first_ingested_at"))
-    return lines.groupBy(*LINE_KEY).agg(*aggs)
+        aggs.insert(0, F.min("ingested_at").alias("first_ingested_at"))
+    return lines.groupBy(*LINE_KEY, "value").agg(*aggs)
