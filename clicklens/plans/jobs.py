@@ -15,6 +15,8 @@ from clicklens.functions import client, urls
 from clicklens.functions.timeparts import day_of, time_parts
 from clicklens.operators import cleaning, detail as detail_ops, geo, graph, quality, reports, traffic, visits
 from clicklens.operators.sessions import sessionize
+from clicklens.plans import incremental, warehouse
+from clicklens.session import new_work_dir
 from clicklens.sources import delimited
 from clicklens.sources.lines import LINE_KEY, read_table
 
@@ -360,3 +362,72 @@ def broken_links_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_kpis(spark: SparkSession, base: str) -> DataFrame:
     return traffic.daily_kpis(weblog_detail(spark, base))
+
+
+# ---- warehouse runs and exports -----------------------------------------------------------
+# These write tables.  ``root`` names the warehouse folder; by default a new
+# folder under the session's checkpoint folder is used.
+
+def _root(spark: SparkSession, root: str | None, name: str) -> str:
+    return root or new_work_dir(spark, name)
+
+
+def warehouse_refresh(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    return warehouse.warehouse_refresh(access_log(spark, base), ip_ranges(spark, base), _root(spark, root, "warehouse"))
+
+
+def warehouse_refresh_from_visits(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    lines = read_table(spark, f"{base}/visit_lines.parquet")
+    return warehouse.warehouse_refresh_from_visits(lines, ip_ranges(spark, base), _root(spark, root, "warehouse"))
+
+
+def export_reports_delimited(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    root = _root(spark, root, "warehouse")
+    warehouse.warehouse_refresh(access_log(spark, base), ip_ranges(spark, base), root).collect()
+    return warehouse.export_reports_delimited(root, f"{root}/export", spark)
+
+
+def build_weblog_detail_table(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Write the detail partitioned by date and return it read back."""
+    root = _root(spark, root, "warehouse")
+    detail = weblog_detail(spark, base)
+    return warehouse.write_detail(detail, root)
+
+
+def detail_for_dates(spark: SparkSession, base: str, days: list[str] | None = None, root: str | None = None) -> DataFrame:
+    """Detail rows of the given load dates, reading only those partitions.
+
+    By default the dates are the first and last date of the detail.
+    """
+    stored = build_weblog_detail_table(spark, base, root)
+    if days is None:
+        bounds = stored.agg(F.min("datestr").alias("lo"), F.max("datestr").alias("hi")).collect()[0]
+        days = [d for d in (bounds.lo, bounds.hi) if d is not None]
+    return stored.where(F.col("datestr").isin(days))
+
+
+def rerun_late_dates(spark: SparkSession, base: str, cutoff: str | None = None, root: str | None = None) -> DataFrame:
+    cutoff = cutoff or default_cutoff(spark, base)
+    return warehouse.rerun_late_dates(access_log(spark, base), ip_ranges(spark, base), _root(spark, root, "rerun"), cutoff)
+
+
+def merge_late_report_rows(spark: SparkSession, base: str, cutoff: str | None = None, root: str | None = None) -> DataFrame:
+    cutoff = cutoff or default_cutoff(spark, base)
+    return warehouse.merge_late_report_rows(access_log(spark, base), ip_ranges(spark, base), _root(spark, root, "merge"), cutoff)
+
+
+def resume_log_ingest(spark: SparkSession, base: str, stop_at: str | None = None, root: str | None = None) -> DataFrame:
+    """Clean by arrival in two runs, stopping at ``stop_at`` and resuming."""
+    root = _root(spark, root, "ingest")
+    stop_at = stop_at or default_cutoff(spark, base)
+    log = access_log(spark, base)
+    incremental.ingest_once(log, root, stop_at=stop_at)
+    incremental.ingest_once(log, root)
+    return incremental.accumulated_hits(spark, root)
+
+
+def default_cutoff(spark: SparkSession, base: str) -> str:
+    """An arrival time splitting the log: the median ``ingested_at``."""
+    q = access_log(spark, base).select(F.percentile_approx(F.unix_micros(F.col("ingested_at").cast("timestamp")), 0.5).alias("m"))
+    micros = q.collect()[0].m
+    return spark.range(1).select(F.timestamp_micros(F.lit(micros)).cast("timestamp_ntz").cast("string").alias("c")).collect()[0].c
