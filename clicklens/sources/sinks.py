@@ -47,19 +47,20 @@ def refresh_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def export_delimited(df: DataFrame, path: str, sep: str = ",", quote_all: bool = False) -> None:
+def export_delimited(df: DataFrame, path: str, sep: str = ",", quote_all: bool = False, quote_empty: bool = False) -> None:
     """Headerless delimited text: NULL as ``\\N``, empty text left empty.
 
     Fields holding the separator, a quote or a line break are quoted, so
     commas inside agents survive a round trip.  Values are written as text
-    exactly (leading zeros kept).
+    exactly (leading zeros kept).  With ``quote_empty`` an empty text is
+    written as ``""`` so that :func:`read_delimited` tells it from NULL.
     """
     (
         df.write.mode("overwrite")
         .option("sep", sep)
         .option("header", "false")
         .option("nullValue", NULL_TEXT)
-        .option("emptyValue", "")
+        .option("emptyValue", '""' if quote_empty else "")
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", str(quote_all).lower())
