@@ -33,8 +33,17 @@ def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def distinct_parsed_lines(access_log: DataFrame) -> DataFrame:
-    """Each distinct line of an access log, parsed; repeats count once."""
-    return parse_access_log(dedupe_lines(access_log))
+    """Each distinct line of an access log, parsed; repeats count once.
+
+    The text is read as an output of the deduplicating aggregation (guarded
+    by its copy count, which is never zero).  A filter on the parse result
+    then stays after the shuffle, where the parse runs once per distinct
+    line in every partition, instead of being pushed into the scan of the
+    raw rows and evaluated a second time there.
+    """
+    distinct = dedupe_lines(access_log)
+    distinct = distinct.withColumn("value", F.when(F.col("copies") > 0, F.col("value")))
+    return parse_access_log(distinct)
 
 
 def clean_hits(access_log: DataFrame, keep_arrival: bool = False) -> DataFrame:

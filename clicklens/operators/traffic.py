@@ -215,11 +215,11 @@ def ip_retention_cohorts(hits: DataFrame) -> DataFrame:
     tagged = pairs.join(first, "ip").withColumn("day_offset", F.date_diff("d", "cohort_date"))
     counts = tagged.groupBy("cohort_date", "day_offset").agg(_n().alias("ips"))
     sizes = first.groupBy("cohort_date").agg(_n().alias("size"))
-    last = pairs.agg(F.max("d").alias("last_d"))
+    last = pairs.agg(F.max("d")).collect()[0][0]
     # One row per cohort and day offset: bounded by the number of dates squared.
-    grid = sizes.crossJoin(last).select(
+    grid = sizes.select(
         "cohort_date", "size",
-        F.explode(F.sequence(F.lit(0), F.date_diff("last_d", "cohort_date"))).alias("day_offset"),
+        F.explode(F.sequence(F.lit(0), F.date_diff(F.lit(last), "cohort_date"))).alias("day_offset"),
     )
     return (
         grid.join(counts, ["cohort_date", "day_offset"], "left")

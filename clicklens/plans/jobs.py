@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions import client, urls
 from clicklens.functions.timeparts import day_of, time_parts
-from clicklens.operators import cleaning, detail as detail_ops, geo, graph, quality, reports, traffic, visits
+from clicklens.operators import cleaning, detail as detail_ops, geo, graph, modeling, quality, reports, traffic, visits
 from clicklens.operators.sessions import sessionize
 from clicklens.plans import incremental, warehouse
 from clicklens.session import new_work_dir
@@ -431,3 +431,33 @@ def default_cutoff(spark: SparkSession, base: str) -> str:
     q = access_log(spark, base).select(F.percentile_approx(F.unix_micros(F.col("ingested_at").cast("timestamp")), 0.5).alias("m"))
     micros = q.collect()[0].m
     return spark.range(1).select(F.timestamp_micros(F.lit(micros)).cast("timestamp_ntz").cast("string").alias("c")).collect()[0].c
+
+
+# ---- approximate counts and models -----------------------------------------------------------
+
+def approx_daily_ips(spark: SparkSession, base: str) -> DataFrame:
+    return modeling.approx_daily_ips(hits(spark, base))
+
+
+def approx_daily_visitors(spark: SparkSession, base: str) -> DataFrame:
+    return modeling.approx_daily_visitors(weblog_detail(spark, base))
+
+
+def approx_stay_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    return modeling.approx_stay_percentiles(sessionized(spark, base))
+
+
+def approx_top_pages(spark: SparkSession, base: str) -> DataFrame:
+    return modeling.approx_top_pages(hits(spark, base))
+
+
+def hourly_traffic_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return modeling.hourly_traffic_forecast(hits(spark, base))
+
+
+def session_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return modeling.session_clusters(sessionized(spark, base))
+
+
+def suspicious_addresses(spark: SparkSession, base: str) -> DataFrame:
+    return modeling.suspicious_addresses(hits(spark, base))
