@@ -15,7 +15,7 @@ UNKNOWN = "未知"
 # Characters a URI reference may hold: unreserved and reserved ASCII, '%'
 # escapes, '#', and any non-ASCII character that is neither a space nor a
 # control character.
-_URI_CHARS = r"^(?:[A-Za-z0-9\-_.!~*'();/?:@&=+$,\[\]#]|%[0-9A-Fa-f]{2}|[^\x00-\x7F\p{Z}\p{C}])*$"
+_URI_CHARS = r"^(?:[A-Za-z0-9\-_.!~*'();/?:@&=+$,\[\]#]|%[0-9A-Fa-f]{2}|[^\x00-\x7F\p{Z}\p{Cc}])*$"
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*"
 
 # Absolute http, https or ftp URL: host, path and '?query' groups.  User info,

@@ -31,9 +31,9 @@ def _cut(df: DataFrame) -> DataFrame:
 def page_rank(
     transitions: DataFrame,
     damping: float = DAMPING,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-9,
     max_rounds: int = 200,
-    checkpoint_every: int = 5,
+    checkpoint_every: int = 10,
 ) -> DataFrame:
     """Weighted PageRank over the page graph.
 
@@ -52,6 +52,7 @@ def page_rank(
     if n == 0:
         return nodes.select("page", F.lit(0.0).alias("rank"), F.lit(0).cast("bigint").alias("in_moves"))
     ranks = nodes.select("page", "dangling", F.lit(1.0 / n).alias("rank"))
+    previous = None
     for i in range(max_rounds):
         dangling_mass = ranks.where("dangling").agg(F.sum("rank")).collect()[0][0] or 0.0
         base = (1 - damping) / n + damping * dangling_mass / n
@@ -65,6 +66,9 @@ def page_rank(
         )
         new = _cut(new) if (i + 1) % checkpoint_every == 0 else new.cache()
         delta = new.agg(F.sum(F.abs(F.col("new_rank") - F.col("rank")))).collect()[0][0]
+        if previous is not None:
+            previous.unpersist()
+        previous = new
         ranks = new.select("page", "dangling", F.col("new_rank").alias("rank"))
         if delta is not None and delta < tolerance:
             break

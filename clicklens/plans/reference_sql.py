@@ -1,0 +1,186 @@
+"""Plain SQL statements of some jobs, for checking them with another engine.
+
+Each constant computes the same rows as the job of the same name in
+:mod:`clicklens.plans.jobs`, written as straightforward SQL (DuckDB dialect)
+over the input tables registered as views: one global sort per client for
+sessions, no buckets, no staging.  The tests run them in DuckDB and compare
+the rows with the Spark jobs.
+"""
+
+# Distinct lines, their tokens, typed fields and reject reason; accepted hits.
+ACCEPTED_HITS_CTE = """
+lines AS (
+  SELECT source_file, line_no, min(value) AS value, min(ingested_at) AS first_ingested_at, count(*) AS copies
+  FROM access_log GROUP BY source_file, line_no
+),
+toks AS (
+  SELECT *, string_split(rtrim(value, ' '), ' ') AS t FROM lines
+),
+typed AS (
+  SELECT *, len(t) AS n,
+    CAST(try_strptime(substr(t[4], 2), '%d/%b/%Y:%H:%M:%S') AS TIMESTAMP) AS pts,
+    CASE WHEN t[9] = '' THEN 0 WHEN regexp_full_match(t[9], '[0-9]+') THEN try_cast(t[9] AS INTEGER) END AS pstatus,
+    CASE WHEN t[10] = '' THEN 0 WHEN regexp_full_match(t[10], '[0-9]+') THEN try_cast(t[10] AS INTEGER) END AS pbytes,
+    array_to_string(t[12:], '') AS agent
+  FROM toks
+),
+parsed AS (
+  SELECT *,
+    CASE WHEN n < 12 THEN 'short_line'
+         WHEN pts IS NULL THEN 'bad_time'
+         WHEN pstatus IS NULL THEN 'bad_status'
+         WHEN pbytes IS NULL THEN 'bad_bytes'
+         WHEN t[6] = '' OR length(t[11]) = 1 OR length(agent) = 1 THEN 'bad_field'
+    END AS reject_reason
+  FROM typed
+),
+hits AS (
+  SELECT source_file, line_no, pts AS ts, t[1] AS ip, substr(t[6], 2) AS method,
+    CASE WHEN t[8] = '' THEN 'HTTP/1.1' ELSE substr(t[8], 1, length(t[8]) - 1) END AS protocol,
+    pstatus AS status, pbytes AS bytes,
+    CASE WHEN length(agent) >= 2 THEN substr(agent, 2, length(agent) - 2) ELSE '' END AS user_agent,
+    t[7] AS request_url,
+    CASE WHEN length(t[11]) >= 2 THEN substr(t[11], 2, length(t[11]) - 2) ELSE '' END AS from_url,
+    first_ingested_at
+  FROM parsed WHERE reject_reason IS NULL
+)
+"""
+
+DEDUPE_ACCESS_LOG_SQL = """
+SELECT source_file, line_no, min(value) AS value, min(ingested_at) AS first_ingested_at, count(*) AS copies
+FROM access_log GROUP BY source_file, line_no
+"""
+
+CLEAN_ACCESS_LOG_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}
+SELECT source_file, line_no, ts, ip, method, protocol, status, bytes, user_agent, request_url, from_url FROM hits
+"""
+
+ACCESS_LOG_REJECTS_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}
+SELECT source_file, line_no, value, reject_reason FROM parsed WHERE reject_reason IS NOT NULL
+"""
+
+REJECT_REASON_COUNTS_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}
+SELECT reject_reason, lines, lines / total AS share FROM (
+  SELECT reject_reason, CAST(count(*) AS BIGINT) AS lines, CAST(sum(count(*)) OVER () AS DOUBLE) AS total
+  FROM parsed GROUP BY reject_reason
+) WHERE reject_reason IS NOT NULL
+"""
+
+STATUS_CODES_DAILY_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}
+SELECT datestr, status, hits, hits / sum(hits) OVER (PARTITION BY datestr) AS share FROM (
+  SELECT strftime(ts, '%Y-%m-%d') AS datestr, status, CAST(count(*) AS BIGINT) AS hits FROM hits GROUP BY 1, 2
+)
+"""
+
+BYTES_SERVED_HOURLY_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}
+SELECT strftime(ts, '%Y-%m-%d') AS daystr, strftime(ts, '%H') AS hour, CAST(count(*) AS BIGINT) AS hits,
+  CAST(sum(bytes) AS BIGINT) AS total_bytes, sum(bytes) / count(*) AS avg_bytes
+FROM hits GROUP BY 1, 2
+"""
+
+CRAWLER_SHARE_DAILY_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, flagged AS (
+  SELECT *, (lower(user_agent) LIKE '%bot%' OR lower(user_agent) LIKE '%spider%' OR lower(user_agent) LIKE '%crawl%') AS crawler
+  FROM hits
+)
+SELECT strftime(ts, '%Y-%m-%d') AS datestr, CAST(count(*) AS BIGINT) AS hits,
+  CAST(count(*) FILTER (WHERE crawler) AS BIGINT) AS crawler_hits,
+  count(*) FILTER (WHERE crawler) / count(*) AS crawler_share,
+  CAST(count(DISTINCT ip) FILTER (WHERE crawler) AS BIGINT) AS crawler_ips
+FROM flagged GROUP BY 1
+"""
+
+TOP_ADDRESSES_DAILY_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, counted AS (
+  SELECT strftime(ts, '%Y-%m-%d') AS datestr, ip, CAST(count(*) AS BIGINT) AS hits FROM hits GROUP BY 1, 2
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY datestr ORDER BY hits DESC, ip ASC) AS INTEGER) AS rank,
+    hits / sum(hits) OVER (PARTITION BY datestr) AS share
+  FROM counted
+)
+SELECT datestr, rank, ip, hits, share FROM ranked WHERE rank <= 20
+"""
+
+DIM_TIME_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}
+SELECT DISTINCT strftime(ts, '%Y') AS year, strftime(ts, '%m') AS month, strftime(ts, '%d') AS day, strftime(ts, '%H') AS hour
+FROM hits
+"""
+
+CLASSIFY_CLIENTS_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, agents AS (
+  SELECT user_agent, CAST(count(*) AS BIGINT) AS hits FROM hits GROUP BY user_agent
+)
+SELECT user_agent,
+  CASE WHEN regexp_matches(user_agent, '/[^/]') THEN split_part(user_agent, '/', 1) ELSE 'others' END AS browser,
+  CASE WHEN NOT regexp_matches(user_agent, '/[^/]') THEN 'others'
+       WHEN contains(lower(replace(user_agent, ' ', '')), 'windows') THEN 'Windows'
+       WHEN contains(lower(replace(user_agent, ' ', '')), 'macos') THEN 'macos'
+       WHEN contains(lower(replace(user_agent, ' ', '')), 'linux') THEN 'linux'
+       ELSE 'others' END AS os,
+  hits
+FROM agents
+"""
+
+SESSIONIZE_HITS_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, gaps AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS is_new
+  FROM hits WINDOW w AS (PARTITION BY ip ORDER BY ts, source_file, line_no)
+), grouped AS (
+  SELECT *, sum(is_new) OVER (PARTITION BY ip ORDER BY ts, source_file, line_no ROWS UNBOUNDED PRECEDING) AS grp FROM gaps
+)
+SELECT source_file, line_no, ip, ts,
+  ip || '@' || strftime(min(ts) OVER (PARTITION BY ip, grp), '%Y-%m-%d %H:%M:%S') AS session
+FROM grouped
+"""
+
+VISITS_FROM_HITS_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, gaps AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS is_new
+  FROM hits WINDOW w AS (PARTITION BY ip ORDER BY ts, source_file, line_no)
+), grouped AS (
+  SELECT *, sum(is_new) OVER (PARTITION BY ip ORDER BY ts, source_file, line_no ROWS UNBOUNDED PRECEDING) AS grp FROM gaps
+)
+SELECT source_file, line_no,
+  ip || '@' || strftime(min(ts) OVER (PARTITION BY ip, grp), '%Y-%m-%d %H:%M:%S') AS session,
+  CAST(row_number() OVER v AS INTEGER) AS step,
+  CAST(epoch(lead(ts) OVER v) - epoch(ts) AS BIGINT) AS stay_seconds,
+  strftime(ts, '%Y-%m-%d') AS datestr
+FROM grouped WINDOW v AS (PARTITION BY ip, grp ORDER BY ts, source_file, line_no)
+"""
+
+FILE_ARRIVAL_LAG_SQL = """
+WITH per_line AS (
+  SELECT source_file, line_no, count(*) AS copies, min(ingested_at) AS arrived FROM access_log GROUP BY 1, 2
+), per_file AS (
+  SELECT source_file, CAST(count(*) AS BIGINT) AS lines, min(arrived) AS first_arrival,
+    CAST(count(*) FILTER (WHERE copies > 1) AS BIGINT) AS redelivered
+  FROM per_line GROUP BY 1
+)
+SELECT source_file, CAST(strptime(regexp_extract(source_file, '([0-9]{10})$', 1), '%Y%m%d%H') AS TIMESTAMP) AS file_hour,
+  lines, first_arrival,
+  CAST(epoch(first_arrival) - epoch(strptime(regexp_extract(source_file, '([0-9]{10})$', 1), '%Y%m%d%H') + INTERVAL 1 HOUR) AS BIGINT) AS lag_seconds,
+  redelivered
+FROM per_file
+"""
+
+REFERENCE_SQL = {
+    "dedupe_access_log": DEDUPE_ACCESS_LOG_SQL,
+    "clean_access_log": CLEAN_ACCESS_LOG_SQL,
+    "access_log_rejects": ACCESS_LOG_REJECTS_SQL,
+    "reject_reason_counts": REJECT_REASON_COUNTS_SQL,
+    "status_codes_daily": STATUS_CODES_DAILY_SQL,
+    "bytes_served_hourly": BYTES_SERVED_HOURLY_SQL,
+    "crawler_share_daily": CRAWLER_SHARE_DAILY_SQL,
+    "top_addresses_daily": TOP_ADDRESSES_DAILY_SQL,
+    "dim_time": DIM_TIME_SQL,
+    "classify_clients": CLASSIFY_CLIENTS_SQL,
+    "sessionize_hits": SESSIONIZE_HITS_SQL,
+    "visits_from_hits": VISITS_FROM_HITS_SQL,
+    "file_arrival_lag": FILE_ARRIVAL_LAG_SQL,
+}

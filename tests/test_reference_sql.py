@@ -1,0 +1,38 @@
+"""Spark jobs against their plain SQL statements run in DuckDB (sf0.01)."""
+
+import duckdb
+import pytest
+
+from clicklens.plans import jobs
+from clicklens.plans.reference_sql import REFERENCE_SQL
+
+JOB_FOR = {"clean_access_log": jobs.clean_access_log_rows}
+TABLES = ["access_log", "hit_lines", "visit_lines", "ip_range_lines"]
+
+
+def normalize(rows):
+    out = []
+    for r in rows:
+        out.append(tuple(round(v, 9) if isinstance(v, float) else v for v in r))
+    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+@pytest.fixture(scope="module")
+def con(data_dir):
+    c = duckdb.connect()
+    for t in TABLES:
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/sf0.01/{t}.parquet')")
+    return c
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_job_matches_sql(spark, con, data_dir, name):
+    job = JOB_FOR.get(name) or getattr(jobs, name)
+    df = job(spark, f"{data_dir}/sf0.01")
+    got = normalize(tuple(r) for r in df.collect())
+    res = con.execute(REFERENCE_SQL[name])
+    cols = [d[0] for d in res.description]
+    want = normalize(res.fetchall())
+    assert cols == df.columns
+    assert len(got) == len(want)
+    assert got == want
