@@ -8,6 +8,7 @@ Tables live under one warehouse folder, one sub-folder per table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,12 +75,17 @@ def write_detail(detail: DataFrame, root: str) -> DataFrame:
     return sinks.read_partitions(detail.sparkSession, path, schema=detail.schema)
 
 
-def write_reports(detail: DataFrame, root: str) -> list[str]:
-    names = []
-    for name, df in build_reports(detail).items():
-        sinks.refresh_table(df, table_path(root, name))
-        names.append(name)
-    return names
+def write_reports(detail: DataFrame, root: str, parallel: int = 4) -> list[str]:
+    """Write the dimensions and reports; up to ``parallel`` Spark jobs at once.
+
+    Each table is a small job over the stored detail; submitting several
+    from threads keeps the cluster busy instead of waiting on each job's
+    last task.
+    """
+    tables = build_reports(detail)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(lambda item: sinks.refresh_table(item[1], table_path(root, item[0])), tables.items()))
+    return list(tables)
 
 
 def warehouse_refresh(access_log: DataFrame, ranges: DataFrame, root: str) -> DataFrame:
