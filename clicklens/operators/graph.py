@@ -33,13 +33,15 @@ def page_rank(
     damping: float = DAMPING,
     tolerance: float = 1e-9,
     max_rounds: int = 200,
-    checkpoint_every: int = 10,
+    checkpoint_every: int = 3,
 ) -> DataFrame:
     """Weighted PageRank over the page graph.
 
     r(p) = (1 - d)/N + d * (sum over q->p of r(q) w(q,p)/W(q) + dangling/N),
     where dangling is the rank of pages without out-edges.  Ranks sum to 1.
-    Iterates until the total absolute change is below ``tolerance``.
+    Iterates until the total absolute change is below ``tolerance``.  Each
+    round reads the previous ranks twice, so the plan doubles per round
+    until a checkpoint cuts it; ``checkpoint_every`` keeps it small.
     """
     edges = edges_from_transitions(transitions)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -78,7 +80,7 @@ def page_rank(
     )
 
 
-def click_depth(transitions: DataFrame, home: str = "/", home_seen: DataFrame | None = None, checkpoint_every: int = 5) -> DataFrame:
+def click_depth(transitions: DataFrame, home: str = "/", home_seen: DataFrame | None = None, checkpoint_every: int = 3) -> DataFrame:
     """Fewest moves from ``home`` to every reachable page (breadth-first).
 
     ``home`` itself has depth 0 when it has any hit: ``home_seen`` is a
