@@ -169,7 +169,7 @@ SELECT source_file, CAST(strptime(regexp_extract(source_file, '([0-9]{10})$', 1)
 FROM per_file
 """
 
-REFERENCE_SQL = {
+PLAIN_SQL = {
     "dedupe_access_log": DEDUPE_ACCESS_LOG_SQL,
     "clean_access_log": CLEAN_ACCESS_LOG_SQL,
     "access_log_rejects": ACCESS_LOG_REJECTS_SQL,

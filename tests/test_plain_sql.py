@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from clicklens.plans import jobs
-from clicklens.plans.reference_sql import REFERENCE_SQL
+from clicklens.plans.plain_sql import PLAIN_SQL
 
 JOB_FOR = {"clean_access_log": jobs.clean_access_log_rows}
 TABLES = ["access_log", "hit_lines", "visit_lines", "ip_range_lines"]
@@ -25,12 +25,12 @@ def con(data_dir):
     return c
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(PLAIN_SQL))
 def test_job_matches_sql(spark, con, data_dir, name):
     job = JOB_FOR.get(name) or getattr(jobs, name)
     df = job(spark, f"{data_dir}/sf0.01")
     got = normalize(tuple(r) for r in df.collect())
-    res = con.execute(REFERENCE_SQL[name])
+    res = con.execute(PLAIN_SQL[name])
     cols = [d[0] for d in res.description]
     want = normalize(res.fetchall())
     assert cols == df.columns
