@@ -169,6 +169,37 @@ SELECT source_file, CAST(strptime(regexp_extract(source_file, '([0-9]{10})$', 1)
 FROM per_file
 """
 
+WITH_TIME_PARTS_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}
+SELECT source_file, line_no, strftime(ts, '%Y-%m-%d') AS daystr, strftime(ts, '%H:%M:%S') AS timestr,
+  strftime(ts, '%Y') AS year, strftime(ts, '%m') AS month, strftime(ts, '%d') AS day,
+  strftime(ts, '%H') AS hour, strftime(ts, '%M') AS min
+FROM hits
+"""
+
+STATIC_ASSET_SHARE_DAILY_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, paged AS (
+  SELECT *, lower(split_part(request_url, '?', 1)) AS p FROM hits
+), flagged AS (
+  SELECT *, (p LIKE '%.css' OR p LIKE '%.js' OR p LIKE '%.png' OR p LIKE '%.gif' OR p LIKE '%.jpg'
+             OR p LIKE '%.jpeg' OR p LIKE '%.ico' OR p LIKE '%.txt') AS static FROM paged
+)
+SELECT strftime(ts, '%Y-%m-%d') AS datestr, CAST(count(*) AS BIGINT) AS hits,
+  CAST(count(*) FILTER (WHERE static) AS BIGINT) AS static_hits,
+  count(*) FILTER (WHERE static) / count(*) AS static_share
+FROM flagged GROUP BY 1
+"""
+
+PEAK_HOUR_DAILY_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, counted AS (
+  SELECT strftime(ts, '%Y-%m-%d') AS datestr, strftime(ts, '%H') AS hour, CAST(count(*) AS BIGINT) AS pvs
+  FROM hits GROUP BY 1, 2
+)
+SELECT datestr, hour, pvs FROM (
+  SELECT *, row_number() OVER (PARTITION BY datestr ORDER BY pvs DESC, hour ASC) AS r FROM counted
+) WHERE r = 1
+"""
+
 PLAIN_SQL = {
     "dedupe_access_log": DEDUPE_ACCESS_LOG_SQL,
     "clean_access_log": CLEAN_ACCESS_LOG_SQL,
@@ -183,4 +214,7 @@ PLAIN_SQL = {
     "sessionize_hits": SESSIONIZE_HITS_SQL,
     "visits_from_hits": VISITS_FROM_HITS_SQL,
     "file_arrival_lag": FILE_ARRIVAL_LAG_SQL,
+    "with_time_parts": WITH_TIME_PARTS_SQL,
+    "static_asset_share_daily": STATIC_ASSET_SHARE_DAILY_SQL,
+    "peak_hour_daily": PEAK_HOUR_DAILY_SQL,
 }
