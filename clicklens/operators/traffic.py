@@ -114,10 +114,18 @@ def crawler_share_daily(hits: DataFrame) -> DataFrame:
 
 
 def top_addresses_daily(hits: DataFrame, k: int = 20) -> DataFrame:
-    counts = with_day(hits).groupBy("datestr", "ip").agg(_n().alias("hits"))
-    counts = counts.withColumn("share", F.col("hits") / F.sum("hits").over(Window.partitionBy("datestr")))
+    """The ``k`` busiest addresses per day with their share of the day's hits.
+
+    Day totals come from their own aggregation (one row per day) and are
+    joined to the at most ``k`` rows per day that survive the top-k cut.
+    """
+    dated = with_day(hits)
+    counts = dated.groupBy("datestr", "ip").agg(_n().alias("hits"))
+    totals = dated.groupBy("datestr").agg(_n().alias("_day_hits"))
     top = top_k_per_group(counts, ["datestr"], [F.desc("hits"), F.asc("ip")], k, spread_by="ip")
-    return top.select("datestr", F.col("rank").cast("int"), "ip", "hits", "share")
+    return top.join(totals, "datestr").select(
+        "datestr", F.col("rank").cast("int"), "ip", "hits", (F.col("hits") / F.col("_day_hits")).alias("share")
+    )
 
 
 def peak_hour_daily(hits: DataFrame) -> DataFrame:

@@ -200,6 +200,97 @@ SELECT datestr, hour, pvs FROM (
 ) WHERE r = 1
 """
 
+# Sessions per address (30-minute gap), steps, stays and pages, by one
+# ordering of each address's hits.
+VISITS_CTE = ACCEPTED_HITS_CTE + """,
+gaps AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS is_new
+  FROM hits WINDOW w AS (PARTITION BY ip ORDER BY ts, source_file, line_no)
+),
+grouped AS (
+  SELECT *, sum(is_new) OVER (PARTITION BY ip ORDER BY ts, source_file, line_no ROWS UNBOUNDED PRECEDING) AS grp FROM gaps
+),
+visits AS (
+  SELECT *,
+    ip || '@' || strftime(min(ts) OVER (PARTITION BY ip, grp), '%Y-%m-%d %H:%M:%S') AS session,
+    min(ts) OVER (PARTITION BY ip, grp) AS session_start,
+    row_number() OVER v AS step,
+    CAST(epoch(lead(ts) OVER v) - epoch(ts) AS BIGINT) AS stay_seconds,
+    split_part(request_url, '?', 1) AS page,
+    lead(split_part(request_url, '?', 1)) OVER v AS next_page
+  FROM grouped WINDOW v AS (PARTITION BY ip, grp ORDER BY ts, source_file, line_no)
+)
+"""
+
+ENTRY_PAGES_DAILY_SQL = f"""
+WITH {VISITS_CTE}
+SELECT strftime(ts, '%Y-%m-%d') AS datestr, page, CAST(count(*) AS BIGINT) AS sessions FROM visits WHERE step = 1 GROUP BY 1, 2
+"""
+
+EXIT_PAGES_DAILY_SQL = f"""
+WITH {VISITS_CTE}
+SELECT strftime(session_start, '%Y-%m-%d') AS datestr, page, CAST(count(*) AS BIGINT) AS sessions
+FROM visits WHERE stay_seconds IS NULL GROUP BY 1, 2
+"""
+
+BOUNCE_RATE_DAILY_SQL = f"""
+WITH {VISITS_CTE}, per AS (
+  SELECT session, min(session_start) AS s, count(*) AS n FROM visits GROUP BY session
+)
+SELECT strftime(s, '%Y-%m-%d') AS datestr, CAST(count(*) AS BIGINT) AS sessions,
+  CAST(count(*) FILTER (WHERE n = 1) AS BIGINT) AS bounces, count(*) FILTER (WHERE n = 1) / count(*) AS bounce_rate
+FROM per GROUP BY 1
+"""
+
+SESSION_LENGTH_HISTOGRAM_SQL = f"""
+WITH {VISITS_CTE}, per AS (
+  SELECT session, count(*) AS n FROM visits GROUP BY session
+), labelled AS (
+  SELECT n, CASE WHEN n <= 5 THEN CAST(n AS VARCHAR) WHEN n <= 10 THEN '6-10' WHEN n <= 20 THEN '11-20'
+                 WHEN n <= 50 THEN '21-50' ELSE '51+' END AS bucket FROM per
+), buckets(bucket) AS (VALUES ('1'), ('2'), ('3'), ('4'), ('5'), ('6-10'), ('11-20'), ('21-50'), ('51+'))
+SELECT b.bucket, CAST(count(l.n) AS BIGINT) AS sessions, CAST(coalesce(sum(l.n), 0) AS BIGINT) AS hits
+FROM buckets b LEFT JOIN labelled l ON l.bucket = b.bucket GROUP BY b.bucket
+"""
+
+SESSION_DURATION_DAILY_SQL = f"""
+WITH {VISITS_CTE}, per AS (
+  SELECT session, min(ts) AS s, count(*) AS n, CAST(epoch(max(ts)) - epoch(min(ts)) AS BIGINT) AS d FROM visits GROUP BY session
+)
+SELECT strftime(s, '%Y-%m-%d') AS datestr, CAST(count(*) AS BIGINT) AS sessions, avg(n) AS avg_hits,
+  avg(d) AS avg_duration_seconds, max(d) AS max_duration_seconds
+FROM per GROUP BY 1
+"""
+
+PAGE_TRANSITIONS_SQL = f"""
+WITH {VISITS_CTE}
+SELECT page AS from_page, next_page AS to_page, CAST(count(*) AS BIGINT) AS moves, CAST(count(DISTINCT session) AS BIGINT) AS sessions
+FROM visits WHERE next_page IS NOT NULL GROUP BY 1, 2
+"""
+
+PAGE_DWELL_TIME_SQL = f"""
+WITH {VISITS_CTE}
+SELECT page, CAST(count(*) AS BIGINT) AS views, avg(stay_seconds) AS avg_stay_seconds, max(stay_seconds) AS max_stay_seconds
+FROM visits WHERE stay_seconds IS NOT NULL GROUP BY page
+"""
+
+SESSION_SUMMARY_SQL = f"""
+WITH {VISITS_CTE}
+SELECT session, min(ip) AS ip, min(ts) AS start_ts, max(ts) AS end_ts, CAST(count(*) AS BIGINT) AS hits,
+  CAST(epoch(max(ts)) - epoch(min(ts)) AS BIGINT) AS duration_seconds,
+  arg_min(page, step) AS entry_page, arg_max(page, step) AS exit_page, strftime(min(ts), '%Y-%m-%d') AS datestr
+FROM visits GROUP BY session
+"""
+
+REFERER_LANDING_FLOWS_SQL = f"""
+WITH {VISITS_CTE}
+SELECT coalesce(lower(CASE WHEN regexp_full_match(from_url,
+    '(?i:https?|ftp)://(?:[^/?#@]*@)?(\\[[^\\]]*\\]|[^/?#:]*)(?::[0-9]*)?(/[^?#]*)?(\\?[^#]*)?(?:#.*)?')
+    THEN regexp_extract(from_url, '^(?i:https?|ftp)://(?:[^/?#@]*@)?(\\[[^\\]]*\\]|[^/?#:]*)', 1) END), '(none)') AS source,
+  page, CAST(count(*) AS BIGINT) AS sessions
+FROM visits WHERE step = 1 GROUP BY 1, 2
+"""
+
 PLAIN_SQL = {
     "dedupe_access_log": DEDUPE_ACCESS_LOG_SQL,
     "clean_access_log": CLEAN_ACCESS_LOG_SQL,
@@ -217,4 +308,13 @@ PLAIN_SQL = {
     "with_time_parts": WITH_TIME_PARTS_SQL,
     "static_asset_share_daily": STATIC_ASSET_SHARE_DAILY_SQL,
     "peak_hour_daily": PEAK_HOUR_DAILY_SQL,
+    "entry_pages_daily": ENTRY_PAGES_DAILY_SQL,
+    "exit_pages_daily": EXIT_PAGES_DAILY_SQL,
+    "bounce_rate_daily": BOUNCE_RATE_DAILY_SQL,
+    "session_length_histogram": SESSION_LENGTH_HISTOGRAM_SQL,
+    "session_duration_daily": SESSION_DURATION_DAILY_SQL,
+    "page_transitions": PAGE_TRANSITIONS_SQL,
+    "page_dwell_time": PAGE_DWELL_TIME_SQL,
+    "session_summary": SESSION_SUMMARY_SQL,
+    "referer_landing_flows": REFERER_LANDING_FLOWS_SQL,
 }
