@@ -106,3 +106,18 @@ def search_keyword(query: Column, names: tuple[str, ...] = ("wd", "q")) -> Colum
     raw = F.regexp_extract(F.get(params, 0), r"^[^=]*=(.*)$", 1)
     keyword = normalize_keyword(decode_query_value(raw))
     return F.when(keyword != "", keyword)
+
+
+def with_request_page(df, col: str = "request_url", out: str = "page"):
+    """Add the request page (text before the first '?')."""
+    return df.withColumn(out, page(F.col(col)))
+
+
+def with_referer_path(df, col: str = "from_url", out: str = "refer"):
+    """Add the decoded referer path ('未知' for '-' or invalid references)."""
+    return df.withColumn(out, referer_path(F.col(col)))
+
+
+def with_referer_parts(df, col: str = "http_referer"):
+    """Add undecoded ``ref_host, ref_path, ref_query`` of the referer."""
+    return df.withColumns(referer_parts(F.col(col)))

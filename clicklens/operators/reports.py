@@ -177,3 +177,9 @@ DIMENSIONS = {
     "dim_os": dim_os,
     "dim_region": dim_region,
 }
+
+
+def select_days(df: DataFrame, days: list[str]) -> DataFrame:
+    """Restrict a job to given load dates; on a date-partitioned table the
+    filter prunes partitions, so only those dates are read."""
+    return df.where(F.col("datestr").isin(list(days)))

@@ -291,6 +291,260 @@ SELECT coalesce(lower(CASE WHEN regexp_full_match(from_url,
 FROM visits WHERE step = 1 GROUP BY 1, 2
 """
 
+
+# Valid IP range lines and each hit's address as a number.
+RANGES_CTE = r"""
+range_fields AS (
+  SELECT string_split(regexp_replace(value, '\r$', ''), '|') AS f, value FROM ip_range_lines
+),
+ranges AS (
+  SELECT CAST(f[3] AS BIGINT) AS ip_start, CAST(f[4] AS BIGINT) AS ip_end, f[7] AS province, f[8] AS city
+  FROM range_fields
+  WHERE NOT starts_with(value, '#') AND len(f) >= 8
+    AND regexp_full_match(f[3], '[0-9]+') AND regexp_full_match(f[4], '[0-9]+')
+    AND try_cast(f[3] AS BIGINT) <= try_cast(f[4] AS BIGINT) AND try_cast(f[4] AS BIGINT) <= 4294967295
+)
+"""
+
+_QUAD = r"0*([0-9]{1,3})\.0*([0-9]{1,3})\.0*([0-9]{1,3})\.0*([0-9]{1,3})"
+
+LOCATED_CTE = ACCEPTED_HITS_CTE + "," + RANGES_CTE + f""",
+octets AS (
+  SELECT *, regexp_full_match(ip, '{_QUAD}') AS quad,
+    try_cast(regexp_extract(ip, '{_QUAD}', 1) AS BIGINT) AS o1, try_cast(regexp_extract(ip, '{_QUAD}', 2) AS BIGINT) AS o2,
+    try_cast(regexp_extract(ip, '{_QUAD}', 3) AS BIGINT) AS o3, try_cast(regexp_extract(ip, '{_QUAD}', 4) AS BIGINT) AS o4
+  FROM hits
+),
+numbered AS (
+  SELECT *, CASE WHEN quad AND o1 <= 255 AND o2 <= 255 AND o3 <= 255 AND o4 <= 255
+                 THEN o1 * 16777216 + o2 * 65536 + o3 * 256 + o4 END AS ip_number
+  FROM octets
+),
+located AS (
+  SELECT n.*, coalesce(r.province, '未知') AS province, coalesce(r.city, '未知') AS city
+  FROM numbered n LEFT JOIN ranges r ON n.ip_number BETWEEN r.ip_start AND r.ip_end
+)
+"""
+
+GEO_LOOKUP_SQL = f"""
+WITH {LOCATED_CTE}
+SELECT source_file, line_no, ip, ip_number, province, city FROM located
+"""
+
+UNMATCHED_ADDRESSES_SQL = f"""
+WITH {LOCATED_CTE}
+SELECT ip, CASE WHEN bool_or(ip_number IS NULL) THEN 'invalid' ELSE 'no_range' END AS reason,
+  CAST(count(*) AS BIGINT) AS hits, min(ts) AS first_seen, max(ts) AS last_seen
+FROM located WHERE province = '未知' GROUP BY ip
+"""
+
+_REFERER_URL = r"(?i:https?|ftp)://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)(?::[0-9]*)?(/[^?#]*)?(\?[^#]*)?(?:#.*)?"
+
+# The weblog detail: sessions, time parts, page, referer parts, client, geography.
+DETAIL_CTE = VISITS_CTE + "," + RANGES_CTE + f""",
+octets AS (
+  SELECT *, regexp_full_match(ip, '{_QUAD}') AS quad,
+    try_cast(regexp_extract(ip, '{_QUAD}', 1) AS BIGINT) AS o1, try_cast(regexp_extract(ip, '{_QUAD}', 2) AS BIGINT) AS o2,
+    try_cast(regexp_extract(ip, '{_QUAD}', 3) AS BIGINT) AS o3, try_cast(regexp_extract(ip, '{_QUAD}', 4) AS BIGINT) AS o4
+  FROM visits
+),
+numbered AS (
+  SELECT *, CASE WHEN quad AND o1 <= 255 AND o2 <= 255 AND o3 <= 255 AND o4 <= 255
+                 THEN o1 * 16777216 + o2 * 65536 + o3 * 256 + o4 END AS ip_number
+  FROM octets
+),
+detail AS (
+  SELECT n.ip AS remote_addr, n.session AS remote_user, n.ts AS time_local,
+    strftime(n.ts, '%Y-%m-%d') AS daystr, strftime(n.ts, '%H:%M:%S') AS timestr,
+    strftime(n.ts, '%Y') AS year, strftime(n.ts, '%m') AS month, strftime(n.ts, '%d') AS day, strftime(n.ts, '%H') AS hour,
+    n.page AS request, n.status, n.bytes AS body_bytes_sent, n.from_url AS http_referer,
+    CASE WHEN regexp_full_match(n.from_url, '{_REFERER_URL}') THEN regexp_extract(n.from_url, '^{_REFERER_URL}$', 1) END AS ref_host,
+    CASE WHEN regexp_full_match(n.from_url, '{_REFERER_URL}') THEN regexp_extract(n.from_url, '^{_REFERER_URL}$', 2) END AS ref_path,
+    CASE WHEN regexp_full_match(n.from_url, '{_REFERER_URL}') AND regexp_extract(n.from_url, '^{_REFERER_URL}$', 3) <> ''
+         THEN substr(regexp_extract(n.from_url, '^{_REFERER_URL}$', 3), 2) END AS ref_query,
+    CASE WHEN regexp_matches(n.user_agent, '/[^/]') THEN split_part(n.user_agent, '/', 1) ELSE 'others' END AS browser,
+    CASE WHEN NOT regexp_matches(n.user_agent, '/[^/]') THEN 'others'
+         WHEN contains(lower(replace(n.user_agent, ' ', '')), 'windows') THEN 'Windows'
+         WHEN contains(lower(replace(n.user_agent, ' ', '')), 'macos') THEN 'macos'
+         WHEN contains(lower(replace(n.user_agent, ' ', '')), 'linux') THEN 'linux'
+         ELSE 'others' END AS os,
+    coalesce(r.province, '未知') AS province, coalesce(r.city, '未知') AS city,
+    strftime(n.ts, '%Y-%m-%d') AS datestr
+  FROM numbered n LEFT JOIN ranges r ON n.ip_number BETWEEN r.ip_start AND r.ip_end
+)
+"""
+
+PVS_BY_HOUR_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT year, month, day, hour, CAST(count(*) AS BIGINT) AS pvs FROM detail GROUP BY 1, 2, 3, 4
+"""
+
+PVS_BY_DAY_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT CAST(count(*) AS BIGINT) AS pvs, year, month, day FROM detail GROUP BY 2, 3, 4
+"""
+
+PVS_BY_BROWSER_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT CAST(count(*) AS BIGINT) AS pvs, browser, year, month, day FROM detail GROUP BY 2, 3, 4, 5
+"""
+
+PVS_BY_OS_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT CAST(count(*) AS BIGINT) AS pvs, os, year, month, day FROM detail GROUP BY 2, 3, 4, 5
+"""
+
+PVS_BY_REGION_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT CAST(count(*) AS BIGINT) AS pvs, province, city, year, month, day FROM detail GROUP BY 2, 3, 4, 5, 6
+"""
+
+DAILY_VISITORS_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT CAST(count(*) AS BIGINT) AS uv, year, month, day FROM (SELECT DISTINCT remote_user, year, month, day FROM detail) GROUP BY 2, 3, 4
+"""
+
+DAILY_IPS_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT CAST(count(*) AS BIGINT) AS ip, year, month, day FROM (SELECT DISTINCT remote_addr, year, month, day FROM detail) GROUP BY 2, 3, 4
+"""
+
+AVG_PVS_PER_VISITOR_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT datestr AS day, CAST(count(*) AS DOUBLE) / count(DISTINCT remote_user) AS avgpv FROM detail GROUP BY datestr
+"""
+
+PVS_BY_REFERER_HOUR_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT split_part(http_referer, '?', 1) AS referer_url, ref_host AS referer_host, year, month, day, hour,
+  CAST(count(*) AS BIGINT) AS pv_referer_cnt
+FROM detail GROUP BY http_referer, ref_host, year, month, day, hour HAVING ref_host IS NOT NULL
+"""
+
+PVS_BY_REFERER_HOUR_MERGED_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT split_part(http_referer, '?', 1) AS referer_url, ref_host AS referer_host, year, month, day, hour,
+  CAST(count(*) AS BIGINT) AS pv_referer_cnt
+FROM detail WHERE ref_host IS NOT NULL GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+DIM_REGION_SQL = f"""
+WITH {LOCATED_CTE}
+SELECT DISTINCT province, city FROM located WHERE province IS NOT NULL
+"""
+
+VISITORS_BY_PROVINCE_DAILY_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT datestr, province, CAST(count(*) AS BIGINT) AS pvs, CAST(count(DISTINCT remote_user) AS BIGINT) AS sessions,
+  CAST(count(DISTINCT remote_addr) AS BIGINT) AS ips
+FROM detail GROUP BY 1, 2
+"""
+
+BROKEN_LINKS_DAILY_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT datestr, request, http_referer, CAST(count(*) AS BIGINT) AS hits FROM detail WHERE status = 404 GROUP BY 1, 2, 3
+"""
+
+REFERER_HOSTS_DAILY_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT datestr, lower(ref_host) AS host, CAST(count(*) AS BIGINT) AS pvs, CAST(count(DISTINCT remote_user) AS BIGINT) AS sessions
+FROM detail WHERE ref_host IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_PAGES_DAILY_SQL = f"""
+WITH {DETAIL_CTE}, counted AS (
+  SELECT datestr, request AS page, CAST(count(*) AS BIGINT) AS pvs FROM detail GROUP BY 1, 2
+)
+SELECT datestr, rank, page, pvs FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY datestr ORDER BY pvs DESC, page ASC) AS INTEGER) AS rank FROM counted
+) WHERE rank <= 10
+"""
+
+DAILY_KPIS_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT datestr, CAST(count(*) AS BIGINT) AS pvs, CAST(count(DISTINCT remote_user) AS BIGINT) AS uv,
+  CAST(count(DISTINCT remote_addr) AS BIGINT) AS ips, CAST(count(*) AS DOUBLE) / count(DISTINCT remote_user) AS avgpv,
+  CAST(sum(body_bytes_sent) AS BIGINT) AS bytes, CAST(count(*) FILTER (WHERE status >= 500) AS BIGINT) AS errors,
+  CAST(count(*) FILTER (WHERE province = '未知') AS BIGINT) AS unknown_region
+FROM detail GROUP BY datestr
+"""
+
+REGION_ROLLUP_DAILY_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT datestr, 'city' AS level, province, city, CAST(count(*) AS BIGINT) AS pvs FROM detail GROUP BY 1, 3, 4
+UNION ALL
+SELECT datestr, 'province', province, NULL, CAST(count(*) AS BIGINT) FROM detail GROUP BY 1, 3
+UNION ALL
+SELECT datestr, 'total', NULL, NULL, CAST(count(*) AS BIGINT) FROM detail GROUP BY 1
+"""
+
+_IP_DAYS = """, pairs AS (SELECT DISTINCT ip, CAST(ts AS DATE) AS d FROM hits),
+first_days AS (SELECT ip, min(d) AS first_d FROM pairs GROUP BY ip)"""
+
+NEW_VS_RETURNING_IPS_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}{_IP_DAYS}
+SELECT strftime(d, '%Y-%m-%d') AS datestr, CAST(count(*) FILTER (WHERE d = first_d) AS BIGINT) AS new_ips,
+  CAST(count(*) FILTER (WHERE d > first_d) AS BIGINT) AS returning_ips
+FROM pairs JOIN first_days USING (ip) GROUP BY d
+"""
+
+ROLLING_7DAY_IPS_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}{_IP_DAYS}, days AS (SELECT DISTINCT d FROM pairs)
+SELECT strftime(a.d, '%Y-%m-%d') AS datestr, CAST(count(DISTINCT p.ip) FILTER (WHERE p.d = a.d) AS BIGINT) AS ips_1d,
+  CAST(count(DISTINCT p.ip) AS BIGINT) AS ips_7d
+FROM days a JOIN pairs p ON p.d BETWEEN a.d - INTERVAL 6 DAY AND a.d GROUP BY a.d
+"""
+
+IP_RETENTION_COHORTS_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}{_IP_DAYS},
+sizes AS (SELECT first_d AS cohort_date, count(*) AS size FROM first_days GROUP BY 1),
+grid AS (
+  SELECT cohort_date, size, CAST(unnest(range(0, date_diff('day', cohort_date, (SELECT max(d) FROM pairs)) + 1)) AS INTEGER) AS day_offset
+  FROM sizes
+),
+counts AS (
+  SELECT first_d AS cohort_date, CAST(date_diff('day', first_d, d) AS INTEGER) AS day_offset, count(*) AS ips
+  FROM pairs JOIN first_days USING (ip) GROUP BY 1, 2
+)
+SELECT g.cohort_date, g.day_offset, CAST(coalesce(c.ips, 0) AS BIGINT) AS ips, coalesce(c.ips, 0) / g.size AS share
+FROM grid g LEFT JOIN counts c USING (cohort_date, day_offset)
+"""
+
+BROWSER_OS_CUBE_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, clients AS (
+  SELECT CASE WHEN regexp_matches(user_agent, '/[^/]') THEN split_part(user_agent, '/', 1) ELSE 'others' END AS browser,
+    CASE WHEN NOT regexp_matches(user_agent, '/[^/]') THEN 'others'
+         WHEN contains(lower(replace(user_agent, ' ', '')), 'windows') THEN 'Windows'
+         WHEN contains(lower(replace(user_agent, ' ', '')), 'macos') THEN 'macos'
+         WHEN contains(lower(replace(user_agent, ' ', '')), 'linux') THEN 'linux'
+         ELSE 'others' END AS os
+  FROM hits
+)
+SELECT browser, os, GROUPING(browser) = 1 AS all_browsers, GROUPING(os) = 1 AS all_os, CAST(count(*) AS BIGINT) AS pvs
+FROM clients GROUP BY CUBE (browser, os)
+"""
+
+HOURLY_CHANGE_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, counts AS (
+  SELECT date_trunc('hour', ts) AS hour_start, count(*) AS pvs FROM hits GROUP BY 1
+), hours AS (
+  SELECT unnest(generate_series((SELECT min(hour_start) FROM counts), (SELECT max(hour_start) FROM counts), INTERVAL 1 HOUR)) AS hour_start
+), filled AS (
+  SELECT h.hour_start, CAST(coalesce(c.pvs, 0) AS BIGINT) AS pvs FROM hours h LEFT JOIN counts c USING (hour_start)
+)
+SELECT hour_start, pvs, lag(pvs) OVER (ORDER BY hour_start) AS prev_pvs, pvs - lag(pvs) OVER (ORDER BY hour_start) AS change
+FROM filled
+"""
+
+CLOCK_SKEW_LINES_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, f AS (
+  SELECT source_file, line_no, ts, CAST(strptime(regexp_extract(source_file, '([0-9]{{10}})$', 1), '%Y%m%d%H') AS TIMESTAMP) AS file_hour
+  FROM hits
+)
+SELECT source_file, line_no, ts, file_hour, CAST(epoch(ts) - epoch(file_hour) AS BIGINT) AS skew_seconds
+FROM f WHERE ts < file_hour - INTERVAL 1 HOUR OR ts >= file_hour + INTERVAL 2 HOUR
+"""
+
 PLAIN_SQL = {
     "dedupe_access_log": DEDUPE_ACCESS_LOG_SQL,
     "clean_access_log": CLEAN_ACCESS_LOG_SQL,
@@ -317,4 +571,29 @@ PLAIN_SQL = {
     "page_dwell_time": PAGE_DWELL_TIME_SQL,
     "session_summary": SESSION_SUMMARY_SQL,
     "referer_landing_flows": REFERER_LANDING_FLOWS_SQL,
+    "geo_lookup": GEO_LOOKUP_SQL,
+    "unmatched_addresses": UNMATCHED_ADDRESSES_SQL,
+    "pvs_by_hour": PVS_BY_HOUR_SQL,
+    "pvs_by_day": PVS_BY_DAY_SQL,
+    "pvs_by_browser": PVS_BY_BROWSER_SQL,
+    "pvs_by_os": PVS_BY_OS_SQL,
+    "pvs_by_region": PVS_BY_REGION_SQL,
+    "daily_visitors": DAILY_VISITORS_SQL,
+    "daily_ips": DAILY_IPS_SQL,
+    "avg_pvs_per_visitor": AVG_PVS_PER_VISITOR_SQL,
+    "pvs_by_referer_hour": PVS_BY_REFERER_HOUR_SQL,
+    "pvs_by_referer_hour_merged": PVS_BY_REFERER_HOUR_MERGED_SQL,
+    "dim_region": DIM_REGION_SQL,
+    "visitors_by_province_daily": VISITORS_BY_PROVINCE_DAILY_SQL,
+    "broken_links_daily": BROKEN_LINKS_DAILY_SQL,
+    "referer_hosts_daily": REFERER_HOSTS_DAILY_SQL,
+    "top_pages_daily": TOP_PAGES_DAILY_SQL,
+    "daily_kpis": DAILY_KPIS_SQL,
+    "region_rollup_daily": REGION_ROLLUP_DAILY_SQL,
+    "new_vs_returning_ips": NEW_VS_RETURNING_IPS_SQL,
+    "rolling_7day_ips": ROLLING_7DAY_IPS_SQL,
+    "ip_retention_cohorts": IP_RETENTION_COHORTS_SQL,
+    "browser_os_cube": BROWSER_OS_CUBE_SQL,
+    "hourly_change": HOURLY_CHANGE_SQL,
+    "clock_skew_lines": CLOCK_SKEW_LINES_SQL,
 }

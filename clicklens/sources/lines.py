@@ -54,3 +54,11 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     if "ingested_at" in lines.columns:
         aggs.insert(0, F.min("ingested_at").alias("first_ingested_at"))
     return lines.groupBy(*LINE_KEY, "value").agg(*aggs)
+
+
+def read_access_log(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Log lines from a Parquet table of lines (``*.parquet``) or from text files."""
+    single = paths if isinstance(paths, str) else None
+    if single is not None and single.rstrip("/").endswith(".parquet"):
+        return read_table(spark, single)
+    return read_text_lines(spark, paths)
