@@ -545,6 +545,160 @@ SELECT source_file, line_no, ts, file_hour, CAST(epoch(ts) - epoch(file_hour) AS
 FROM f WHERE ts < file_hour - INTERVAL 1 HOUR OR ts >= file_hour + INTERVAL 2 HOUR
 """
 
+
+PARSE_ACCESS_LOG_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}
+SELECT p.source_file, p.line_no, h.ts, h.ip, h.method, h.protocol, h.status, h.bytes, h.user_agent, h.request_url,
+  h.from_url, p.reject_reason
+FROM parsed p LEFT JOIN hits h USING (source_file, line_no)
+"""
+
+REFERER_PARTS_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, refs AS (SELECT from_url, CAST(count(*) AS BIGINT) AS hits FROM hits GROUP BY from_url)
+SELECT from_url,
+  CASE WHEN regexp_full_match(from_url, '{_REFERER_URL}') THEN regexp_extract(from_url, '^{_REFERER_URL}$', 1) END AS ref_host,
+  CASE WHEN regexp_full_match(from_url, '{_REFERER_URL}') THEN regexp_extract(from_url, '^{_REFERER_URL}$', 2) END AS ref_path,
+  CASE WHEN regexp_full_match(from_url, '{_REFERER_URL}') AND regexp_extract(from_url, '^{_REFERER_URL}$', 3) <> ''
+       THEN substr(regexp_extract(from_url, '^{_REFERER_URL}$', 3), 2) END AS ref_query,
+  hits
+FROM refs
+"""
+
+_CLOCK_TEXT = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+CLEANED_HITS_CTE = f"""
+cleaned AS (
+  SELECT source_file, line_no, min(value) AS value FROM hit_lines GROUP BY source_file, line_no
+),
+cleaned_fields AS (
+  SELECT *, string_split(value, ',') AS f, len(string_split(value, ',')) AS fields FROM cleaned
+),
+cleaned_typed AS (
+  SELECT *, CASE WHEN regexp_full_match(f[1], '{_CLOCK_TEXT}') THEN CAST(try_strptime(f[1], '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END AS pts,
+    CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN try_cast(f[5] AS INTEGER) END AS pstatus,
+    CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN try_cast(f[6] AS INTEGER) END AS pbytes
+  FROM cleaned_fields
+),
+cleaned_checked AS (
+  SELECT *, CASE WHEN fields <> 9 THEN 'wrong_field_count' WHEN pts IS NULL THEN 'bad_time'
+                 WHEN pstatus IS NULL OR pbytes IS NULL THEN 'bad_number' END AS reason
+  FROM cleaned_typed
+)
+"""
+
+READ_CLEANED_HITS_SQL = f"""
+WITH {CLEANED_HITS_CTE}
+SELECT source_file, line_no, pts AS ts, f[2] AS ip, f[3] AS method, f[4] AS protocol, pstatus AS status, pbytes AS bytes,
+  f[7] AS user_agent, f[8] AS request_url, f[9] AS from_url
+FROM cleaned_checked WHERE reason IS NULL
+"""
+
+MALFORMED_HIT_LINES_SQL = f"""
+WITH {CLEANED_HITS_CTE}
+SELECT source_file, line_no, value, CAST(fields AS INTEGER) AS fields, reason FROM cleaned_checked WHERE reason IS NOT NULL
+"""
+
+LOAD_VISIT_FILES_SQL = f"""
+WITH visit AS (
+  SELECT source_file, line_no, min(value) AS value FROM visit_lines GROUP BY source_file, line_no
+), vf AS (
+  SELECT *, string_split(value, ',') AS f, len(string_split(value, ',')) AS fields FROM visit
+), vt AS (
+  SELECT *, CASE WHEN regexp_full_match(f[3], '{_CLOCK_TEXT}') THEN CAST(try_strptime(f[3], '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END AS pts,
+    CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN try_cast(f[5] AS INTEGER) END AS pstep,
+    CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN try_cast(f[6] AS BIGINT) END AS pstay,
+    CASE WHEN regexp_full_match(f[9], '[+-]?[0-9]+') THEN try_cast(f[9] AS INTEGER) END AS pbytes,
+    CASE WHEN regexp_full_match(f[10], '[+-]?[0-9]+') THEN try_cast(f[10] AS INTEGER) END AS pstatus
+  FROM vf
+)
+SELECT source_file, line_no, f[1] AS session, f[2] AS remote_addr, pts AS time_local, f[4] AS request, pstatus AS status,
+  pbytes AS body_bytes_sent, f[7] AS http_referer, f[8] AS http_user_agent, pstep AS step, pstay AS stay_seconds,
+  regexp_extract(source_file, '([^/]+)/[^/]*$', 1) AS datestr
+FROM vt
+WHERE fields = 10 AND pts IS NOT NULL AND pstep IS NOT NULL AND pstay IS NOT NULL AND pbytes IS NOT NULL AND pstatus IS NOT NULL
+"""
+
+LOAD_IP_RANGES_SQL = f"""
+WITH {RANGES_CTE}
+SELECT ip_start, ip_end, province, city FROM ranges
+"""
+
+NEXT_PAGE_PROBABILITIES_SQL = f"""
+WITH {VISITS_CTE}, moves AS (
+  SELECT page AS from_page, next_page AS to_page, CAST(count(*) AS BIGINT) AS moves FROM visits WHERE next_page IS NOT NULL GROUP BY 1, 2
+)
+SELECT from_page, to_page, moves, moves / sum(moves) OVER (PARTITION BY from_page) AS probability FROM moves
+"""
+
+SESSIONIZE_BY_ADDRESS_AND_AGENT_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, gaps AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS is_new
+  FROM hits WINDOW w AS (PARTITION BY ip, user_agent ORDER BY ts, source_file, line_no)
+), grouped AS (
+  SELECT *, sum(is_new) OVER (PARTITION BY ip, user_agent ORDER BY ts, source_file, line_no ROWS UNBOUNDED PRECEDING) AS grp FROM gaps
+)
+SELECT source_file, line_no, ip, user_agent, ts,
+  ip || '@' || user_agent || '@' || strftime(min(ts) OVER (PARTITION BY ip, user_agent, grp), '%Y-%m-%d %H:%M:%S') AS session
+FROM grouped
+"""
+
+SESSION_GAP_SWEEP_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, g AS (
+  SELECT epoch(ts) - epoch(lag(ts) OVER w) AS before, epoch(lead(ts) OVER w) - epoch(ts) AS after
+  FROM hits WINDOW w AS (PARTITION BY ip ORDER BY ts, source_file, line_no)
+), limits(gap_seconds) AS (VALUES (300), (600), (900), (1200), (1800), (2700), (3600), (7200))
+SELECT CAST(l.gap_seconds AS INTEGER) AS gap_seconds,
+  CAST(count(*) FILTER (WHERE before IS NULL OR before > l.gap_seconds) AS BIGINT) AS sessions,
+  count(*) / count(*) FILTER (WHERE before IS NULL OR before > l.gap_seconds) AS avg_hits,
+  CAST(count(*) FILTER (WHERE (before IS NULL OR before > l.gap_seconds) AND (after IS NULL OR after > l.gap_seconds)) AS BIGINT) AS bounce_sessions
+FROM g, limits l GROUP BY l.gap_seconds
+"""
+
+HOURLY_TRAFFIC_ANOMALIES_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, counts AS (
+  SELECT date_trunc('hour', ts) AS hour_start, count(*) AS pvs FROM hits GROUP BY 1
+), grid AS (
+  SELECT unnest(generate_series(
+    CAST(CAST((SELECT min(hour_start) FROM counts) AS DATE) AS TIMESTAMP),
+    CAST(CAST((SELECT max(hour_start) FROM counts) AS DATE) AS TIMESTAMP) + INTERVAL 23 HOUR, INTERVAL 1 HOUR)) AS hour_start
+), filled AS (
+  SELECT g.hour_start, hour(g.hour_start) AS h, CAST(coalesce(c.pvs, 0) AS BIGINT) AS pvs FROM grid g LEFT JOIN counts c USING (hour_start)
+), stats AS (
+  SELECT *, avg(pvs) OVER (PARTITION BY h) AS mean_pvs, stddev_pop(pvs) OVER (PARTITION BY h) AS std_pvs FROM filled
+)
+SELECT hour_start, pvs, mean_pvs, std_pvs, (pvs - mean_pvs) / std_pvs AS z
+FROM stats WHERE std_pvs > 0 AND abs(pvs - mean_pvs) > 2 * std_pvs
+"""
+
+PAGE_FUNNEL_SQL = f"""
+WITH {VISITS_CTE},
+s1 AS (SELECT session, min(step) AS st FROM visits WHERE starts_with(page, '/forum-') GROUP BY session),
+s2 AS (SELECT v.session, min(v.step) AS st FROM visits v JOIN s1 USING (session) WHERE starts_with(v.page, '/thread-') AND v.step > s1.st GROUP BY v.session),
+s3 AS (SELECT v.session, min(v.step) AS st FROM visits v JOIN s2 USING (session) WHERE starts_with(v.page, '/member.php') AND v.step > s2.st GROUP BY v.session),
+counts AS (
+  SELECT 1 AS step, '/forum-' AS prefix, (SELECT count(*) FROM s1) AS sessions
+  UNION ALL SELECT 2, '/thread-', (SELECT count(*) FROM s2)
+  UNION ALL SELECT 3, '/member.php', (SELECT count(*) FROM s3)
+)
+SELECT CAST(step AS INTEGER) AS step, prefix, CAST(sessions AS BIGINT) AS sessions,
+  CASE WHEN (SELECT sessions FROM counts WHERE step = 1) = 0 THEN NULL
+       ELSE sessions / (SELECT sessions FROM counts WHERE step = 1) END AS rate
+FROM counts
+"""
+
+PAGE_PAIR_RULES_SQL = f"""
+WITH {VISITS_CTE}, sp AS (SELECT DISTINCT session, page FROM visits),
+n AS (SELECT count(DISTINCT session) AS n FROM sp),
+pc AS (SELECT page, count(*) AS c FROM sp GROUP BY page),
+pairs AS (
+  SELECT a.page AS page_a, b.page AS page_b, count(*) AS both_n FROM sp a JOIN sp b ON a.session = b.session AND a.page <> b.page
+  GROUP BY 1, 2
+)
+SELECT p.page_a, p.page_b, CAST(p.both_n AS BIGINT) AS both, p.both_n / n.n AS support, p.both_n / ca.c AS confidence,
+  (p.both_n / ca.c) / (cb.c / n.n) AS lift
+FROM pairs p, n JOIN pc ca ON ca.page = p.page_a JOIN pc cb ON cb.page = p.page_b
+WHERE p.both_n >= 0.001 * n.n AND p.both_n >= 2
+"""
 PLAIN_SQL = {
     "dedupe_access_log": DEDUPE_ACCESS_LOG_SQL,
     "clean_access_log": CLEAN_ACCESS_LOG_SQL,
@@ -596,4 +750,16 @@ PLAIN_SQL = {
     "browser_os_cube": BROWSER_OS_CUBE_SQL,
     "hourly_change": HOURLY_CHANGE_SQL,
     "clock_skew_lines": CLOCK_SKEW_LINES_SQL,
+    "parse_access_log": PARSE_ACCESS_LOG_SQL,
+    "referer_parts": REFERER_PARTS_SQL,
+    "read_cleaned_hits": READ_CLEANED_HITS_SQL,
+    "malformed_hit_lines": MALFORMED_HIT_LINES_SQL,
+    "load_visit_files": LOAD_VISIT_FILES_SQL,
+    "load_ip_ranges": LOAD_IP_RANGES_SQL,
+    "next_page_probabilities": NEXT_PAGE_PROBABILITIES_SQL,
+    "sessionize_by_address_and_agent": SESSIONIZE_BY_ADDRESS_AND_AGENT_SQL,
+    "session_gap_sweep": SESSION_GAP_SWEEP_SQL,
+    "hourly_traffic_anomalies": HOURLY_TRAFFIC_ANOMALIES_SQL,
+    "page_funnel": PAGE_FUNNEL_SQL,
+    "page_pair_rules": PAGE_PAIR_RULES_SQL,
 }

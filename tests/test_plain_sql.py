@@ -6,7 +6,7 @@ import pytest
 from clicklens.plans import jobs
 from clicklens.plans.plain_sql import PLAIN_SQL
 
-JOB_FOR = {"clean_access_log": jobs.clean_access_log_rows}
+JOB_FOR = {"clean_access_log": jobs.clean_access_log_rows, "load_visit_files": jobs.visit_pageviews}
 TABLES = ["access_log", "hit_lines", "visit_lines", "ip_range_lines"]
 
 
