@@ -354,7 +354,7 @@ numbered AS (
   FROM octets
 ),
 detail AS (
-  SELECT n.ip AS remote_addr, n.session AS remote_user, n.ts AS time_local,
+  SELECT n.source_file, n.line_no, n.ip AS remote_addr, n.session AS remote_user, n.ts AS time_local,
     strftime(n.ts, '%Y-%m-%d') AS daystr, strftime(n.ts, '%H:%M:%S') AS timestr,
     strftime(n.ts, '%Y') AS year, strftime(n.ts, '%m') AS month, strftime(n.ts, '%d') AS day, strftime(n.ts, '%H') AS hour,
     n.page AS request, n.status, n.bytes AS body_bytes_sent, n.from_url AS http_referer,
@@ -699,6 +699,38 @@ SELECT p.page_a, p.page_b, CAST(p.both_n AS BIGINT) AS both, p.both_n / n.n AS s
 FROM pairs p, n JOIN pc ca ON ca.page = p.page_a JOIN pc cb ON cb.page = p.page_b
 WHERE p.both_n >= 0.001 * n.n AND p.both_n >= 2
 """
+
+BUILD_WEBLOG_DETAIL_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT source_file, line_no, remote_addr, remote_user, time_local, daystr, timestr, year, month, day, hour, request, status,
+  body_bytes_sent, http_referer, ref_host, ref_path, ref_query, browser, os, province, city, datestr
+FROM detail
+"""
+
+DIM_BROWSER_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}
+SELECT DISTINCT CASE WHEN regexp_matches(user_agent, '/[^/]') THEN split_part(user_agent, '/', 1) ELSE 'others' END AS browser
+FROM hits
+"""
+
+DIM_OS_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}
+SELECT DISTINCT CASE WHEN NOT regexp_matches(user_agent, '/[^/]') THEN 'others'
+       WHEN contains(lower(replace(user_agent, ' ', '')), 'windows') THEN 'Windows'
+       WHEN contains(lower(replace(user_agent, ' ', '')), 'macos') THEN 'macos'
+       WHEN contains(lower(replace(user_agent, ' ', '')), 'linux') THEN 'linux'
+       ELSE 'others' END AS os
+FROM hits
+"""
+
+# A late rerun ends equal to a full build, and resumed ingest equals one clean.
+RERUN_LATE_DATES_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT datestr, CAST(count(*) AS BIGINT) AS rows FROM detail GROUP BY datestr
+"""
+
+RESUME_LOG_INGEST_SQL = CLEAN_ACCESS_LOG_SQL
+
 PLAIN_SQL = {
     "dedupe_access_log": DEDUPE_ACCESS_LOG_SQL,
     "clean_access_log": CLEAN_ACCESS_LOG_SQL,
@@ -762,4 +794,9 @@ PLAIN_SQL = {
     "hourly_traffic_anomalies": HOURLY_TRAFFIC_ANOMALIES_SQL,
     "page_funnel": PAGE_FUNNEL_SQL,
     "page_pair_rules": PAGE_PAIR_RULES_SQL,
+    "build_weblog_detail": BUILD_WEBLOG_DETAIL_SQL,
+    "dim_browser": DIM_BROWSER_SQL,
+    "dim_os": DIM_OS_SQL,
+    "rerun_late_dates": RERUN_LATE_DATES_SQL,
+    "resume_log_ingest": RESUME_LOG_INGEST_SQL,
 }
