@@ -54,9 +54,9 @@ def page_rank(
     if n == 0:
         return nodes.select("page", F.lit(0.0).alias("rank"), F.lit(0).cast("bigint").alias("in_moves"))
     ranks = nodes.select("page", "dangling", F.lit(1.0 / n).alias("rank"))
+    dangling_mass = nodes.where("dangling").count() / n
     previous = None
     for i in range(max_rounds):
-        dangling_mass = ranks.where("dangling").agg(F.sum("rank")).collect()[0][0] or 0.0
         base = (1 - damping) / n + damping * dangling_mass / n
         flow = norm.join(ranks.select(F.col("page").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("inflow")
@@ -67,7 +67,12 @@ def page_rank(
             "rank",
         )
         new = _cut(new) if (i + 1) % checkpoint_every == 0 else new.cache()
-        delta = new.agg(F.sum(F.abs(F.col("new_rank") - F.col("rank")))).collect()[0][0]
+        # One pass gives both the change and the next round's dangling mass.
+        stats = new.agg(
+            F.sum(F.abs(F.col("new_rank") - F.col("rank"))).alias("delta"),
+            F.sum(F.when(F.col("dangling"), F.col("new_rank"))).alias("dangling_mass"),
+        ).collect()[0]
+        delta, dangling_mass = stats.delta, stats.dangling_mass or 0.0
         if previous is not None:
             previous.unpersist()
         previous = new

@@ -102,3 +102,58 @@ def test_approx_top_pages_threshold(spark, base):
     got = {r.page: r.pvs_estimate for r in jobs.approx_top_pages(spark, base).collect()}
     assert {p for p, c in exact.items() if c >= 0.01 * total} <= set(got)
     assert all(exact[p] >= 0.009 * total and abs(got[p] - exact[p]) <= 0.001 * total for p in got)
+
+
+def hits_from(spark, rows):
+    return spark.createDataFrame(rows, "source_file STRING, line_no BIGINT, ip STRING, ts_text STRING, user_agent STRING, request_url STRING, status INT").select(
+        "source_file", "line_no", "ip", F.col("ts_text").cast("timestamp_ntz").alias("ts"), "user_agent", "request_url", "status"
+    )
+
+
+def test_forecast_repeats_a_steady_daily_pattern(spark):
+    from clicklens.operators.modeling import hourly_traffic_forecast
+
+    rows, n = [], 0
+    for day in range(1, 8):
+        for hour in range(24):
+            for _ in range(1 + hour % 4):  # made-up steady pattern: 1..4 hits per hour
+                n += 1
+                rows.append(("f", n, "10.0.0.1", f"2025-11-{day:02d} {hour:02d}:10:00", "X/1", "/", 200))
+    fc = hourly_traffic_forecast(hits_from(spark, rows)).collect()
+    assert len(fc) == 24
+    assert [round(r.forecast_pvs, 9) for r in fc] == [float(1 + h % 4) for h in range(24)]
+    assert str(fc[0].hour_start) == "2025-11-08 00:00:00"
+
+
+def test_suspicious_addresses_rank_a_fast_crawler_first(spark):
+    from clicklens.operators.modeling import suspicious_addresses
+
+    rows, n = [], 0
+    for i in range(300):  # made-up crawler: many pages, one per few seconds
+        n += 1
+        rows.append(("f", n, "6.6.6.6", f"2025-11-03 10:{i // 20:02d}:{(i * 3) % 60:02d}", "SpiderBot/1.0", f"/thread-{i}.html", 200))
+    for u in range(20):  # made-up browsers: a few pages and their static files
+        for j in range(3):
+            n += 1
+            rows.append(("f", n, f"10.0.0.{u}", f"2025-11-03 1{j}:00:00", "Mozilla/5.0(Windows)", f"/forum-{j}.html", 200))
+            n += 1
+            rows.append(("f", n, f"10.0.0.{u}", f"2025-11-03 1{j}:00:01", "Mozilla/5.0(Windows)", "/static/a.css", 200))
+    top = suspicious_addresses(hits_from(spark, rows)).orderBy(F.desc("score")).first()
+    assert top.ip == "6.6.6.6"
+
+
+def test_session_clusters_separate_two_behaviours(spark):
+    from clicklens.operators.modeling import session_clusters
+
+    rows, n = [], 0
+    for s in range(40):
+        long = s % 2 == 0
+        for j in range(20 if long else 1):
+            n += 1
+            rows.append((f"ip{s}@x", n, f"ip{s}", f"2025-11-03 {(3 if long else 15):02d}:{j:02d}:00", "A/1", f"/p{j}", 200))
+    visits = hits_from(spark, rows).withColumnRenamed("source_file", "session")
+    out = session_clusters(visits, k=2).collect()
+    by_len = {}
+    for r in out:
+        by_len.setdefault(r.hits, set()).add(r.cluster)
+    assert len(by_len[20]) == 1 and len(by_len[1]) == 1 and by_len[20] != by_len[1]
