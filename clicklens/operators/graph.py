@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.session import checkpoint_root
+from clicklens.session import cut_lineage
 
 DAMPING = 0.85
 
@@ -24,8 +24,7 @@ def edges_from_transitions(transitions: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def page_rank(

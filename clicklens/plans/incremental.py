@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import cleaning
+from clicklens.session import cut_lineage
 from clicklens.sources.lines import LINE_KEY
 
 
@@ -67,7 +68,7 @@ def ingest_once(access_log: DataFrame, root: str, stop_at: str | None = None) ->
         files = parsed.select("source_file").distinct()
         seen = seen.join(files, "source_file", "left_semi")
         parsed = parsed.join(seen, LINE_KEY, "left_anti")
-    parsed = parsed.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else parsed.cache()
+    parsed = cut_lineage(parsed)
     hits, rejects = cleaning.split_rejects(parsed)
     hits = hits.select(*cleaning.HIT_COLUMNS)
     n = hits.count()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import cleaning, detail as detail_ops, reports
 from clicklens.operators.sessions import sessionize
-from clicklens.session import checkpoint_root
+from clicklens.session import checkpoint_root, cut_lineage
 from clicklens.sources import sinks
 from clicklens.sources.delimited import load_visits
 
@@ -203,6 +203,6 @@ def merge_late_report_rows(access_log: DataFrame, ranges: DataFrame, root: str,
         fresh = reports.REPORTS[name](full)
         kept = stored.where(~_report_day(table).isin(days))
         replaced = fresh.where(_report_day(table).isin(days)).select(*stored.columns)
-        merged = kept.unionByName(replaced).checkpoint(eager=True)
+        merged = cut_lineage(kept.unionByName(replaced))
         sinks.refresh_table(merged, path)
     return row_counts(spark, root, [t for _, t in tables])

@@ -61,3 +61,17 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared checkpoint folder and return it.
+
+    The rows are persisted first: an eager checkpoint otherwise computes
+    the plan twice, once to count and once to write.
+    """
+    checkpoint_root(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
