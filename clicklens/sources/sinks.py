@@ -17,12 +17,29 @@ HIVE_SEPARATOR = "\x01"
 NULL_TEXT = "\\N"
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str = "datestr") -> None:
-    """Replace the partitions of the dates present in ``df``; keep the rest."""
+DEFAULT_WRITERS_PER_DATE = 1024
+
+
+def write_partitions(
+    df: DataFrame,
+    path: str,
+    partition_col: str = "datestr",
+    writers_per_date: int = DEFAULT_WRITERS_PER_DATE,
+    max_records_per_file: int = 5_000_000,
+) -> None:
+    """Replace the partitions of the dates present in ``df``; keep the rest.
+
+    Rows are spread over up to ``writers_per_date`` tasks per date by a
+    deterministic hash of the row (stable when a task is retried), so one
+    busy date is not written by a single task; adaptive execution merges the
+    small groups of small inputs, which keeps the file count low.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers_per_date))
     (
-        df.repartition(partition_col)
+        df.repartition(F.col(partition_col), salt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(partition_col)
         .parquet(path)
     )
