@@ -30,11 +30,13 @@ def write_partitions(
     """Replace the partitions of the dates present in ``df``; keep the rest.
 
     Rows are spread over up to ``writers_per_date`` tasks per date by a
-    deterministic hash of the row (stable when a task is retried), so one
+    deterministic hash of the line key, or of the whole row when there is no
+    line key (stable when a task is retried), so one
     busy date is not written by a single task; adaptive execution merges the
     small groups of small inputs, which keeps the file count low.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers_per_date))
+    key = [c for c in ("source_file", "line_no") if c in df.columns] or df.columns
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(writers_per_date))
     (
         df.repartition(F.col(partition_col), salt)
         .write.mode("overwrite")
