@@ -731,6 +731,28 @@ SELECT datestr, CAST(count(*) AS BIGINT) AS rows FROM detail GROUP BY datestr
 
 RESUME_LOG_INGEST_SQL = CLEAN_ACCESS_LOG_SQL
 
+VISIT_FILE_CHECKS_SQL = f"""
+WITH pv AS ({LOAD_VISIT_FILES_SQL}),
+ordered AS (
+  SELECT *, lead(time_local) OVER (PARTITION BY session ORDER BY step, time_local, source_file, line_no) AS next_time FROM pv
+),
+per AS (
+  SELECT session, CAST(count(*) AS BIGINT) AS rows, count(DISTINCT step) AS steps, min(step) AS mn, max(step) AS mx,
+    count(DISTINCT remote_addr) AS ips,
+    bool_or(next_time IS NOT NULL AND (stay_seconds IS NULL OR stay_seconds <> epoch(next_time) - epoch(time_local))) AS stay_bad
+  FROM ordered GROUP BY session
+),
+flagged AS (
+  SELECT session, rows, list_sort(list_filter([
+      CASE WHEN stay_bad THEN 'stay_mismatch' END,
+      CASE WHEN NOT (mn = 1 AND mx = rows AND steps = rows) THEN 'step_gap' END,
+      CASE WHEN ips > 1 THEN 'multi_ip' END], lambda x: x IS NOT NULL)) AS problems
+  FROM per
+)
+SELECT session, rows, problems FROM flagged WHERE len(problems) > 0
+"""
+
+
 PLAIN_SQL = {
     "dedupe_access_log": DEDUPE_ACCESS_LOG_SQL,
     "clean_access_log": CLEAN_ACCESS_LOG_SQL,
@@ -794,9 +816,11 @@ PLAIN_SQL = {
     "hourly_traffic_anomalies": HOURLY_TRAFFIC_ANOMALIES_SQL,
     "page_funnel": PAGE_FUNNEL_SQL,
     "page_pair_rules": PAGE_PAIR_RULES_SQL,
+    "visit_file_checks": VISIT_FILE_CHECKS_SQL,
     "build_weblog_detail": BUILD_WEBLOG_DETAIL_SQL,
     "dim_browser": DIM_BROWSER_SQL,
     "dim_os": DIM_OS_SQL,
     "rerun_late_dates": RERUN_LATE_DATES_SQL,
     "resume_log_ingest": RESUME_LOG_INGEST_SQL,
 }
+

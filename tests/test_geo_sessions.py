@@ -111,3 +111,25 @@ def test_next_value_and_gaps(spark):
     g = neighbor_gaps(hits, bucket_seconds=600, carry_next=("page",)).orderBy("line_no").collect()
     assert [r.gap_before for r in g] == [None, 3000, 4200]
     assert [r.next_page for r in g] == ["/p1", "/p2", None]
+
+
+def test_visit_file_checks_paths(spark):
+    from clicklens.operators.quality import visit_file_checks
+
+    # Made-up upstream visits: good, wrong stay, step gap with wrong stay, two addresses.
+    rows = [
+        ("good", 1, 60, "2025-11-03 00:00:00", "a"), ("good", 2, None, "2025-11-03 00:01:00", "a"),
+        ("stay", 1, 5, "2025-11-03 00:00:00", "a"), ("stay", 2, 0, "2025-11-03 00:01:00", "a"),
+        ("gap", 1, 10, "2025-11-03 00:00:00", "a"), ("gap", 3, 0, "2025-11-03 00:01:00", "a"),
+        ("ips", 1, 0, "2025-11-03 00:00:00", "a"), ("ips", 2, 0, "2025-11-03 00:00:00", "b"),
+    ]
+    df = spark.createDataFrame(
+        [(s, i, st, stay, t, ip) for i, (s, st, stay, t, ip) in enumerate(rows)],
+        "session STRING, line_no BIGINT, step INT, stay_seconds BIGINT, t STRING, remote_addr STRING",
+    ).withColumn("time_local", F.col("t").cast("timestamp_ntz")).drop("t")
+    got = {r.session: (r.rows, list(r.problems)) for r in visit_file_checks(df).collect()}
+    assert got == {
+        "stay": (2, ["stay_mismatch"]),
+        "gap": (2, ["stay_mismatch", "step_gap"]),
+        "ips": (2, ["multi_ip"]),
+    }
