@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clicklens.functions import urls
 from clicklens.functions.timeparts import day_of
 from clicklens.operators.sessions import neighbor_gaps
+from clicklens.operators.traffic import is_crawler
 
 # Session length buckets of the histogram: (label, lowest hits, highest hits).
 LENGTH_BUCKETS = [
@@ -242,3 +243,24 @@ def session_gap_sweep(hits: DataFrame, gaps: Sequence[int] = DEFAULT_GAP_SWEEP,
         (F.col("hits") / F.col("r.sessions")).alias("avg_hits"),
         F.col("r.bounce_sessions").cast("bigint").alias("bounce_sessions"),
     )
+
+
+def crawler_sessions_daily(visits: DataFrame) -> DataFrame:
+    """Visits and pageviews of crawler agents against all, per day of session start.
+
+    Input sessions should be keyed by address and agent, so a crawler that
+    shares an address with people forms visits of its own.  Each session is
+    read off its last hit, whose step is the session's hit count.
+    """
+    last = last_hits(visits).withColumn("_crawler", is_crawler(F.col("user_agent")))
+    return (
+        last.groupBy(day_of(F.col("session_start")).alias("datestr"))
+        .agg(
+            _n().alias("sessions"),
+            F.count_if("_crawler").alias("crawler_sessions"),
+            F.sum("step").cast("bigint").alias("pvs"),
+            F.coalesce(F.sum(F.when(F.col("_crawler"), F.col("step"))), F.lit(0)).cast("bigint").alias("crawler_pvs"),
+        )
+        .withColumn("crawler_session_share", F.col("crawler_sessions") / F.col("sessions"))
+        .withColumn("crawler_pv_share", F.col("crawler_pvs") / F.col("pvs"))
+    )

@@ -461,3 +461,8 @@ def session_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 def suspicious_addresses(spark: SparkSession, base: str) -> DataFrame:
     return modeling.suspicious_addresses(hits(spark, base))
+
+
+def crawler_sessions_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily visits and pageviews of crawlers, with sessions keyed by address and agent."""
+    return visits.crawler_sessions_daily(sessionized(spark, base, keys=("ip", "user_agent")))

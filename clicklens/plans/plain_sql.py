@@ -753,6 +753,50 @@ SELECT session, rows, problems FROM flagged WHERE len(problems) > 0
 """
 
 
+_REPORT_COUNTS = [
+    ("dw_pvs_hour", "PVS_BY_HOUR_SQL"), ("dw_pvs_day", "PVS_BY_DAY_SQL"), ("dw_pvs_browser", "PVS_BY_BROWSER_SQL"),
+    ("dw_pvs_os", "PVS_BY_OS_SQL"), ("dw_pvs_region", "PVS_BY_REGION_SQL"), ("dw_uv", "DAILY_VISITORS_SQL"),
+    ("dw_ip", "DAILY_IPS_SQL"), ("dw_avgpv_user_d", "AVG_PVS_PER_VISITOR_SQL"), ("dw_pvs_referer_h", "PVS_BY_REFERER_HOUR_SQL"),
+]
+
+
+def _counts(pairs, column):
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS {column} FROM ({globals()[sql]})" for name, sql in pairs
+    )
+
+
+# Rows per stored table after a warehouse run, a text export or a late merge.
+MERGE_LATE_REPORT_ROWS_SQL = _counts(_REPORT_COUNTS, "row_count")
+EXPORT_REPORTS_DELIMITED_SQL = _counts(_REPORT_COUNTS, "lines")
+WAREHOUSE_REFRESH_SQL = _counts(
+    [("weblog_detail", "BUILD_WEBLOG_DETAIL_SQL"), ("dim_time", "DIM_TIME_SQL"), ("dim_browser", "DIM_BROWSER_SQL"),
+     ("dim_os", "DIM_OS_SQL"), ("dim_region", "DIM_REGION_SQL"), *_REPORT_COUNTS],
+    "row_count",
+)
+
+
+CRAWLER_SESSIONS_DAILY_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, gaps AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS is_new
+  FROM hits WINDOW w AS (PARTITION BY ip, user_agent ORDER BY ts, source_file, line_no)
+), grouped AS (
+  SELECT *, sum(is_new) OVER (PARTITION BY ip, user_agent ORDER BY ts, source_file, line_no ROWS UNBOUNDED PRECEDING) AS grp
+  FROM gaps
+), per AS (
+  SELECT min(ts) AS s, count(*) AS n,
+    bool_or(lower(user_agent) LIKE '%bot%' OR lower(user_agent) LIKE '%spider%' OR lower(user_agent) LIKE '%crawl%') AS crawler
+  FROM grouped GROUP BY ip, user_agent, grp
+)
+SELECT strftime(s, '%Y-%m-%d') AS datestr, CAST(count(*) AS BIGINT) AS sessions,
+  CAST(count(*) FILTER (WHERE crawler) AS BIGINT) AS crawler_sessions, CAST(sum(n) AS BIGINT) AS pvs,
+  CAST(coalesce(sum(n) FILTER (WHERE crawler), 0) AS BIGINT) AS crawler_pvs,
+  count(*) FILTER (WHERE crawler) / count(*) AS crawler_session_share,
+  coalesce(sum(n) FILTER (WHERE crawler), 0) / sum(n) AS crawler_pv_share
+FROM per GROUP BY 1
+"""
+
+
 PLAIN_SQL = {
     "dedupe_access_log": DEDUPE_ACCESS_LOG_SQL,
     "clean_access_log": CLEAN_ACCESS_LOG_SQL,
@@ -817,6 +861,10 @@ PLAIN_SQL = {
     "page_funnel": PAGE_FUNNEL_SQL,
     "page_pair_rules": PAGE_PAIR_RULES_SQL,
     "visit_file_checks": VISIT_FILE_CHECKS_SQL,
+    "merge_late_report_rows": MERGE_LATE_REPORT_ROWS_SQL,
+    "export_reports_delimited": EXPORT_REPORTS_DELIMITED_SQL,
+    "warehouse_refresh": WAREHOUSE_REFRESH_SQL,
+    "crawler_sessions_daily": CRAWLER_SESSIONS_DAILY_SQL,
     "build_weblog_detail": BUILD_WEBLOG_DETAIL_SQL,
     "dim_browser": DIM_BROWSER_SQL,
     "dim_os": DIM_OS_SQL,
