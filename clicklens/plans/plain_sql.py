@@ -797,6 +797,84 @@ FROM per GROUP BY 1
 """
 
 
+
+_SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*"
+_URI_CHARS = r"(?:[A-Za-z0-9\-_.!~*'();/?:@&=+$,\[\]#]|%[0-9A-Fa-f]{2}|[^\x00-\x7F\p{Z}\p{Cc}])*"
+
+
+def _refer(c: str) -> str:
+    """SQL for the decoded referer path of column ``c``."""
+    chars = _URI_CHARS.replace("'", "''")
+    valid = (
+        f"({c} = '' OR (regexp_full_match({c}, '{chars}') AND regexp_full_match({c}, '[^#]*(#[^#]*)?')"
+        f" AND NOT regexp_matches(regexp_extract({c}, '^([^?#]*)', 1), '[\\[\\]]')"
+        f" AND (NOT regexp_matches({c}, '^[^/?#]*:') OR regexp_matches({c}, '^{_SCHEME}:'))"
+        f" AND NOT regexp_full_match({c}, '({_SCHEME}:)?(//)?')))"
+    )
+    raw = f"regexp_extract({c}, '^(?:{_SCHEME}:)?(?://[^/?#]*)?([^?#]*)', 1)"
+    return (
+        f"CASE WHEN {c} IS NULL THEN NULL WHEN {c} = '-' OR NOT {valid} THEN '未知' "
+        f"WHEN regexp_matches({c}, '^{_SCHEME}:[^/]') THEN '' "
+        f"ELSE coalesce(try(url_decode({raw})), '未知') END"
+    )
+
+
+_CLIENT = """
+    CASE WHEN regexp_matches({a}, '/[^/]') THEN split_part({a}, '/', 1) ELSE 'others' END AS browser,
+    CASE WHEN NOT regexp_matches({a}, '/[^/]') THEN 'others'
+         WHEN contains(lower(replace({a}, ' ', '')), 'windows') THEN 'Windows'
+         WHEN contains(lower(replace({a}, ' ', '')), 'macos') THEN 'macos'
+         WHEN contains(lower(replace({a}, ' ', '')), 'linux') THEN 'linux'
+         ELSE 'others' END AS os"""
+
+REFERER_PATHS_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, refs AS (SELECT from_url, CAST(count(*) AS BIGINT) AS hits FROM hits GROUP BY from_url)
+SELECT from_url, {_refer("from_url")} AS refer, hits FROM refs
+"""
+
+HIT_DETAIL_DIRECT_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}
+SELECT source_file, line_no, ip, split_part(request_url, '?', 1) AS request_url, {_refer("from_url")} AS refer,
+  strftime(ts, '%Y') AS year, strftime(ts, '%m') AS month, strftime(ts, '%d') AS day, strftime(ts, '%H') AS hour,
+  strftime(ts, '%M') AS min, {_CLIENT.format(a="user_agent")}
+FROM hits
+"""
+
+HIT_DETAIL_EXPORT_SQL = f"""
+WITH {CLEANED_HITS_CTE}, kept AS (
+  SELECT source_file, line_no, pts AS ts, f[2] AS ip, f[7] AS user_agent, f[8] AS request_url, f[9] AS from_url
+  FROM cleaned_checked WHERE reason IS NULL
+)
+SELECT source_file, line_no, ip, split_part(request_url, '?', 1) AS request_url, {_refer("from_url")} AS refer,
+  strftime(ts, '%Y') AS year, strftime(ts, '%m') AS month, strftime(ts, '%d') AS day, strftime(ts, '%H') AS hour,
+  strftime(ts, '%M') AS min, {_CLIENT.format(a="user_agent")}
+FROM kept
+"""
+
+WEBLOG_DETAIL_FROM_VISITS_SQL = f"""
+WITH {RANGES_CTE}, pv AS ({LOAD_VISIT_FILES_SQL}),
+numbered AS (
+  SELECT *, CASE WHEN regexp_full_match(remote_addr, '{_QUAD}')
+      AND try_cast(regexp_extract(remote_addr, '{_QUAD}', 1) AS BIGINT) <= 255 AND try_cast(regexp_extract(remote_addr, '{_QUAD}', 2) AS BIGINT) <= 255
+      AND try_cast(regexp_extract(remote_addr, '{_QUAD}', 3) AS BIGINT) <= 255 AND try_cast(regexp_extract(remote_addr, '{_QUAD}', 4) AS BIGINT) <= 255
+    THEN try_cast(regexp_extract(remote_addr, '{_QUAD}', 1) AS BIGINT) * 16777216 + try_cast(regexp_extract(remote_addr, '{_QUAD}', 2) AS BIGINT) * 65536
+       + try_cast(regexp_extract(remote_addr, '{_QUAD}', 3) AS BIGINT) * 256 + try_cast(regexp_extract(remote_addr, '{_QUAD}', 4) AS BIGINT) END AS ip_number
+  FROM pv
+)
+SELECT n.source_file, n.line_no, n.remote_addr, n.session AS remote_user, n.time_local,
+  strftime(n.time_local, '%Y-%m-%d') AS daystr, strftime(n.time_local, '%H:%M:%S') AS timestr,
+  strftime(n.time_local, '%Y') AS year, strftime(n.time_local, '%m') AS month, strftime(n.time_local, '%d') AS day,
+  strftime(n.time_local, '%H') AS hour, split_part(n.request, '?', 1) AS request, n.status, n.body_bytes_sent, n.http_referer,
+  CASE WHEN regexp_full_match(n.http_referer, '{_REFERER_URL}') THEN regexp_extract(n.http_referer, '^{_REFERER_URL}$', 1) END AS ref_host,
+  CASE WHEN regexp_full_match(n.http_referer, '{_REFERER_URL}') THEN regexp_extract(n.http_referer, '^{_REFERER_URL}$', 2) END AS ref_path,
+  CASE WHEN regexp_full_match(n.http_referer, '{_REFERER_URL}') AND regexp_extract(n.http_referer, '^{_REFERER_URL}$', 3) <> ''
+       THEN substr(regexp_extract(n.http_referer, '^{_REFERER_URL}$', 3), 2) END AS ref_query,
+  {_CLIENT.format(a="n.http_user_agent")},
+  coalesce(r.province, '未知') AS province, coalesce(r.city, '未知') AS city, n.datestr
+FROM numbered n LEFT JOIN ranges r ON n.ip_number BETWEEN r.ip_start AND r.ip_end
+"""
+
+
 PLAIN_SQL = {
     "dedupe_access_log": DEDUPE_ACCESS_LOG_SQL,
     "clean_access_log": CLEAN_ACCESS_LOG_SQL,
@@ -865,6 +943,10 @@ PLAIN_SQL = {
     "export_reports_delimited": EXPORT_REPORTS_DELIMITED_SQL,
     "warehouse_refresh": WAREHOUSE_REFRESH_SQL,
     "crawler_sessions_daily": CRAWLER_SESSIONS_DAILY_SQL,
+    "referer_paths": REFERER_PATHS_SQL,
+    "hit_detail_direct": HIT_DETAIL_DIRECT_SQL,
+    "hit_detail_export": HIT_DETAIL_EXPORT_SQL,
+    "weblog_detail_from_visits": WEBLOG_DETAIL_FROM_VISITS_SQL,
     "build_weblog_detail": BUILD_WEBLOG_DETAIL_SQL,
     "dim_browser": DIM_BROWSER_SQL,
     "dim_os": DIM_OS_SQL,
