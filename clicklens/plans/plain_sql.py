@@ -875,6 +875,29 @@ FROM numbered n LEFT JOIN ranges r ON n.ip_number BETWEEN r.ip_start AND r.ip_en
 """
 
 
+
+SEARCH_KEYWORDS_DAILY_SQL = f"""
+WITH {DETAIL_CTE}, params AS (
+  SELECT datestr,
+    list_filter(string_split(ref_query, '&'), lambda p: split_part(p, '=', 1) IN ('wd', 'q'))[1] AS param
+  FROM detail WHERE ref_query IS NOT NULL
+), words AS (
+  SELECT datestr,
+    regexp_replace(regexp_replace(lower(try(url_decode(replace(regexp_extract(param, '^[^=]*=(.*)$', 1), '+', ' ')))),
+      '[\\s\\p{{Z}}]+', ' ', 'g'), '^ | $', '', 'g') AS keyword
+  FROM params WHERE param IS NOT NULL
+)
+SELECT datestr, keyword, CAST(count(*) AS BIGINT) AS pvs FROM words WHERE keyword <> '' GROUP BY 1, 2
+"""
+
+DETAIL_FOR_DATES_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT source_file, line_no, remote_addr, remote_user, time_local, daystr, timestr, year, month, day, hour, request, status,
+  body_bytes_sent, http_referer, ref_host, ref_path, ref_query, browser, os, province, city, datestr
+FROM detail WHERE datestr IN ((SELECT min(datestr) FROM detail), (SELECT max(datestr) FROM detail))
+"""
+
+
 PLAIN_SQL = {
     "dedupe_access_log": DEDUPE_ACCESS_LOG_SQL,
     "clean_access_log": CLEAN_ACCESS_LOG_SQL,
@@ -947,6 +970,8 @@ PLAIN_SQL = {
     "hit_detail_direct": HIT_DETAIL_DIRECT_SQL,
     "hit_detail_export": HIT_DETAIL_EXPORT_SQL,
     "weblog_detail_from_visits": WEBLOG_DETAIL_FROM_VISITS_SQL,
+    "search_keywords_daily": SEARCH_KEYWORDS_DAILY_SQL,
+    "detail_for_dates": DETAIL_FOR_DATES_SQL,
     "build_weblog_detail": BUILD_WEBLOG_DETAIL_SQL,
     "dim_browser": DIM_BROWSER_SQL,
     "dim_os": DIM_OS_SQL,
