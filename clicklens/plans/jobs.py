@@ -45,7 +45,7 @@ def sessionized(spark: SparkSession, base: str, keys=("ip",), gap_seconds: int =
 
 def weblog_detail(spark: SparkSession, base: str) -> DataFrame:
     """The weblog detail built from raw log lines and the range file."""
-    pv = detail_ops.pageviews(sessionized(spark, base))
+    pv = detail_ops.pageviews(sessionize(hits(spark, base)))
     return detail_ops.weblog_detail(pv, ip_ranges(spark, base))
 
 

@@ -851,8 +851,8 @@ SELECT source_file, line_no, ip, split_part(request_url, '?', 1) AS request_url,
 FROM kept
 """
 
-WEBLOG_DETAIL_FROM_VISITS_SQL = f"""
-WITH {RANGES_CTE}, pv AS ({LOAD_VISIT_FILES_SQL}),
+VISIT_DETAIL_CTE = RANGES_CTE + f""",
+pv AS ({LOAD_VISIT_FILES_SQL}),
 numbered AS (
   SELECT *, CASE WHEN regexp_full_match(remote_addr, '{_QUAD}')
       AND try_cast(regexp_extract(remote_addr, '{_QUAD}', 1) AS BIGINT) <= 255 AND try_cast(regexp_extract(remote_addr, '{_QUAD}', 2) AS BIGINT) <= 255
@@ -860,7 +860,8 @@ numbered AS (
     THEN try_cast(regexp_extract(remote_addr, '{_QUAD}', 1) AS BIGINT) * 16777216 + try_cast(regexp_extract(remote_addr, '{_QUAD}', 2) AS BIGINT) * 65536
        + try_cast(regexp_extract(remote_addr, '{_QUAD}', 3) AS BIGINT) * 256 + try_cast(regexp_extract(remote_addr, '{_QUAD}', 4) AS BIGINT) END AS ip_number
   FROM pv
-)
+),
+detail AS (
 SELECT n.source_file, n.line_no, n.remote_addr, n.session AS remote_user, n.time_local,
   strftime(n.time_local, '%Y-%m-%d') AS daystr, strftime(n.time_local, '%H:%M:%S') AS timestr,
   strftime(n.time_local, '%Y') AS year, strftime(n.time_local, '%m') AS month, strftime(n.time_local, '%d') AS day,
@@ -872,6 +873,13 @@ SELECT n.source_file, n.line_no, n.remote_addr, n.session AS remote_user, n.time
   {_CLIENT.format(a="n.http_user_agent")},
   coalesce(r.province, '未知') AS province, coalesce(r.city, '未知') AS city, n.datestr
 FROM numbered n LEFT JOIN ranges r ON n.ip_number BETWEEN r.ip_start AND r.ip_end
+
+)
+"""
+
+WEBLOG_DETAIL_FROM_VISITS_SQL = f"""
+WITH {VISIT_DETAIL_CTE}
+SELECT * FROM detail
 """
 
 
@@ -898,6 +906,27 @@ FROM detail WHERE datestr IN ((SELECT min(datestr) FROM detail), (SELECT max(dat
 """
 
 
+
+_PAGEVIEW_COUNT = f"""
+SELECT 'pageviews' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({LOAD_VISIT_FILES_SQL})
+"""
+
+_VISIT_DIMENSIONS = [
+    ("weblog_detail", "SELECT * FROM detail"),
+    ("dim_time", "SELECT DISTINCT year, month, day, hour FROM detail"),
+    ("dim_browser", "SELECT DISTINCT browser FROM detail"),
+    ("dim_os", "SELECT DISTINCT os FROM detail"),
+    ("dim_region", "SELECT DISTINCT province, city FROM detail WHERE province IS NOT NULL"),
+]
+
+WAREHOUSE_REFRESH_FROM_VISITS_SQL = _PAGEVIEW_COUNT + "UNION ALL\n" + "\nUNION ALL\n".join(
+    [f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM (WITH {VISIT_DETAIL_CTE} {body})"
+     for name, body in _VISIT_DIMENSIONS]
+    + [f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({globals()[sql].replace(DETAIL_CTE, VISIT_DETAIL_CTE)})"
+       for name, sql in _REPORT_COUNTS]
+)
+
+
 PLAIN_SQL = {
     "dedupe_access_log": DEDUPE_ACCESS_LOG_SQL,
     "clean_access_log": CLEAN_ACCESS_LOG_SQL,
@@ -972,6 +1001,7 @@ PLAIN_SQL = {
     "weblog_detail_from_visits": WEBLOG_DETAIL_FROM_VISITS_SQL,
     "search_keywords_daily": SEARCH_KEYWORDS_DAILY_SQL,
     "detail_for_dates": DETAIL_FOR_DATES_SQL,
+    "warehouse_refresh_from_visits": WAREHOUSE_REFRESH_FROM_VISITS_SQL,
     "build_weblog_detail": BUILD_WEBLOG_DETAIL_SQL,
     "dim_browser": DIM_BROWSER_SQL,
     "dim_os": DIM_OS_SQL,
