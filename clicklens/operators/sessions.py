@@ -31,14 +31,6 @@ def epoch_seconds(ts: Column) -> Column:
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-def _key_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    cond = None
-    for lc, rc in pairs:
-        part = left[lc].eqNullSafe(right[rc])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def neighbor_gaps(
     hits: DataFrame,
     keys: Sequence[str] = ("ip",),
@@ -60,9 +52,17 @@ def neighbor_gaps(
     keys = list(keys)
     order = [ts_col, *tiebreak]
     b = "_s_bucket"
-    base = hits.withColumn("_s_secs", epoch_seconds(F.col(ts_col)))
+    # Null-safe client key columns, used alike by the windows, the summary and
+    # the join back, so the join finds the hits already partitioned by them.
+    key_cols = {}
+    for i, k in enumerate(keys):
+        key_cols[f"_s_k{i}"] = F.coalesce(F.col(k).cast("string"), F.lit(""))
+        key_cols[f"_s_z{i}"] = F.col(k).isNull()
+    client = list(key_cols)
+    base = hits.withColumns(key_cols).withColumn("_s_secs", epoch_seconds(F.col(ts_col)))
     base = base.withColumn(b, F.floor(F.col("_s_secs") / F.lit(bucket_seconds)))
-    w = Window.partitionBy(*keys, b).orderBy(*order)
+    part = [*client, b]
+    w = Window.partitionBy(*part).orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     local = base.withColumns({
@@ -91,8 +91,8 @@ def neighbor_gaps(
 
     # One row per client and bucket; grouped on the window's own keys, so no
     # new shuffle of the hits.
-    summary = local.groupBy(*keys, b).agg(*aggs)
-    ws = Window.partitionBy(*keys).orderBy(b)
+    summary = local.groupBy(*part).agg(*aggs)
+    ws = Window.partitionBy(*client).orderBy(b)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumns({
         "_s_prev_last": F.lag("_s_last_secs").over(ws),
@@ -116,10 +116,13 @@ def neighbor_gaps(
         })
     summary = summary.drop("_s_n", "_s_last_new_ts", "_s_last_new_rank", "_s_last_secs")
     # Renamed keys keep the join unambiguous: the summary derives from ``local``.
-    renamed = {c: f"_s_key{i}" for i, c in enumerate([*keys, b])}
+    renamed = {c: f"_s_j_{c}" for c in part}
     summary = summary.withColumnsRenamed(renamed)
-    joined = local.join(summary, _key_join(local, summary, list(renamed.items())), "inner")
-    joined = joined.drop(*renamed.values())
+    cond = None
+    for c, r in renamed.items():
+        eq = local[c] == summary[r]
+        cond = eq if cond is None else cond & eq
+    joined = local.join(summary, cond, "inner").drop(*renamed.values())
     first_row = F.col("_s_rank") == 1
     last_row = F.col("_s_gap_after").isNull()
     out = joined.withColumns({
