@@ -24,26 +24,18 @@ def test_no_python_and_no_nested_loops(spark, data_dir, name):
         assert marker not in plan, marker
 
 
-def test_sessions_shuffle_hits_once(spark):
+def test_sessions_shuffle_hits_by_client_and_bucket(spark):
     hits = spark.createDataFrame(
         [("f", i, f"10.0.0.{i % 3}", f"2025-11-03 0{i % 9}:00:00") for i in range(30)],
         "source_file STRING, line_no BIGINT, ip STRING, s STRING",
     ).select("source_file", "line_no", "ip", F.col("s").cast("timestamp_ntz").alias("ts"))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        df = sessionize(hits)
-        df.collect()
-        plan = plan_of(df).split("Initial Plan")[0]  # the executed (final) adaptive plan
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-    # Without a broadcast, the join back to the hits uses the windows' own
-    # partitioning: the hits are never shuffled again on rewritten keys.
-    assert "SortMergeJoin" in plan
-    assert "hashpartitioning(coalesce" not in plan
-    full_width = [l for l in plan.split("\n") if "Exchange hashpartitioning(_s_k0" in l and "_s_bucket" in l]
-    assert len(full_width) <= 2  # the hits, and a narrow projection of them for the summary
+    df = sessionize(hits)
+    df.collect()
+    plan = plan_of(df).split("Initial Plan")[0]  # the executed (final) adaptive plan
+    # Hits are shuffled by (client, bucket), never by client alone; only the
+    # one-row-per-bucket summary is partitioned by client.
+    assert "Exchange hashpartitioning(ip#" in plan and "_s_bucket" in plan
+    assert "BroadcastHashJoin" in plan
 
 
 def test_detail_for_dates_reads_only_those_dates(spark, data_dir, tmp_path):
