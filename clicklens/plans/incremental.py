@@ -10,6 +10,7 @@ only repeats work that the duplicate check then skips.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,18 +33,19 @@ def _rejects_path(root: str) -> str:
 
 def read_progress(spark: SparkSession, root: str):
     """The recorded bound, or None before the first run."""
-    try:
-        rows = spark.read.parquet(_progress_path(root)).agg(F.max("bound").alias("b")).collect()
-    except Exception:  # no progress recorded yet
+    if not _exists(spark, _progress_path(root)):
         return None
+    rows = spark.read.parquet(_progress_path(root)).agg(F.max("bound").alias("b")).collect()
     return rows[0].b if rows else None
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """True when a Parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def ingest_once(access_log: DataFrame, root: str, stop_at: str | None = None) -> int:
