@@ -3,7 +3,9 @@
 Every function takes a SparkSession and the folder holding the input tables
 (``access_log``, ``hit_lines``, ``visit_lines``, ``ip_range_lines``, each a
 Parquet table of lines) and returns a lazy DataFrame.  They compose the
-operators of :mod:`clicklens.operators`; nothing is collected to the driver.
+operators of :mod:`clicklens.operators`.  Only small figures reach the
+driver (a row count before a broadcast, date bounds, convergence checks),
+never rows of the data.
 """
 
 from __future__ import annotations
