@@ -32,9 +32,9 @@ TREES = 16
 #: Chance of following a token; a node has 1 / 0.7 children for each text.
 FOLLOW = 1 / (0.7 * TOKENS)
 #: Largest node that is compared at once, levels added to larger ones, and how often.
-LEAF = 64
-LEVELS = 3
-DEEPER = 2
+LEAF = 256
+LEVELS = 2
+DEEPER = 3
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 1 << 64, TOKENS, dtype=np.uint64) | np.uint64(1)
