@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import near_duplicates, packing, personal_data, sharding, top_k
+from clicklens.llm import leaks, licenses, near_duplicates, packing, personal_data, quality, sharding, top_k, toxicity
 
 SHARDS = 40
 
@@ -77,3 +77,76 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k.top_k(vectors, vectors.where("id % 100 = 0"), 10).select(
         "query_id", "rank", F.col("id").alias("vec_id"), "score"
     )
+
+
+def _remainder(divisor: int):
+    """Deals documents into fixed parts by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def _labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """Labels outside the held-out fifth of documents."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(_remainder(5) != 0)
+    return labels.select(F.col("doc_id").alias("id"), F.col(label).cast("int").alias("label"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+    texts = documents(spark, folder).select(F.col("doc_id").alias("id"), "text")
+    return toxicity.fit(texts, _labels(spark, folder, "toxic"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity with a model that a fifth of them never trains."""
+    score = toxicity_model(spark, folder).score("text")
+    return documents(spark, folder).select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), score.alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate the quality of every document and mark those worth keeping."""
+    texts = documents(spark, folder).select(F.col("doc_id").alias("id"), "text")
+    rated = quality.fit(texts, _labels(spark, folder, "quality")).rate("text")
+    return documents(spark, folder).select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), rated.alias("rated")
+    ).select(
+        "doc_id", "held_out", F.col("rated.expected").alias("expected_grade"),
+        F.get("rated.reached", F.lit(0)).alias("score"),
+        (F.get("rated.reached", F.lit(0)) >= 0.5).alias("kept"),
+    )
+
+
+def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/benchmark.parquet").select(F.col("item_id").alias("id"), "text")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """List which documents hold which benchmark items."""
+    texts = documents(spark, folder).select(F.col("doc_id").alias("id"), "text")
+    return leaks.find_leaks(texts, benchmark_items(spark, folder)).withColumnRenamed("id", "doc_id")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Label every document with the licenses that its notices name.
+
+    The four plain phrases are counted where they stand word for word; labels
+    also come from longer notices and from notices with small errors.
+    """
+    found = documents(spark, folder).select("doc_id", licenses.license_notices("text").alias("found"))
+    exact = F.filter("found.spans", lambda s: (s["notice"] < 4) & (s["edits"] == 0))
+
+    def labels(spans):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    firsts = F.transform("exact", lambda s: s["first_word"])
+    nearest = F.array_min(F.transform("found.spans", lambda s: s["edits"]))
+    return found.withColumn("exact", exact).select(
+        "doc_id",
+        "found.n_words",
+        F.size("exact").cast("long").alias("n_base"),
+        F.array_min(firsts).alias("first_word"),
+        F.array_max(firsts).alias("last_word"),
+        labels(F.col("exact")).alias("base_labels"),
+        labels(F.col("found.spans")).alias("labels"),
+        F.coalesce(1 / (1 + nearest), F.lit(0.0)).alias("score"),
+    )

@@ -78,11 +78,15 @@ def _piece_end(gap: np.ndarray, cuts: np.ndarray, begin: int) -> int:
     return len(gap)
 
 
-def hash_words(texts: pa.Array | pa.ChunkedArray, gaps: np.ndarray = SPACES) -> Words:
-    """Hash every word; ``gaps`` marks the byte values between words."""
+def hash_words(texts: pa.Array | pa.ChunkedArray, gaps: np.ndarray = SPACES, stems: tuple[int, ...] = ()) -> Words:
+    """Hash every word; ``gaps`` marks the byte values between words.
+
+    With ``stems``, each word has a row of hashes: its own and those of its
+    first bytes, as many as each stem says or all it has.
+    """
     cuts, data = text_bytes(texts)
     gap = gaps[data]
-    starts, hashes, begin = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    starts, hashes, begin = [np.zeros(0, np.int64)], [np.zeros((0, 1 + len(stems)) if stems else 0, np.uint64)], 0
     while begin < len(data):
         end = _piece_end(gap, cuts, begin)
         inside = ~gap[begin:end]
@@ -97,7 +101,9 @@ def hash_words(texts: pa.Array | pa.ChunkedArray, gaps: np.ndarray = SPACES) ->
         powers, inverse = _powers(1 << max(PIECE, end - begin).bit_length())
         sums = np.zeros(end - begin + 1, np.uint64)
         np.cumsum(_CODES[data[begin:end]] * powers[: end - begin], out=sums[1:])
-        hashes.append(mix((sums[stop] - sums[start]) * inverse[start]))
+        before, scale = sums[start], inverse[start]
+        own = [mix((sums[end] - before) * scale) for end in (stop, *(np.minimum(start + stem, stop) for stem in stems))]
+        hashes.append(np.stack(own, axis=1) if stems else own[0])
         starts.append(start + begin)
         begin = end
     return Words(np.searchsorted(np.concatenate(starts), cuts), np.concatenate(hashes))
