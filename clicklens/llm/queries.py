@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import leaks, licenses, near_duplicates, packing, personal_data, quality, sharding, top_k, toxicity
+from clicklens.llm import (
+    language_model, leaks, licenses, near_duplicates, packing, personal_data, quality, sharding, top_k, toxicity,
+)
 
 SHARDS = 40
 
@@ -56,11 +58,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences of 2048 tokens.
+    """Pack the tokens of all documents into sequences of 2048 tokens."""
+    return packed(documents(spark, folder))
 
-    Lists each piece with its place and a checksum of its token ids.
-    """
-    pieces = packing.token_pieces(documents(spark, folder))
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Each piece of the documents with its place and a checksum of its token ids."""
+    pieces = packing.token_pieces(docs)
     return packing.best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
@@ -90,14 +94,15 @@ def _labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
     return labels.select(F.col("doc_id").alias("id"), F.col(label).cast("int").alias("label"))
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
-    texts = documents(spark, folder).select(F.col("doc_id").alias("id"), "text")
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.Model:
+    """A toxicity model learned from the labelled ones of the given documents."""
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
     return toxicity.fit(texts, _labels(spark, folder, "toxic"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity with a model that a fifth of them never trains."""
-    score = toxicity_model(spark, folder).score("text")
+    score = toxicity_model(spark, documents(spark, folder), folder).score("text")
     return documents(spark, folder).select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), score.alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -150,3 +155,12 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
         labels(F.col("found.spans")).alias("labels"),
         F.coalesce(1 / (1 + nearest), F.lit(0.0)).alias("score"),
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model that a tenth of them never trains."""
+    held_out = _remainder(10) == 0
+    scored = language_model.score_texts(documents(spark, folder), F.coalesce(~held_out, F.lit(False)))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
