@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.tables import written
-from clicklens.llm.words import hash_words
+from clicklens.llm.words import hash_words, small_batches
 
 #: Hashed contexts of two, three and four bytes each, and their weights before a text begins.
 SLOTS = (1 << 12, 1 << 14, 1 << 16)
@@ -54,7 +54,7 @@ def _contexts(data: np.ndarray) -> list[np.ndarray]:
 def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words (table 0) and of bytes after contexts (tables 1 to 3)."""
     totals = [np.zeros(slots << 8, np.int64) for slots in SLOTS]
-    for batch in batches:
+    for batch in small_batches(batches):
         words, counts = np.unique(hash_words(batch["text"]).hashes.view(np.int64), return_counts=True)
         words, counts = np.append(words, END), np.append(counts, batch.num_rows)
         yield _count_rows(0, words, counts)
@@ -63,7 +63,7 @@ def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for begin in range(0, len(data) - 4, 1 << 22):
             part = data[begin : begin + (1 << 22) + 4]
             for total, slot in zip(totals, _contexts(part), strict=True):
-                total += np.bincount(slot + part[4:], minlength=len(total))
+                np.add.at(total, slot + part[4:], 1)
     for table, total in enumerate(totals, 1):
         keys = np.flatnonzero(total)
         yield _count_rows(table, keys, total[keys])
@@ -115,7 +115,7 @@ def _scored(predictors: list[np.ndarray], words: np.ndarray, logs: np.ndarray):
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in small_batches(batches):
             bounds, hashes = hash_words(batch["text"])
             hashes = hashes.view(np.int64)
             at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from clicklens.llm.tables import written
+from clicklens.llm.words import small_batches
 
 LENGTH = 2048
 #: Closes every document.
@@ -51,7 +52,7 @@ def token_pieces(df: DataFrame, tokenizers: str | None = None, id: str = "doc_id
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, pieces, starts, lengths, ids = [], [], [], [], []
             for row, value in enumerate(batch["text"]):
                 tokens = encoder.encode_to_numpy(value.as_py() or "", allowed_special="all")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.labelled import MOST_ROWS, labelled_sample
-from clicklens.llm.words import hash_words
+from clicklens.llm.words import hash_words, small_batches
 
 #: Bins for hashed runs of three bytes.
 BINS = 1024
@@ -51,7 +51,7 @@ def features(texts: pa.Array) -> np.ndarray:
 
 
 def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = [row.tobytes() for row in features(batch["text"])]
         yield pa.RecordBatch.from_arrays([batch["label"], pa.array(rows, pa.binary())], ["label", "features"])
 

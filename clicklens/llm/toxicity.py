@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clicklens.llm.labelled import MOST_ROWS, labelled_sample
 from clicklens.llm.tables import written
-from clicklens.llm.words import hash_word, hash_words
+from clicklens.llm.words import hash_word, hash_words, parts, small_batches
 
 #: Terms for groups of people, swapped for one another.
 IDENTITY_TERMS = (
@@ -48,8 +48,11 @@ class Model(NamedTuple):
     bias: float
 
     def logits(self, texts: pa.Array) -> np.ndarray:
-        rows, words = present(texts, self.words)
-        return self.bias + np.bincount(rows, self.weights[words], minlength=len(texts))
+        out = np.full(len(texts), self.bias)
+        for begin, end in parts(texts):
+            rows, words = present(texts.slice(begin, end - begin), self.words)
+            out[begin:end] += np.bincount(rows, self.weights[words], minlength=end - begin)
+        return out
 
     def score(self, text: str | Column) -> Column:
         """Probability from 0 to 1 that a text is toxic; a null text counts as empty."""
@@ -76,7 +79,7 @@ def present(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts of a batch hold each word, and how many toxic ones."""
-    for batch in batches:
+    for batch in small_batches(batches):
         bounds, hashes = hash_words(batch["text"], GAPS, STEMS)
         own = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         toxic = np.repeat(batch["label"].to_numpy(), [len(words) for words in own])
@@ -103,7 +106,7 @@ def _telling(sample: DataFrame, share: float) -> np.ndarray:
 
 def _known_words(words: np.ndarray):
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, found = present(batch["text"], words)
             own = np.split(found, np.searchsorted(rows, np.arange(1, batch.num_rows)))
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array(own[: batch.num_rows], pa.list_(pa.int64()))], ["label", "words"])

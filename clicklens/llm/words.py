@@ -6,14 +6,18 @@ hash with a chance of about 1 in 2^64.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes hashed at once; a longer word makes its piece longer.
 PIECE = 1 << 17
+#: Bytes of text handled at once by operators.
+PART = 1 << 21
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -65,6 +69,24 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return offsets - offsets[0], _LOWER[raw]
 
 
+def parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with at most ``PART`` bytes of text each, or one longer text."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    begin = 0
+    while begin < len(texts):
+        before = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, before + PART, "right")))
+        yield begin, end
+        begin = end
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose column ``text`` is small, to bound a task's memory."""
+    for batch in batches:
+        for begin, end in parts(batch["text"]):
+            yield batch.slice(begin, end - begin)
+
+
 def _piece_end(gap: np.ndarray, cuts: np.ndarray, begin: int) -> int:
     """The last place near begin + PIECE where no word is cut."""
     size = PIECE
