@@ -12,6 +12,7 @@ given up for size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clicklens.llm.components import components
 from clicklens.llm.tables import group_bounds, whole_groups, written
-from clicklens.llm.words import hash_words, mix, shingles
+from clicklens.llm.words import hash_words, mix, parts, shingles, small_batches
 
 #: Words per shingle and the least similarity of a link, in hundredths.
 WORDS = 5
@@ -31,10 +32,12 @@ TOKENS = 64
 TREES = 16
 #: Chance of following a token; a node has 1 / 0.7 children for each text.
 FOLLOW = 1 / (0.7 * TOKENS)
-#: Largest node that is compared at once, levels added to larger ones, and how often.
+#: Largest node that is compared at once, and levels added at a time to larger ones.
 LEAF = 256
 LEVELS = 2
-DEEPER = 3
+#: Texts of which this share stays together at each level are too alike to part.
+TOGETHER = 0.6
+NODES = "node long, id long, parent long"
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 1 << 64, TOKENS, dtype=np.uint64) | np.uint64(1)
@@ -43,8 +46,13 @@ _SALTS = _RANDOM.integers(0, 1 << 64, TOKENS, dtype=np.uint64)
 
 def _sets(texts: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    bounds, hashes = shingles(hash_words(texts), WORDS)
-    return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    sets = []
+    for begin, end in parts(texts):
+        bounds, hashes = shingles(hash_words(texts.slice(begin, end - begin)), WORDS)
+        sets += [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return sets
 
 
 def _minwise(hashes: np.ndarray) -> np.ndarray:
@@ -56,7 +64,7 @@ def _minwise(hashes: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         keys, tokens, sizes = [], [], []
         for hashes in _sets(batch["text"]):
             sizes.append(len(hashes))
@@ -96,7 +104,8 @@ def _nodes(levels: int, first: bool):
                     nodes = batch["node"].to_numpy().view(np.uint64)
                 rows, nodes = _branch(nodes, tokens[own], levels)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes.view(np.int64)), batch["id"].take(pa.array(own[rows]))], ["node", "id"]
+                    [pa.array(nodes.view(np.int64)), *(batch[c].take(pa.array(own[rows])) for c in ("id", "size"))],
+                    ["node", "id", "parent"],
                 )
 
     return reach
@@ -130,7 +139,7 @@ def _linked(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text of each node with the smallest id that it reaches there."""
+    """Links from texts to the smallest id that they reach within a node."""
     for table in whole_groups(batches, "node"):
         sets = _sets(table["text"])
         ids, nodes = table["id"].to_numpy(), table["node"].to_numpy()
@@ -139,49 +148,60 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             order = a + np.argsort(ids[a:b], kind="stable")
             roots[order] = ids[order[_linked([sets[i] for i in order])]]
-        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(ids), pa.array(roots)], ["node", "a", "b"])
+        linked = ids != roots
+        yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(roots[linked])], ["a", "b"])
 
 
 def _compared(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Compare the texts of each node of ``members`` (node, id)."""
     sorted_texts = members.join(texts, "id").select("node", "id", "text").repartition("node").sortWithinPartitions("node")
-    return sorted_texts.mapInArrow(_compare, "node long, a long, b long")
+    return sorted_texts.mapInArrow(_compare, "a long, b long")
 
 
 def _sizes(nodes: DataFrame) -> DataFrame:
     """Nodes with several texts; of small nodes with the same texts only one."""
     sizes = (
         nodes.groupBy("node")
-        .agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("leader"), F.bit_xor(F.xxhash64("id")).alias("members"))
+        .agg(
+            F.count(F.lit(1)).alias("size"),
+            F.min("id").alias("leader"),
+            F.bit_xor(F.xxhash64("id")).alias("members"),
+            F.max("parent").alias("parent"),
+        )
         .where("size > 1")
     )
-    once = sizes.groupBy("size", "leader", "members").agg(F.min("node").alias("node"))
-    return written(once.select("node", "size", "leader"), "node-sizes")
+    once = sizes.groupBy("size", "leader", "members").agg(
+        F.min("node").alias("node"), F.max("parent").alias("parent")
+    )
+    return written(once.drop("members"), "node-sizes")
 
 
-def _in_blocks(nodes: DataFrame, large: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links within nodes that stay large.
+def _in_blocks(alike: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links among texts of large nodes (id, leader) that branching can't part.
 
-    Each block is compared together with the node's leader. Texts that don't
-    reach the leader this way are compared with every block of the node.
+    Such nodes overlap, so those with common texts become one group. Each
+    block of a group is compared together with the group's first text. Texts
+    that don't reach it this way are compared with every block of the group.
     """
-    half = LEAF // 2
-    large = large.withColumn("blocks", F.ceil(F.col("size") / half).cast("int"))
+    grouped = components(alike.select(F.col("id").alias("a"), F.col("leader").alias("b")))
+    grouped = grouped.select("id", F.col("root").alias("whole"))
+    grouped = grouped.unionByName(grouped.select(F.col("whole").alias("id"), "whole").distinct())
+    counts = grouped.groupBy("whole").agg(F.ceil(F.count(F.lit(1)) / (LEAF // 2)).cast("int").alias("blocks"))
     placed = written(
-        nodes.join(large, "node").withColumn("block", F.pmod(F.xxhash64("id", "node"), "blocks")), "large-nodes"
+        grouped.join(counts, "whole").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")), "alike"
     )
-    leaders = large.select("node", F.col("leader").alias("id"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    groups = placed.select("node", "id", F.col("block").cast("int")).unionByName(leaders).distinct()
-    first = written(_compared(groups.select(F.xxhash64("node", "block").alias("node"), "id"), texts), "leader-links")
-    keys = placed.select("id", F.col("node").alias("whole"), "leader", "block", "blocks", F.xxhash64("node", F.col("block").cast("int")).alias("node"))
-    apart = first.join(keys, (first.node == keys.node) & (first.a == keys.id)).where("b != leader")
-    apart = apart.select("id", "whole", "block", "blocks")
-    left = apart.select("id", "whole", F.col("block").alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    leaders = placed.where("id = whole").select("id", "whole", every)
+    groups = placed.select("id", "whole", "block").unionByName(leaders).distinct()
+    first = written(_compared(groups.select(F.xxhash64("whole", "block").alias("node"), "id"), texts), "leader-links")
+    reached = first.join(placed, first.a == placed.id).where("b = whole").select("id")
+    apart = placed.join(reached, "id", "left_anti").where("id != whole")
+    left = apart.select("id", "whole", F.col("block").alias("mine"), every)
     mine = apart.select("whole", F.col("block").alias("mine")).distinct()
-    right = mine.join(keys.select("id", "whole", "block"), "whole")
-    pairs = left.unionByName(right.select("id", "whole", "mine", F.col("block").cast("int"))).distinct()
+    right = mine.join(placed, "whole").select("id", "whole", "mine", "block")
+    pairs = left.unionByName(right).distinct()
     second = _compared(pairs.select(F.xxhash64("whole", "mine", "block").alias("node"), "id"), texts)
-    return first.unionByName(second).select("a", "b")
+    return first.unionByName(second)
 
 
 def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -206,24 +226,25 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text") -> Da
         F.min("id").alias("id"), F.any_value("tokens").alias("tokens"), F.count(F.lit(1)).alias("copies")
     )
     texts = texts.where("id is not null")
-    nodes = written(classes.select("id", "tokens").mapInArrow(_nodes(1, True), "node long, id long"), "nodes")
-    sizes = _sizes(nodes)
-    found = []
-    for _ in range(DEEPER + 1):
-        found.append(nodes.join(sizes.where(F.col("size") <= LEAF), "node").select("node", "id"))
+    nodes = written(
+        classes.select("id", "tokens", F.lit(0).cast("long").alias("size")).mapInArrow(_nodes(1, True), NODES), "nodes"
+    )
+    members, alike = [], []
+    while True:
+        sizes = _sizes(nodes)
+        members.append(nodes.join(sizes.where(F.col("size") <= LEAF), "node").select("node", "id"))
         large = sizes.where(F.col("size") > LEAF)
+        together = F.col("size") >= F.col("parent") * TOGETHER**LEVELS
+        alike.append(nodes.drop("parent").join(large.where((F.col("parent") > 0) & together), "node").select("id", "leader"))
+        large = large.where((F.col("parent") == 0) | ~together)
         if large.isEmpty():
             break
-        if len(found) <= DEEPER:
-            deeper = nodes.join(large, "node").join(sketched.select("id", "tokens"), "id").select("node", "id", "tokens")
-            nodes = written(deeper.mapInArrow(_nodes(LEVELS, False), "node long, id long").distinct(), "nodes")
-            sizes = _sizes(nodes)
-    members = found[0]
-    for more in found[1:]:
-        members = members.unionByName(more)
-    links = _compared(members, texts).select("a", "b")
-    if not large.isEmpty():
-        links = links.unionByName(_in_blocks(nodes, large, texts))
+        deeper = nodes.drop("parent").join(large, "node").join(sketched.select("id", "tokens"), "id")
+        nodes = written(deeper.select("node", "id", "tokens", "size").mapInArrow(_nodes(LEVELS, False), NODES).distinct(), "nodes")
+    links = _compared(reduce(DataFrame.unionByName, members), texts)
+    alike = written(reduce(DataFrame.unionByName, alike).distinct(), "alike")
+    if not alike.isEmpty():
+        links = links.unionByName(_in_blocks(alike, texts))
     roots = components(links)
     grouped = (
         classes.join(roots, "id", "left")
