@@ -24,7 +24,7 @@ TIME_PARTS = [
 
 def clock_text(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of a TIMESTAMP_NTZ value."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    return F.substring(ts.cast("string"), 1, 19)
 
 
 def time_parts(ts: Column, names: list[str] | None = None) -> dict[str, Column]:
@@ -35,7 +35,12 @@ def time_parts(ts: Column, names: list[str] | None = None) -> dict[str, Column]:
 
 def day_of(ts: Column) -> Column:
     """The date ``yyyy-MM-dd`` of a timestamp, as text."""
-    return F.date_format(ts, "yyyy-MM-dd")
+    return F.substring(ts.cast("string"), 1, 10)
+
+
+def hour_of(ts: Column) -> Column:
+    """The start of a timestamp's hour by its own clock, as TIMESTAMP_NTZ."""
+    return F.concat(F.substring(ts.cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
 
 
 def with_time_parts(df, ts_col: str = "ts", names: list[str] | None = None):

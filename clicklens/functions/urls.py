@@ -38,6 +38,8 @@ def is_uri_reference(url: Column) -> Column:
     comes before the first '/', '?' or '#', and something after a scheme.
     """
     head = F.regexp_extract(url, r"^([^?#]*)", 1)
+    # An IPv6 host stands in brackets; nothing else before the query may.
+    head = F.regexp_replace(head, r"^((?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/\[\]@]*@)?)\[[0-9A-Fa-f:.]+\](?=[:/]|$)", "$1host")
     return (
         url.rlike(_URI_CHARS)
         & url.rlike(r"^[^#]*(#[^#]*)?$")

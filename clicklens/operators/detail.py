@@ -71,17 +71,12 @@ def pageviews(visits: DataFrame) -> DataFrame:
     )
 
 
-def weblog_detail(pageviews_df: DataFrame, ranges: DataFrame, **geo_options) -> DataFrame:
-    """The 21-column weblog detail: one row per pageview.
-
-    ``remote_user`` holds the session.  Time parts, page, referer parts,
-    client classes and geography are derived; ``datestr`` is carried.
-    """
-    pv = pageviews_df
+def derived_columns(pv: DataFrame) -> DataFrame:
+    """The columns of the weblog detail but for province and city."""
     parts = time_parts(F.col("time_local"), ["daystr", "timestr", "year", "month", "day", "hour"])
     agent = F.col("http_user_agent")
     keys = [c for c in ("source_file", "line_no") if c in pv.columns]
-    projected = pv.select(
+    return pv.select(
         *keys,
         "remote_addr",
         F.col("session").alias("remote_user"),
@@ -96,5 +91,15 @@ def weblog_detail(pageviews_df: DataFrame, ranges: DataFrame, **geo_options) ->
         client.operating_system(agent).alias("os"),
         "datestr",
     )
+
+
+def weblog_detail(pageviews_df: DataFrame, ranges: DataFrame, **geo_options) -> DataFrame:
+    """The 21-column weblog detail: one row per pageview.
+
+    ``remote_user`` holds the session.  Time parts, page, referer parts,
+    client classes and geography are derived; ``datestr`` is carried.
+    """
+    projected = derived_columns(pageviews_df)
+    keys = [c for c in ("source_file", "line_no") if c in projected.columns]
     located = with_geo(projected, ranges, ip_col="remote_addr", **geo_options)
     return located.select(*keys, *WEBLOG_DETAIL_COLUMNS)

@@ -132,9 +132,11 @@ def with_geo(
     )
     with_num = df.withColumn("_g_num", ip_number(F.col(ip_col)))
     n_bucket_rows = buckets.count()
-    if n_bucket_rows <= broadcast_rows:
+    small = n_bucket_rows <= broadcast_rows
+    if small or df.isStreaming:
+        # A stream can't be joined with what is derived from it, so it meets a large table directly.
         joined = with_num.join(
-            F.broadcast(buckets),
+            F.broadcast(buckets) if small else buckets,
             (F.shiftright(with_num["_g_num"], shift) == buckets["bucket"])
             & with_num["_g_num"].between(buckets["_g_start"], buckets["_g_end"]),
             "left",

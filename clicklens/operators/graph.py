@@ -78,6 +78,8 @@ def page_rank(
         ranks = new.select("page", "dangling", F.col("new_rank").alias("rank"))
         if delta is not None and delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_rounds} rounds")
     in_moves = edges.groupBy(F.col("dst").alias("page")).agg(F.sum("w").cast("bigint").alias("in_moves"))
     return ranks.join(in_moves, "page", "left").select(
         "page", "rank", F.coalesce("in_moves", F.lit(0)).cast("bigint").alias("in_moves")

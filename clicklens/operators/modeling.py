@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions import urls
@@ -65,46 +65,47 @@ def approx_top_pages(hits: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("pvs_estimate") >= F.lit(share * total)).select("page", "pvs_estimate")
 
 
-def hourly_traffic_forecast(hits: DataFrame, horizon_hours: int = 24, history_days: int = 7) -> DataFrame:
+def hourly_traffic_forecast(hits: DataFrame, horizon_hours: int = 24) -> DataFrame:
     """Forecast pageviews for the ``horizon_hours`` after the last observed hour.
 
-    Seasonal profile: the mean of each hour of day over the last
-    ``history_days`` days (empty hours count 0), scaled by the ratio of the
-    last 24 hours to the profile's daily total, with a band of two standard
-    deviations of that hour.  All inputs are hourly aggregates.
+    Each hour of day has a share of a day's traffic, taken over all history,
+    so busy days weigh more than nearly empty ones.  The forecast is that
+    share of the last 24 hours' traffic, with a band of two weighted standard
+    deviations of the hour.  All inputs are hourly aggregates.
     """
     counts = hourly_counts(hits)
-    last = counts.agg(F.max("hour_start")).collect()[0][0]
+    first, last = counts.agg(F.min("hour_start"), F.max("hour_start")).collect()[0]
     if last is None:
         return counts.select(
             F.col("hour_start"), *[F.lit(None).cast("double").alias(c) for c in ("forecast_pvs", "lower_pvs", "upper_pvs")]
         ).limit(0)
     spark = hits.sparkSession
-    last_col = F.lit(last).cast("timestamp_ntz")
-    # One row per hour of the history window.
-    history = spark.range(1).select(
-        F.explode(F.sequence(
-            last_col - F.expr(f"INTERVAL {history_days * 24 - 1} HOURS"), last_col, F.expr("INTERVAL 1 HOUR")
-        )).alias("hour_start")
+    first_col, last_col = (F.lit(hour).cast("timestamp_ntz") for hour in (first, last))
+    hour = F.expr("INTERVAL 1 HOUR")
+    # One row per hour since the first hit, empty hours included.
+    history = spark.range(1).select(F.explode(F.sequence(first_col, last_col, hour)).alias("hour_start"))
+    day = Window.partitionBy(F.to_date("hour_start"))
+    filled = history.join(counts, "hour_start", "left").select(
+        "hour_start", F.hour("hour_start").alias("h"), F.coalesce("pvs", F.lit(0)).alias("pvs")
+    ).withColumn("day_pvs", F.sum("pvs").over(day))
+    shares = filled.groupBy("h").agg(F.sum("pvs").alias("h_pvs")).withColumn(
+        "share", F.col("h_pvs") / F.sum("h_pvs").over(Window.partitionBy())
     )
-    filled = history.join(counts, "hour_start", "left").withColumn("pvs", F.coalesce("pvs", F.lit(0)))
-    filled = filled.withColumn("h", F.hour("hour_start")).cache()
-    profile = filled.groupBy("h").agg(F.avg("pvs").alias("mean_pvs"), F.stddev_pop("pvs").alias("std_pvs"))
-    recent = filled.where(F.col("hour_start") > last_col - F.expr("INTERVAL 24 HOURS")).agg(F.sum("pvs")).collect()[0][0]
-    daily = profile.agg(F.sum("mean_pvs")).collect()[0][0]
-    trend = (recent / daily) if daily else 1.0
+    missed = F.col("pvs") - F.col("share") * F.col("day_pvs")
+    profile = filled.join(shares, "h").groupBy("h", "share").agg(
+        F.sqrt(F.try_divide(F.sum(F.col("day_pvs") * missed * missed), F.sum("day_pvs"))).alias("std_pvs")
+    )
+    recent = counts.where(F.col("hour_start") > last_col - F.expr("INTERVAL 24 HOURS")).agg(F.sum("pvs")).collect()[0][0]
     future = spark.range(1).select(
-        F.explode(F.sequence(
-            last_col + F.expr("INTERVAL 1 HOUR"), last_col + F.expr(f"INTERVAL {horizon_hours} HOURS"),
-            F.expr("INTERVAL 1 HOUR"),
-        )).alias("hour_start")
+        F.explode(F.sequence(last_col + hour, last_col + F.expr(f"INTERVAL {horizon_hours} HOURS"), hour)).alias("hour_start")
     ).withColumn("h", F.hour("hour_start"))
-    point = F.col("mean_pvs") * F.lit(float(trend))
+    point = F.coalesce("share", F.lit(0.0)) * F.lit(float(recent))
+    band = 2 * F.coalesce("std_pvs", F.lit(0.0))
     return future.join(profile, "h", "left").select(
         "hour_start",
         point.alias("forecast_pvs"),
-        F.greatest(point - 2 * F.col("std_pvs"), F.lit(0.0)).alias("lower_pvs"),
-        (point + 2 * F.col("std_pvs")).alias("upper_pvs"),
+        F.greatest(point - band, F.lit(0.0)).alias("lower_pvs"),
+        (point + band).alias("upper_pvs"),
     ).orderBy("hour_start")
 
 

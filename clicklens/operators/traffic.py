@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions import client, urls
-from clicklens.functions.timeparts import day_of, time_parts
+from clicklens.functions.timeparts import day_of, hour_of, time_parts
 
 # Page suffixes that mark a static file rather than a page, lower case.
 STATIC_SUFFIXES = [".css", ".js", ".png", ".gif", ".jpg", ".jpeg", ".ico", ".txt"]
@@ -153,7 +153,7 @@ def browser_os_cube(hits: DataFrame) -> DataFrame:
 
 def hourly_counts(hits: DataFrame) -> DataFrame:
     """Pageviews per calendar hour start."""
-    return hits.groupBy(F.date_trunc("hour", F.col("ts")).alias("hour_start")).agg(_n().alias("pvs"))
+    return hits.groupBy(hour_of(F.col("ts")).alias("hour_start")).agg(_n().alias("pvs"))
 
 
 def hourly_change(hits: DataFrame) -> DataFrame:

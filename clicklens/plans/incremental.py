@@ -1,8 +1,8 @@
 """Incremental cleaning of log lines by arrival, resumable after a stop.
 
-Progress is a small Parquet table next to the output: the exclusive upper
-bound of ``ingested_at`` already processed.  A run cleans the lines that
-arrived since the recorded bound, drops lines already written (a line
+Progress is a small Parquet table next to the output: the newest
+``ingested_at`` read so far.  A run cleans the lines that arrived at that
+time or later, drops lines already written (a line
 delivered again later), appends the new hits and then records the new
 bound.  The hits are written before the bound, so a crash between the two
 only repeats work that the duplicate check then skips.
@@ -49,7 +49,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def ingest_once(access_log: DataFrame, root: str, stop_at: str | None = None) -> int:
-    """Clean lines arriving after the recorded bound and before ``stop_at``.
+    """Clean lines arriving from the recorded bound on and before ``stop_at``.
 
     Returns the number of new hits appended.
     """
@@ -76,11 +76,7 @@ def ingest_once(access_log: DataFrame, root: str, stop_at: str | None = None) ->
     n = hits.count()
     hits.write.mode("append").parquet(_hits_path(root))
     rejects.select(*LINE_KEY, "value", "reject_reason").write.mode("append").parquet(_rejects_path(root))
-    if stop_at is not None:
-        bound = F.lit(stop_at).cast("timestamp_ntz")
-    else:
-        bound = F.max("ingested_at") + F.expr("INTERVAL 1 MICROSECOND")
-    new_bound = batch.agg(bound.alias("bound")).where(F.col("bound").isNotNull())
+    new_bound = batch.agg(F.max("ingested_at").alias("bound")).where(F.col("bound").isNotNull())
     new_bound.write.mode("append").parquet(_progress_path(root))
     return n
 

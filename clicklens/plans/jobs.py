@@ -51,6 +51,16 @@ def weblog_detail(spark: SparkSession, base: str) -> DataFrame:
     return detail_ops.weblog_detail(pv, ip_ranges(spark, base))
 
 
+def plain_detail(spark: SparkSession, base: str, located: bool = False) -> DataFrame:
+    """Detail rows for reports that need no visits: no session is formed.
+
+    Province and city are there only when ``located``.
+    """
+    none = {name: F.lit(None).cast(kind) for name, kind in (("session", "string"), ("step", "int"), ("stay_seconds", "bigint"))}
+    rows = detail_ops.derived_columns(detail_ops.pageviews(hits(spark, base).withColumns(none)))
+    return geo.with_geo(rows, ip_ranges(spark, base), ip_col="remote_addr") if located else rows
+
+
 def visit_pageviews(spark: SparkSession, base: str) -> DataFrame:
     pv, _ = delimited.load_visits(read_table(spark, f"{base}/visit_lines.parquet"))
     return pv
@@ -241,23 +251,23 @@ def dim_region(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pvs_by_hour(spark: SparkSession, base: str) -> DataFrame:
-    return reports.pvs_by_hour(weblog_detail(spark, base))
+    return reports.pvs_by_hour(plain_detail(spark, base))
 
 
 def pvs_by_day(spark: SparkSession, base: str) -> DataFrame:
-    return reports.pvs_by_day(weblog_detail(spark, base))
+    return reports.pvs_by_day(plain_detail(spark, base))
 
 
 def pvs_by_browser(spark: SparkSession, base: str) -> DataFrame:
-    return reports.pvs_by_browser(weblog_detail(spark, base))
+    return reports.pvs_by_browser(plain_detail(spark, base))
 
 
 def pvs_by_os(spark: SparkSession, base: str) -> DataFrame:
-    return reports.pvs_by_os(weblog_detail(spark, base))
+    return reports.pvs_by_os(plain_detail(spark, base))
 
 
 def pvs_by_region(spark: SparkSession, base: str) -> DataFrame:
-    return reports.pvs_by_region(weblog_detail(spark, base))
+    return reports.pvs_by_region(plain_detail(spark, base, located=True))
 
 
 def daily_visitors(spark: SparkSession, base: str) -> DataFrame:
@@ -265,7 +275,7 @@ def daily_visitors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_ips(spark: SparkSession, base: str) -> DataFrame:
-    return reports.daily_ips(weblog_detail(spark, base))
+    return reports.daily_ips(plain_detail(spark, base))
 
 
 def avg_pvs_per_visitor(spark: SparkSession, base: str) -> DataFrame:
@@ -273,11 +283,11 @@ def avg_pvs_per_visitor(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pvs_by_referer_hour(spark: SparkSession, base: str) -> DataFrame:
-    return reports.pvs_by_referer_hour(weblog_detail(spark, base))
+    return reports.pvs_by_referer_hour(plain_detail(spark, base))
 
 
 def pvs_by_referer_hour_merged(spark: SparkSession, base: str) -> DataFrame:
-    return reports.pvs_by_referer_hour(weblog_detail(spark, base), merge_queries=True)
+    return reports.pvs_by_referer_hour(plain_detail(spark, base), merge_queries=True)
 
 
 def weblog_detail_from_visits(spark: SparkSession, base: str) -> DataFrame:
@@ -339,7 +349,7 @@ def rolling_7day_ips(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_pages_daily(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.top_pages_daily(weblog_detail(spark, base))
+    return traffic.top_pages_daily(plain_detail(spark, base))
 
 
 def referer_hosts_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -347,11 +357,11 @@ def referer_hosts_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def search_keywords_daily(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.search_keywords_daily(weblog_detail(spark, base))
+    return traffic.search_keywords_daily(plain_detail(spark, base))
 
 
 def region_rollup_daily(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.region_rollup_daily(weblog_detail(spark, base))
+    return traffic.region_rollup_daily(plain_detail(spark, base, located=True))
 
 
 def visitors_by_province_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -359,7 +369,7 @@ def visitors_by_province_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def broken_links_daily(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.broken_links_daily(weblog_detail(spark, base))
+    return traffic.broken_links_daily(plain_detail(spark, base))
 
 
 def daily_kpis(spark: SparkSession, base: str) -> DataFrame:
@@ -408,6 +418,33 @@ def detail_for_dates(spark: SparkSession, base: str, days: list[str] | None = No
     return stored.where(F.col("datestr").isin(days))
 
 
+def detail_for_members(
+    spark: SparkSession,
+    base: str,
+    time: DataFrame | None = None,
+    browser: DataFrame | None = None,
+    os: DataFrame | None = None,
+    region: DataFrame | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Detail rows whose values are members of every given dimension table.
+
+    Without any table, the members are all days, the three known operating
+    systems and the regions of the latest date.
+    """
+    detail = build_weblog_detail_table(spark, base, root)
+    if time is browser is os is region is None:
+        time = reports.dim_time(detail)
+        os = spark.createDataFrame([("Windows",), ("macos",), ("linux",)], "os STRING")
+        region = detail.join(detail.agg(F.max("datestr").alias("datestr")), "datestr").select("province", "city").distinct()
+    members = [(time, ["year", "month", "day"]), (browser, ["browser"]), (os, ["os"]), (region, ["province", "city"])]
+    kept = detail
+    for table, keys in members:
+        if table is not None:
+            kept = reports.join_dimension(kept, table, keys)
+    return kept.select(detail.columns)
+
+
 def rerun_late_dates(spark: SparkSession, base: str, cutoff: str | None = None, root: str | None = None) -> DataFrame:
     cutoff = cutoff or default_cutoff(spark, base)
     return warehouse.rerun_late_dates(access_log(spark, base), ip_ranges(spark, base), _root(spark, root, "rerun"), cutoff)

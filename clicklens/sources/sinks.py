@@ -83,6 +83,8 @@ def export_delimited(df: DataFrame, path: str, sep: str = ",", quote_all: bool =
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", str(quote_all).lower())
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

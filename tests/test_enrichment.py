@@ -19,13 +19,13 @@ def one(spark, value, expr_fn, type_="STRING"):
         ("Mozilla/5.0(iPhone;likeMacOSX)", "Mozilla", "macos"),
         ("Mozilla/5.0(Linux;Android2.3)", "Mozilla", "linux"),
         ("X/1(Linux;Windows)", "X", "Windows"),
-        ("Apple-PubSub/65.28", "Apple-PubSub", "others"),
+        ("FeedPoller/3.1", "FeedPoller", "others"),
         ("-", "others", "others"),
         ("Windows", "others", "others"),
         ("Windows/", "others", "others"),
         ("", "others", "others"),
         ("/1.0", "", "others"),
-        ("Mozilla/5.0(compatible;Googlebot/2.1;", "Mozilla", "others"),
+        ("Mozilla/5.0(compatible;Examplebot/7.4;", "Mozilla", "others"),
         ("Mozilla/5.0 (Mac OS X)", "Mozilla", "macos"),
     ],
 )
@@ -76,13 +76,13 @@ def test_search_keyword(spark, query, keyword):
 
 def test_page(spark):
     assert one(spark, "?", urls.page) == ""
-    assert one(spark, "/thread-535915-1-1.html", urls.page) == "/thread-535915-1-1.html"
+    assert one(spark, "/thread-81-2-1.html", urls.page) == "/thread-81-2-1.html"
     assert one(spark, "/s?q=1?x", urls.page) == "/s"
 
 
 def test_time_parts_are_zero_padded(spark):
-    df = spark.createDataFrame([("2012-01-04 00:25:56",)], "s STRING").select(F.col("s").cast("timestamp_ntz").alias("ts"))
+    df = spark.createDataFrame([("2019-06-17 08:41:09",)], "s STRING").select(F.col("s").cast("timestamp_ntz").alias("ts"))
     r = df.select(*[c.alias(n) for n, c in time_parts(F.col("ts")).items()]).collect()[0]
     assert (r.daystr, r.timestr, r.year, r.month, r.day, r.hour, r.min) == (
-        "2012-01-04", "00:25:56", "2012", "01", "04", "00", "25",
+        "2019-06-17", "08:41:09", "2019", "06", "17", "08", "41",
     )

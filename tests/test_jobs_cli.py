@@ -5,20 +5,20 @@ from clicklens.sources import sinks
 from clicklens.operators.cleaning import HIT_COLUMNS
 
 LOG = [
-    '192.0.2.7 - - [04/Jan/2012:00:25:56 +0800] "GET /a.html?p=2 HTTP/1.1" 200 512 "-" "Mozilla/5.0 (KHTML, like Gecko)"',
-    '192.0.2.8 - - [04/Jan/2012:00:26:00 +0800] "GET / HTTP/1.1" 304 - "-" "Opera/9.80 (Windows NT 5.1)"',
+    '192.0.2.7 - - [17/Jun/2019:08:41:09 +0800] "GET /a.html?p=2 HTTP/1.1" 200 512 "-" "Mozilla/5.0 (KHTML, like Gecko)"',
+    '192.0.2.8 - - [17/Jun/2019:08:43:30 +0800] "GET / HTTP/1.1" 304 - "-" "Opera/9.80 (Windows NT 5.1)"',
     "garbage",
 ]
 
 CLEANED = [
-    "2012-01-04 00:25:56,192.0.2.7,GET,HTTP/1.1,200,512,Mozilla/4.0(MSIE6.0;WindowsNT5.1),/,-",
-    "2012-01-04 00:25:57,192.0.2.7,GET,HTTP/1.1,200,512,Mozilla/5.0(KHTML,likeGecko),/,-",
+    "2019-06-17 08:41:09,192.0.2.7,GET,HTTP/1.1,200,512,Mozilla/5.0(WindowsNT10.0;rv:60),/,-",
+    "2019-06-17 08:41:12,192.0.2.7,GET,HTTP/1.1,200,512,Mozilla/5.0(KHTML,likeGecko),/,-",
     "null,192.0.2.7,GET,HTTP/1.1,200,512,X/1,/,",
 ]
 
 
 def test_clean_job(spark, tmp_path):
-    src = tmp_path / "access.log.2012010400"
+    src = tmp_path / "access.log.2019061708"
     src.write_text("\n".join(LOG) + "\n", encoding="utf-8")
     lines = cli.read_lines(spark, str(src))
     assert sorted(r.line_no for r in lines.collect()) == [1, 2, 3]
@@ -35,4 +35,4 @@ def test_hit_detail_job(spark, tmp_path):
     reasons = {r.reason: r.rows for r in cli.hit_detail_job(cli.read_lines(spark, str(src)), str(tmp_path / "out")).collect()}
     assert reasons == {"wrong_field_count": 1, "bad_time": 1}
     detail = spark.read.text(str(tmp_path / "out" / "detail")).collect()
-    assert [r.value for r in detail] == ["192.0.2.7,/,未知,2012,01,04,00,25,Mozilla,Windows"]
+    assert [r.value for r in detail] == ["192.0.2.7,/,未知,2019,06,17,08,41,Mozilla,Windows"]

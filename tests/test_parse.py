@@ -4,7 +4,7 @@ import pytest
 
 from clicklens.operators.cleaning import parse_access_log, split_rejects
 
-BASE = ('192.0.2.7 - - [04/Jan/2012:00:25:56 +0800] "GET /a.html?p=2 HTTP/1.1" 200 512 '
+BASE = ('192.0.2.7 - - [17/Jun/2019:08:41:09 +0800] "GET /a.html?p=2 HTTP/1.1" 200 512 '
         '"http://example.com/s?q=1" "Mozilla/5.0 (Windows NT 6.1)"')
 
 
@@ -26,7 +26,7 @@ def parse(spark, lines):
 def test_base_line(spark):
     r = parse(spark, [BASE])[0]
     assert r.reject_reason is None
-    assert str(r.ts) == "2012-01-04 00:25:56"
+    assert str(r.ts) == "2019-06-17 08:41:09"
     assert (r.ip, r.method, r.protocol, r.status, r.bytes) == ("192.0.2.7", "GET", "HTTP/1.1", 200, 512)
     assert r.user_agent == "Mozilla/5.0(WindowsNT6.1)"
     assert r.request_url == "/a.html?p=2"
@@ -68,7 +68,7 @@ def test_defaults_and_kept_fields(spark):
     assert rows[1].status == 0
     assert rows[2].bytes == 0 and rows[2].from_url == "http://example.com/s?q=1"
     assert rows[3].reject_reason is None and rows[3].from_url == ""
-    assert str(rows[4].ts) == "2012-01-04 00:25:56"
+    assert str(rows[4].ts) == "2019-06-17 08:41:09"
 
 
 def test_agent_with_commas_keeps_columns(spark):
