@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Query parameters in which search engines pass the keyword.
+KEYWORD_PARAMETERS = ("wd", "q")
+
 # Placeholder for a referer that is missing or cannot be read.
 UNKNOWN = "未知"
 
@@ -30,6 +33,19 @@ def page(request: Column) -> Column:
     return F.substring_index(request, "?", 1)
 
 
+def thread(request: Column) -> Column:
+    """The forum thread that a request shows, as written; NULL for other requests.
+
+    A thread has two addresses: ``/thread-<digits>-...`` and
+    ``/forum.php?mod=viewthread&tid=<digits>``, with parameters in any order.
+    """
+    short = F.regexp_extract(request, r"\A/thread-([0-9]+)-", 1)
+    parameters = F.split(F.substring(request, len("/forum.php?") + 1, 1 << 30), "&")
+    ids = F.filter(parameters, lambda p: p.rlike(r"\Atid=[0-9]+\z"))
+    shown = request.startswith("/forum.php?") & F.array_contains(parameters, "mod=viewthread")
+    return F.when(short != "", short).when(shown, F.substring(F.get(ids, 0), len("tid=") + 1, 1 << 30))
+
+
 def is_uri_reference(url: Column) -> Column:
     """True when ``url`` parses as a URI reference.
 
@@ -99,7 +115,7 @@ def normalize_keyword(text: Column) -> Column:
     return F.regexp_replace(collapsed, r"^ | $", "")
 
 
-def search_keyword(query: Column, names: tuple[str, ...] = ("wd", "q")) -> Column:
+def search_keyword(query: Column, names: tuple[str, ...] = KEYWORD_PARAMETERS) -> Column:
     """Keyword of the first query parameter named exactly one of ``names``.
 
     NULL when there is no such parameter or its keyword is empty.

@@ -32,12 +32,14 @@ REPORT_TABLES = {
     ),
 }
 
-DIMENSION_TABLES = {
-    "dim_time": ["year", "month", "day", "hour"],
-    "dim_browser": ["browser"],
-    "dim_os": ["os"],
-    "dim_region": ["province", "city"],
+# Report tables with a fixed row order; counts come largest first.
+REPORT_ORDER = {
+    "dw_pvs_browser": ["pvs", "browser", *DAY],
+    "dw_pvs_os": ["pvs", "os", *DAY],
+    "dw_pvs_region": ["pvs", "province", "city", *DAY],
+    "dw_pvs_referer_h": ["hour", "day", "month", "year", "pv_referer_cnt", "referer_url"],
 }
+LARGEST_FIRST = ["pvs", "pv_referer_cnt"]
 
 
 # ---- dimensions -------------------------------------------------------------

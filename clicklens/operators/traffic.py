@@ -273,6 +273,19 @@ def top_pages_daily(detail: DataFrame, k: int = 10) -> DataFrame:
     return top.select("datestr", F.col("rank").cast("int"), "page", "pvs")
 
 
+def thread_views_daily(hits: DataFrame) -> DataFrame:
+    """Daily views and distinct reader addresses of every forum thread.
+
+    Views are first counted per address, so a busy thread is spread over its readers.
+    """
+    per_reader = (
+        hits.select(day_of(F.col("ts")).alias("datestr"), urls.thread(F.col("request_url")).alias("thread"), "ip")
+        .where(F.col("thread").isNotNull())
+        .groupBy("datestr", "thread", "ip").agg(_n().alias("n"))
+    )
+    return per_reader.groupBy("datestr", "thread").agg(F.sum("n").alias("views"), _n().alias("readers"))
+
+
 def referer_hosts_daily(detail: DataFrame) -> DataFrame:
     return (
         detail.where(F.col("ref_host").isNotNull())

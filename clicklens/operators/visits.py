@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from clicklens.functions import urls
 from clicklens.functions.timeparts import day_of
-from clicklens.operators.sessions import neighbor_gaps
+from clicklens.operators.sessions import DEFAULT_GAP_SECONDS, neighbor_gaps, sessionize
 from clicklens.operators.traffic import is_crawler
+from clicklens.sources.lines import LINE_KEY
 
 # Session length buckets of the histogram: (label, lowest hits, highest hits).
 LENGTH_BUCKETS = [
@@ -67,6 +68,46 @@ def session_summary(visits: DataFrame) -> DataFrame:
     )
 
 
+def session_summary_by_agent(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """One row per session of an address and agent, with the address-only session it lies in.
+
+    All hits of such a session lie in one address-only session, since a gap
+    between hits of the address is never longer than one between hits of the agent.
+    """
+    by_address = sessionize(hits, gap_seconds=gap_seconds).select(
+        *LINE_KEY, "ip", "user_agent", "ts", "request_url", F.col("session").alias("address_session")
+    )
+    by_agent = with_page(sessionize(by_address, keys=("ip", "user_agent"), gap_seconds=gap_seconds))
+    return (
+        by_agent.groupBy("ip", "user_agent", "session_start")
+        .agg(
+            F.min("session").alias("session"),
+            F.min("address_session").alias("address_session"),
+            F.max("ts").alias("end_ts"),
+            _n().alias("hits"),
+            F.min_by("page", "step").alias("entry_page"),
+            F.max_by("page", "step").alias("exit_page"),
+        )
+        .select(
+            "session", "ip", "user_agent", "address_session", F.col("session_start").alias("start_ts"), "end_ts", "hits",
+            F.timestamp_diff("SECOND", F.col("session_start"), F.col("end_ts")).alias("duration_seconds"),
+            "entry_page", "exit_page", day_of(F.col("session_start")).alias("datestr"),
+        )
+    )
+
+
+def referer_search_engines_daily(visits: DataFrame, names: Sequence[str] = urls.KEYWORD_PARAMETERS) -> DataFrame:
+    """Visits per day and search engine host: their first hit's referer has a keyword parameter."""
+    parts = urls.referer_parts(F.col("from_url"))
+    searched = F.exists(F.split(parts["ref_query"], "&"), lambda p: F.substring_index(p, "=", 1).isin(*names) & p.contains("="))
+    return (
+        first_hits(visits)
+        .where(searched)
+        .groupBy(day_of(F.col("ts")).alias("datestr"), F.lower(parts["ref_host"]).alias("host"))
+        .agg(_n().alias("sessions"))
+    )
+
+
 def entry_pages_daily(visits: DataFrame) -> DataFrame:
     return (
         first_hits(with_page(visits))

@@ -16,14 +16,11 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clicklens.operators import cleaning, detail as detail_ops
 from clicklens.operators.geo import load_ip_ranges
-from clicklens.plans import warehouse
+from clicklens.plans import tables, warehouse
 from clicklens.session import get_spark
-from clicklens.sources import delimited, sinks
-from clicklens.sources.lines import LINE_KEY, read_table, read_text_lines
+from clicklens.sources.lines import read_table, read_text_lines
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -32,33 +29,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_text_lines(spark, path)
 
 
-def clean_job(lines: DataFrame, output: str) -> DataFrame:
-    """Write accepted hits as quoted CSV and rejects to a quarantine folder.
-
-    Returns the rejected lines per reason, read back from the quarantine.
-    """
-    spark = lines.sparkSession
-    parsed = cleaning.distinct_parsed_lines(lines)
-    stored = f"{output}/_parsed"
-    parsed.select(*cleaning.HIT_COLUMNS, "value", "reject_reason").write.mode("overwrite").parquet(stored)
-    hits, rejects = cleaning.split_rejects(spark.read.parquet(stored))
-    sinks.export_delimited(hits.select(*cleaning.HIT_COLUMNS), f"{output}/hits", sep=",", quote_empty=True)
-    rejects.select(*LINE_KEY, "value", "reject_reason").write.mode("overwrite").parquet(f"{output}/quarantine")
-    return spark.read.parquet(f"{output}/quarantine").groupBy("reject_reason").agg(F.count(F.lit(1)).alias("lines"))
-
-
-def hit_detail_job(lines: DataFrame, output: str) -> DataFrame:
-    """Write the ten-column hit detail of cleaned-hit rows as quoted CSV.
-
-    Malformed rows go to ``output/malformed``; returns them per reason.
-    """
-    spark = lines.sparkSession
-    hits, malformed = delimited.read_cleaned_hits(lines)
-    sinks.export_delimited(detail_ops.hit_detail(hits), f"{output}/detail", sep=",", quote_empty=True)
-    malformed.write.mode("overwrite").parquet(f"{output}/malformed")
-    return spark.read.parquet(f"{output}/malformed").groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-
-
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="clicklens")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -79,9 +49,9 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = get_spark("clicklens-" + args.command)
     if args.command == "clean":
-        result = clean_job(read_lines(spark, args.input), args.output)
+        result = tables.clean_lines(read_lines(spark, args.input), args.output)
     elif args.command == "hit-detail":
-        result = hit_detail_job(read_lines(spark, args.input), args.output)
+        result = tables.write_hit_detail(read_lines(spark, args.input), args.output)
     elif args.command == "warehouse":
         ranges, _ = load_ip_ranges(read_lines(spark, args.ranges))
         result = warehouse.warehouse_refresh(read_lines(spark, args.log), ranges, args.root)

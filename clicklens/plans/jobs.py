@@ -93,6 +93,10 @@ def file_arrival_lag(spark: SparkSession, base: str) -> DataFrame:
     return quality.file_arrival_lag(access_log(spark, base))
 
 
+def log_completeness_daily(spark: SparkSession, base: str) -> DataFrame:
+    return quality.log_completeness_daily(access_log(spark, base))
+
+
 def clock_skew_lines(spark: SparkSession, base: str) -> DataFrame:
     return quality.clock_skew_lines(hits(spark, base))
 
@@ -173,6 +177,14 @@ def session_summary(spark: SparkSession, base: str) -> DataFrame:
     return visits.session_summary(sessionized(spark, base))
 
 
+def session_summary_by_agent(spark: SparkSession, base: str) -> DataFrame:
+    return visits.session_summary_by_agent(hits(spark, base))
+
+
+def referer_search_engines_daily(spark: SparkSession, base: str) -> DataFrame:
+    return visits.referer_search_engines_daily(sessionize(hits(spark, base)))
+
+
 def session_gap_sweep(spark: SparkSession, base: str) -> DataFrame:
     return visits.session_gap_sweep(hits(spark, base))
 
@@ -352,6 +364,10 @@ def top_pages_daily(spark: SparkSession, base: str) -> DataFrame:
     return traffic.top_pages_daily(plain_detail(spark, base))
 
 
+def thread_views_daily(spark: SparkSession, base: str) -> DataFrame:
+    return traffic.thread_views_daily(hits(spark, base))
+
+
 def referer_hosts_daily(spark: SparkSession, base: str) -> DataFrame:
     return traffic.referer_hosts_daily(weblog_detail(spark, base))
 

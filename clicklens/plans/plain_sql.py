@@ -898,6 +898,70 @@ WITH {DETAIL_CTE}, params AS (
 SELECT datestr, keyword, CAST(count(*) AS BIGINT) AS pvs FROM words WHERE keyword <> '' GROUP BY 1, 2
 """
 
+THREAD_VIEWS_DAILY_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, requests AS (
+  SELECT strftime(ts, '%Y-%m-%d') AS datestr, ip, request_url, string_split(substr(request_url, 12), '&') AS params FROM hits
+), threads AS (
+  SELECT datestr, ip, CASE
+    WHEN regexp_matches(request_url, '^/thread-[0-9]+-') THEN regexp_extract(request_url, '^/thread-([0-9]+)-', 1)
+    WHEN starts_with(request_url, '/forum.php?') AND list_contains(params, 'mod=viewthread')
+      THEN substr(list_filter(params, lambda p: regexp_full_match(p, 'tid=[0-9]+'))[1], 5) END AS thread
+  FROM requests
+)
+SELECT datestr, thread, CAST(count(*) AS BIGINT) AS views, CAST(count(DISTINCT ip) AS BIGINT) AS readers
+FROM threads WHERE thread IS NOT NULL GROUP BY 1, 2
+"""
+
+REFERER_SEARCH_ENGINES_DAILY_SQL = f"""
+WITH {VISITS_CTE}
+SELECT strftime(ts, '%Y-%m-%d') AS datestr, lower(regexp_extract(from_url, '^{_REFERER_URL}$', 1)) AS host,
+  CAST(count(*) AS BIGINT) AS sessions
+FROM visits
+WHERE step = 1 AND regexp_full_match(from_url, '{_REFERER_URL}')
+  AND regexp_matches(regexp_extract(from_url, '^{_REFERER_URL}$', 3), '^\\?(.*&)?(wd|q)=')
+GROUP BY 1, 2
+"""
+
+SESSION_SUMMARY_BY_AGENT_SQL = f"""
+WITH {VISITS_CTE}, agent_gaps AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS starts
+  FROM visits WINDOW w AS (PARTITION BY ip, user_agent ORDER BY ts, source_file, line_no)
+), agent_visits AS (
+  SELECT *, sum(starts) OVER (PARTITION BY ip, user_agent ORDER BY ts, source_file, line_no ROWS UNBOUNDED PRECEDING) AS visit,
+    row_number() OVER (PARTITION BY ip, user_agent ORDER BY ts, source_file, line_no) AS place
+  FROM agent_gaps
+)
+SELECT ip || '@' || user_agent || '@' || strftime(min(ts), '%Y-%m-%d %H:%M:%S') AS session, ip, user_agent,
+  min(session) AS address_session, min(ts) AS start_ts, max(ts) AS end_ts, CAST(count(*) AS BIGINT) AS hits,
+  CAST(epoch(max(ts)) - epoch(min(ts)) AS BIGINT) AS duration_seconds,
+  arg_min(page, place) AS entry_page, arg_max(page, place) AS exit_page, strftime(min(ts), '%Y-%m-%d') AS datestr
+FROM agent_visits GROUP BY ip, user_agent, visit
+"""
+
+LOG_COMPLETENESS_DAILY_SQL = """
+WITH named AS (
+  SELECT DISTINCT source_file, line_no, split_part(source_file, '/', 1) AS server,
+    try_strptime(right(source_file, 10), '%Y%m%d%H') AS hour
+  FROM access_log WHERE regexp_full_match(source_file, '[^/]+/access\\.log\\.[0-9]{10}')
+), files AS (
+  SELECT server, hour, count(*) AS lines, max(line_no) - count(*) FILTER (line_no >= 1) AS missing
+  FROM named WHERE hour IS NOT NULL GROUP BY server, hour
+), days AS (
+  SELECT server, unnest(generate_series((SELECT min(hour)::DATE FROM files), (SELECT max(hour)::DATE FROM files), INTERVAL 1 DAY)) AS day
+  FROM (SELECT DISTINCT server FROM files)
+), hours AS (
+  SELECT server, day, unnest(range(24)) AS h FROM days
+), joined AS (
+  SELECT hours.server, day, h, lines, missing
+  FROM hours LEFT JOIN files ON files.server = hours.server AND files.hour = day + to_hours(h)
+)
+SELECT server, strftime(day, '%Y-%m-%d') AS datestr, CAST(count(lines) AS BIGINT) AS files,
+  coalesce(list(lpad(h::VARCHAR, 2, '0') ORDER BY h) FILTER (lines IS NULL), []) AS missing_hours,
+  CAST(coalesce(sum(lines), 0) AS BIGINT) AS lines, CAST(coalesce(sum(missing), 0) AS BIGINT) AS missing_lines,
+  count(lines) = 24 AND coalesce(sum(missing), 0) = 0 AS complete
+FROM joined GROUP BY server, day
+"""
+
 DETAIL_FOR_DATES_SQL = f"""
 WITH {DETAIL_CTE}
 SELECT source_file, line_no, remote_addr, remote_user, time_local, daystr, timestr, year, month, day, hour, request, status,
@@ -928,6 +992,10 @@ WAREHOUSE_REFRESH_FROM_VISITS_SQL = _PAGEVIEW_COUNT + "UNION ALL\n" + "\nUNION A
 
 
 PLAIN_SQL = {
+    "thread_views_daily": THREAD_VIEWS_DAILY_SQL,
+    "referer_search_engines_daily": REFERER_SEARCH_ENGINES_DAILY_SQL,
+    "session_summary_by_agent": SESSION_SUMMARY_BY_AGENT_SQL,
+    "log_completeness_daily": LOG_COMPLETENESS_DAILY_SQL,
     "dedupe_access_log": DEDUPE_ACCESS_LOG_SQL,
     "clean_access_log": CLEAN_ACCESS_LOG_SQL,
     "access_log_rejects": ACCESS_LOG_REJECTS_SQL,

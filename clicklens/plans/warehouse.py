@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import cleaning, detail as detail_ops, reports
-from clicklens.operators.sessions import sessionize
+from clicklens.operators.sessions import DEFAULT_GAP_SECONDS, sessionize
 from clicklens.session import checkpoint_root, cut_lineage
 from clicklens.sources import sinks
 from clicklens.sources.delimited import load_visits
+from clicklens.sources.lines import LINE_KEY
 
 DETAIL_TABLE = "weblog_detail"
 PAGEVIEWS_TABLE = "pageviews"
@@ -88,6 +89,40 @@ def write_reports(detail: DataFrame, root: str, parallel: int = 4) -> list[str]:
     return list(tables)
 
 
+def replaced_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace one dimension or report table and return it read back, in its order."""
+    path = table_path(root, name)
+    sinks.refresh_table(df, path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    order = reports.REPORT_ORDER.get(name)
+    return stored.orderBy(*[F.desc(c) if c in reports.LARGEST_FIRST else c for c in order]) if order else stored
+
+
+def backfill(archive: DataFrame, ranges: DataFrame, root: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Add archived hits to the stored detail, with visits formed over both.
+
+    The stored table has a ``source`` column: ``log`` for its own rows,
+    ``archive`` for added ones.  An added row may join or extend a stored
+    visit, so ``remote_user`` is derived anew for all rows; only dates that
+    hold a new or changed row are written.  Rows of the archive that are
+    already stored are replaced, so adding it again changes nothing.
+    """
+    spark = archive.sparkSession
+    path = table_path(root, DETAIL_TABLE)
+    stored = spark.read.parquet(path).withColumn("datestr", F.col("datestr").cast("string"))
+    no_visit = {"session": F.lit(None).cast("string"), "step": F.lit(None).cast("int"), "stay_seconds": F.lit(None).cast("bigint")}
+    added = detail_ops.weblog_detail(detail_ops.pageviews(archive.withColumns(no_visit)), ranges)
+    added = added.withColumn("source", F.lit("archive"))
+    again = added.select("source", *LINE_KEY)
+    both = stored.join(again, ["source", *LINE_KEY], "left_anti").unionByName(added)
+    visits = sessionize(both, keys=("remote_addr",), gap_seconds=gap_seconds, ts_col="time_local", tiebreak=("source", *LINE_KEY))
+    renewed = cut_lineage(visits.withColumn("changed", ~F.col("remote_user").eqNullSafe(F.col("session"))))
+    days = [r.datestr for r in renewed.where("changed").select("datestr").distinct().collect()]
+    rows = renewed.where(F.col("datestr").isin(days)).withColumn("remote_user", F.col("session"))
+    sinks.write_partitions(rows.select(stored.columns), path)
+    return sinks.read_partitions(spark, path, schema=stored.schema)
+
+
 def warehouse_refresh(access_log: DataFrame, ranges: DataFrame, root: str) -> DataFrame:
     """Build detail, dimensions and reports from raw log lines under ``root``.
 
