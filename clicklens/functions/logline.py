@@ -22,6 +22,8 @@ DEFAULT_PROTOCOL = "HTTP/1.1"
 
 # Parsed fields of a hit, in output order.
 HIT_FIELDS = ["ts", "ip", "method", "protocol", "status", "bytes", "user_agent", "request_url", "from_url"]
+# Types of the fields that are not text.
+HIT_TYPES = {"ts": "timestamp_ntz", "status": "int", "bytes": "int"}
 
 
 def split_line(value: Column) -> Column:

@@ -7,6 +7,8 @@ both are written from one cached or written result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,14 +48,18 @@ def distinct_parsed_lines(access_log: DataFrame) -> DataFrame:
     return parse_access_log(distinct)
 
 
-def clean_hits(access_log: DataFrame, keep_arrival: bool = False) -> DataFrame:
+def clean_hits(access_log: DataFrame, fields: Sequence[str] = HIT_FIELDS) -> DataFrame:
     """Accepted hits of an access log: one row per distinct accepted line.
 
-    With ``keep_arrival`` the line's ``first_ingested_at`` is kept too.
+    Lines are parsed where they are read, so only the line key and ``fields``
+    are shuffled to find repeats, not the text.  The fields are read under a
+    condition on an output of that aggregation.  Filters on them then stay
+    above it; pushed into the scan, each would parse every line again.
     """
-    hits, _ = split_rejects(distinct_parsed_lines(access_log))
-    cols = HIT_COLUMNS + (["first_ingested_at"] if keep_arrival else [])
-    return hits.select(*cols)
+    parsed = parse_access_log(access_log)
+    distinct = parsed.groupBy(*LINE_KEY, *fields).agg(F.max(F.col("reject_reason").isNotNull()).alias("rejected"))
+    accepted = ~F.col("rejected")
+    return distinct.where(accepted).select(*LINE_KEY, *[F.when(accepted, F.col(c)).alias(c) for c in fields])
 
 
 def rejected_lines(access_log: DataFrame) -> DataFrame:

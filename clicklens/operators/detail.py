@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions import client, urls
+from clicklens.functions.logline import HIT_FIELDS, HIT_TYPES
 from clicklens.functions.timeparts import day_of, time_parts
 from clicklens.operators.geo import with_geo
 
@@ -71,6 +72,13 @@ def pageviews(visits: DataFrame) -> DataFrame:
     )
 
 
+def without_visits(hits: DataFrame) -> DataFrame:
+    """Hits with empty visit columns, and NULL for fields that were not read."""
+    missing = {c: F.lit(None).cast(HIT_TYPES.get(c, "string")) for c in HIT_FIELDS if c not in hits.columns}
+    none = {"session": "string", "step": "int", "stay_seconds": "bigint"}
+    return hits.withColumns(missing | {c: F.lit(None).cast(kind) for c, kind in none.items()})
+
+
 def derived_columns(pv: DataFrame) -> DataFrame:
     """The columns of the weblog detail but for province and city."""
     parts = time_parts(F.col("time_local"), ["daystr", "timestr", "year", "month", "day", "hour"])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions import client, urls
+from clicklens.functions.logline import HIT_FIELDS
 from clicklens.functions.timeparts import day_of, time_parts
 from clicklens.operators import cleaning, detail as detail_ops, geo, graph, modeling, quality, reports, traffic, visits
 from clicklens.operators.sessions import sessionize
@@ -29,9 +30,9 @@ def access_log(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, f"{base}/access_log.parquet")
 
 
-def hits(spark: SparkSession, base: str, keep_arrival: bool = False) -> DataFrame:
-    """Accepted hits of the access log, one per distinct line."""
-    return cleaning.clean_hits(access_log(spark, base), keep_arrival=keep_arrival)
+def hits(spark: SparkSession, base: str, *fields: str) -> DataFrame:
+    """Accepted hits of the access log, one per distinct line, with all or just some fields."""
+    return cleaning.clean_hits(access_log(spark, base), fields=fields or HIT_FIELDS)
 
 
 def ip_ranges(spark: SparkSession, base: str) -> DataFrame:
@@ -39,9 +40,9 @@ def ip_ranges(spark: SparkSession, base: str) -> DataFrame:
     return ranges
 
 
-def sessionized(spark: SparkSession, base: str, keys=("ip",), gap_seconds: int = 1800) -> DataFrame:
-    """Hits with session, session_start, step, stay_seconds and next_page."""
-    h = hits(spark, base).withColumn("page", urls.page(F.col("request_url")))
+def sessionized(spark: SparkSession, base: str, *fields: str, keys=("ip",), gap_seconds: int = 1800) -> DataFrame:
+    """Hits with page, session, session_start, step, stay_seconds, next_page and the given fields."""
+    h = hits(spark, base, "ts", "request_url", *dict.fromkeys([*keys, *fields])).withColumn("page", urls.page(F.col("request_url")))
     return sessionize(h, keys=keys, gap_seconds=gap_seconds, carry_next=("page",))
 
 
@@ -51,13 +52,12 @@ def weblog_detail(spark: SparkSession, base: str) -> DataFrame:
     return detail_ops.weblog_detail(pv, ip_ranges(spark, base))
 
 
-def plain_detail(spark: SparkSession, base: str, located: bool = False) -> DataFrame:
-    """Detail rows for reports that need no visits: no session is formed.
+def plain_detail(spark: SparkSession, base: str, *fields: str, located: bool = False) -> DataFrame:
+    """Detail rows for reports that need no visits, from the given hit fields.
 
-    Province and city are there only when ``located``.
+    Other columns are NULL.  Province and city are there only when ``located``.
     """
-    none = {name: F.lit(None).cast(kind) for name, kind in (("session", "string"), ("step", "int"), ("stay_seconds", "bigint"))}
-    rows = detail_ops.derived_columns(detail_ops.pageviews(hits(spark, base).withColumns(none)))
+    rows = detail_ops.derived_columns(detail_ops.pageviews(detail_ops.without_visits(hits(spark, base, *fields))))
     return geo.with_geo(rows, ip_ranges(spark, base), ip_col="remote_addr") if located else rows
 
 
@@ -98,7 +98,7 @@ def log_completeness_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clock_skew_lines(spark: SparkSession, base: str) -> DataFrame:
-    return quality.clock_skew_lines(hits(spark, base))
+    return quality.clock_skew_lines(hits(spark, base, "ts"))
 
 
 def read_cleaned_hits(spark: SparkSession, base: str) -> DataFrame:
@@ -118,28 +118,28 @@ def load_ip_ranges(spark: SparkSession, base: str) -> DataFrame:
 # ---- enrichment ---------------------------------------------------------------------
 
 def with_time_parts(spark: SparkSession, base: str) -> DataFrame:
-    h = hits(spark, base)
+    h = hits(spark, base, "ts")
     return h.select(*LINE_KEY, *[c.alias(n) for n, c in time_parts(F.col("ts")).items()])
 
 
 def classify_clients(spark: SparkSession, base: str) -> DataFrame:
-    agents = hits(spark, base).groupBy("user_agent").agg(F.count(F.lit(1)).alias("hits"))
+    agents = hits(spark, base, "user_agent").groupBy("user_agent").agg(F.count(F.lit(1)).alias("hits"))
     return client.with_client(agents).select("user_agent", "browser", "os", "hits")
 
 
 def referer_paths(spark: SparkSession, base: str) -> DataFrame:
-    refs = hits(spark, base).groupBy("from_url").agg(F.count(F.lit(1)).alias("hits"))
+    refs = hits(spark, base, "from_url").groupBy("from_url").agg(F.count(F.lit(1)).alias("hits"))
     return refs.select("from_url", urls.referer_path(F.col("from_url")).alias("refer"), "hits")
 
 
 def referer_parts(spark: SparkSession, base: str) -> DataFrame:
-    refs = hits(spark, base).groupBy("from_url").agg(F.count(F.lit(1)).alias("hits"))
+    refs = hits(spark, base, "from_url").groupBy("from_url").agg(F.count(F.lit(1)).alias("hits"))
     parts = urls.referer_parts(F.col("from_url"))
     return refs.select("from_url", *[c.alias(n) for n, c in parts.items()], "hits")
 
 
 def hit_detail_direct(spark: SparkSession, base: str) -> DataFrame:
-    return detail_ops.hit_detail(hits(spark, base), keep=LINE_KEY)
+    return detail_ops.hit_detail(hits(spark, base, "ip", "ts", "request_url", "from_url", "user_agent"), keep=LINE_KEY)
 
 
 def hit_detail_from_cleaned(spark: SparkSession, base: str) -> DataFrame:
@@ -147,29 +147,29 @@ def hit_detail_from_cleaned(spark: SparkSession, base: str) -> DataFrame:
 
 
 def geo_lookup(spark: SparkSession, base: str) -> DataFrame:
-    located = geo.with_geo(hits(spark, base).select(*LINE_KEY, "ip"), ip_ranges(spark, base), keep_number=True)
+    located = geo.with_geo(hits(spark, base, "ip").select(*LINE_KEY, "ip"), ip_ranges(spark, base), keep_number=True)
     return located.select(*LINE_KEY, "ip", "ip_number", "province", "city")
 
 
 def unmatched_addresses(spark: SparkSession, base: str) -> DataFrame:
-    located = geo.with_geo(hits(spark, base).select("ip", "ts"), ip_ranges(spark, base), keep_number=True)
+    located = geo.with_geo(hits(spark, base, "ip", "ts").select("ip", "ts"), ip_ranges(spark, base), keep_number=True)
     return quality.unmatched_addresses(located)
 
 
 # ---- sessions -------------------------------------------------------------------------
 
 def sessionize_hits(spark: SparkSession, base: str) -> DataFrame:
-    s = sessionize(hits(spark, base))
+    s = sessionize(hits(spark, base, "ip", "ts"))
     return s.select(*LINE_KEY, "ip", "ts", "session")
 
 
 def sessionize_by_address_and_agent(spark: SparkSession, base: str) -> DataFrame:
-    s = sessionize(hits(spark, base), keys=("ip", "user_agent"))
+    s = sessionize(hits(spark, base, "ip", "user_agent", "ts"), keys=("ip", "user_agent"))
     return s.select(*LINE_KEY, "ip", "user_agent", "ts", "session")
 
 
 def visits_from_hits(spark: SparkSession, base: str) -> DataFrame:
-    s = sessionize(hits(spark, base))
+    s = sessionize(hits(spark, base, "ip", "ts"))
     return s.select(*LINE_KEY, "session", "step", "stay_seconds", day_of(F.col("ts")).alias("datestr"))
 
 
@@ -178,15 +178,15 @@ def session_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def session_summary_by_agent(spark: SparkSession, base: str) -> DataFrame:
-    return visits.session_summary_by_agent(hits(spark, base))
+    return visits.session_summary_by_agent(hits(spark, base, "ip", "user_agent", "ts", "request_url"))
 
 
 def referer_search_engines_daily(spark: SparkSession, base: str) -> DataFrame:
-    return visits.referer_search_engines_daily(sessionize(hits(spark, base)))
+    return visits.referer_search_engines_daily(sessionize(hits(spark, base, "ip", "ts", "from_url")))
 
 
 def session_gap_sweep(spark: SparkSession, base: str) -> DataFrame:
-    return visits.session_gap_sweep(hits(spark, base))
+    return visits.session_gap_sweep(hits(spark, base, "ip", "ts"))
 
 
 def entry_pages_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -222,7 +222,7 @@ def page_dwell_time(spark: SparkSession, base: str) -> DataFrame:
 
 
 def referer_landing_flows(spark: SparkSession, base: str) -> DataFrame:
-    return visits.referer_landing_flows(sessionized(spark, base))
+    return visits.referer_landing_flows(sessionized(spark, base, "from_url"))
 
 
 def page_funnel(spark: SparkSession, base: str) -> DataFrame:
@@ -238,7 +238,7 @@ def page_rank(spark: SparkSession, base: str) -> DataFrame:
 
 
 def click_depth_from_home(spark: SparkSession, base: str) -> DataFrame:
-    h = hits(spark, base).select(urls.page(F.col("request_url")).alias("page"))
+    h = hits(spark, base, "request_url").select(urls.page(F.col("request_url")).alias("page"))
     return graph.click_depth(page_transitions(spark, base), home="/", home_seen=h)
 
 
@@ -246,40 +246,40 @@ def click_depth_from_home(spark: SparkSession, base: str) -> DataFrame:
 
 def dim_time(spark: SparkSession, base: str) -> DataFrame:
     parts = time_parts(F.col("ts"), ["year", "month", "day", "hour"])
-    return hits(spark, base).select(*[c.alias(n) for n, c in parts.items()]).distinct()
+    return hits(spark, base, "ts").select(*[c.alias(n) for n, c in parts.items()]).distinct()
 
 
 def dim_browser(spark: SparkSession, base: str) -> DataFrame:
-    return hits(spark, base).select(client.browser(F.col("user_agent")).alias("browser")).distinct()
+    return hits(spark, base, "user_agent").select(client.browser(F.col("user_agent")).alias("browser")).distinct()
 
 
 def dim_os(spark: SparkSession, base: str) -> DataFrame:
-    return hits(spark, base).select(client.operating_system(F.col("user_agent")).alias("os")).distinct()
+    return hits(spark, base, "user_agent").select(client.operating_system(F.col("user_agent")).alias("os")).distinct()
 
 
 def dim_region(spark: SparkSession, base: str) -> DataFrame:
-    located = geo.with_geo(hits(spark, base).select("ip"), ip_ranges(spark, base))
+    located = geo.with_geo(hits(spark, base, "ip").select("ip"), ip_ranges(spark, base))
     return reports.dim_region(located)
 
 
 def pvs_by_hour(spark: SparkSession, base: str) -> DataFrame:
-    return reports.pvs_by_hour(plain_detail(spark, base))
+    return reports.pvs_by_hour(plain_detail(spark, base, "ts"))
 
 
 def pvs_by_day(spark: SparkSession, base: str) -> DataFrame:
-    return reports.pvs_by_day(plain_detail(spark, base))
+    return reports.pvs_by_day(plain_detail(spark, base, "ts"))
 
 
 def pvs_by_browser(spark: SparkSession, base: str) -> DataFrame:
-    return reports.pvs_by_browser(plain_detail(spark, base))
+    return reports.pvs_by_browser(plain_detail(spark, base, "ts", "user_agent"))
 
 
 def pvs_by_os(spark: SparkSession, base: str) -> DataFrame:
-    return reports.pvs_by_os(plain_detail(spark, base))
+    return reports.pvs_by_os(plain_detail(spark, base, "ts", "user_agent"))
 
 
 def pvs_by_region(spark: SparkSession, base: str) -> DataFrame:
-    return reports.pvs_by_region(plain_detail(spark, base, located=True))
+    return reports.pvs_by_region(plain_detail(spark, base, "ts", "ip", located=True))
 
 
 def daily_visitors(spark: SparkSession, base: str) -> DataFrame:
@@ -287,7 +287,7 @@ def daily_visitors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_ips(spark: SparkSession, base: str) -> DataFrame:
-    return reports.daily_ips(plain_detail(spark, base))
+    return reports.daily_ips(plain_detail(spark, base, "ts", "ip"))
 
 
 def avg_pvs_per_visitor(spark: SparkSession, base: str) -> DataFrame:
@@ -295,11 +295,11 @@ def avg_pvs_per_visitor(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pvs_by_referer_hour(spark: SparkSession, base: str) -> DataFrame:
-    return reports.pvs_by_referer_hour(plain_detail(spark, base))
+    return reports.pvs_by_referer_hour(plain_detail(spark, base, "ts", "from_url"))
 
 
 def pvs_by_referer_hour_merged(spark: SparkSession, base: str) -> DataFrame:
-    return reports.pvs_by_referer_hour(plain_detail(spark, base), merge_queries=True)
+    return reports.pvs_by_referer_hour(plain_detail(spark, base, "ts", "from_url"), merge_queries=True)
 
 
 def weblog_detail_from_visits(spark: SparkSession, base: str) -> DataFrame:
@@ -313,59 +313,59 @@ def visit_file_checks(spark: SparkSession, base: str) -> DataFrame:
 # ---- traffic reports ----------------------------------------------------------------------
 
 def status_codes_daily(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.status_codes_daily(hits(spark, base))
+    return traffic.status_codes_daily(hits(spark, base, "ts", "status"))
 
 
 def bytes_served_hourly(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.bytes_served_hourly(hits(spark, base))
+    return traffic.bytes_served_hourly(hits(spark, base, "ts", "bytes"))
 
 
 def static_asset_share_daily(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.static_asset_share_daily(hits(spark, base))
+    return traffic.static_asset_share_daily(hits(spark, base, "ts", "request_url"))
 
 
 def crawler_share_daily(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.crawler_share_daily(hits(spark, base))
+    return traffic.crawler_share_daily(hits(spark, base, "ts", "ip", "user_agent", "bytes"))
 
 
 def top_addresses_daily(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.top_addresses_daily(hits(spark, base))
+    return traffic.top_addresses_daily(hits(spark, base, "ts", "ip", "bytes"))
 
 
 def peak_hour_daily(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.peak_hour_daily(hits(spark, base))
+    return traffic.peak_hour_daily(hits(spark, base, "ts"))
 
 
 def browser_os_cube(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.browser_os_cube(hits(spark, base))
+    return traffic.browser_os_cube(hits(spark, base, "user_agent"))
 
 
 def hourly_change(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.hourly_change(hits(spark, base))
+    return traffic.hourly_change(hits(spark, base, "ts"))
 
 
 def hourly_traffic_anomalies(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.hourly_traffic_anomalies(hits(spark, base))
+    return traffic.hourly_traffic_anomalies(hits(spark, base, "ts"))
 
 
 def new_vs_returning_ips(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.new_vs_returning_ips(hits(spark, base))
+    return traffic.new_vs_returning_ips(hits(spark, base, "ts", "ip"))
 
 
 def ip_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.ip_retention_cohorts(hits(spark, base))
+    return traffic.ip_retention_cohorts(hits(spark, base, "ts", "ip"))
 
 
 def rolling_7day_ips(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.rolling_7day_ips(hits(spark, base))
+    return traffic.rolling_7day_ips(hits(spark, base, "ts", "ip"))
 
 
 def top_pages_daily(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.top_pages_daily(plain_detail(spark, base))
+    return traffic.top_pages_daily(plain_detail(spark, base, "ts", "request_url"))
 
 
 def thread_views_daily(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.thread_views_daily(hits(spark, base))
+    return traffic.thread_views_daily(hits(spark, base, "ts", "ip", "request_url"))
 
 
 def referer_hosts_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -373,11 +373,11 @@ def referer_hosts_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def search_keywords_daily(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.search_keywords_daily(plain_detail(spark, base))
+    return traffic.search_keywords_daily(plain_detail(spark, base, "ts", "from_url"))
 
 
 def region_rollup_daily(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.region_rollup_daily(plain_detail(spark, base, located=True))
+    return traffic.region_rollup_daily(plain_detail(spark, base, "ts", "ip", located=True))
 
 
 def visitors_by_province_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -385,7 +385,7 @@ def visitors_by_province_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def broken_links_daily(spark: SparkSession, base: str) -> DataFrame:
-    return traffic.broken_links_daily(plain_detail(spark, base))
+    return traffic.broken_links_daily(plain_detail(spark, base, "ts", "status", "request_url", "from_url"))
 
 
 def daily_kpis(spark: SparkSession, base: str) -> DataFrame:
@@ -491,7 +491,7 @@ def default_cutoff(spark: SparkSession, base: str) -> str:
 # ---- approximate counts and models -----------------------------------------------------------
 
 def approx_daily_ips(spark: SparkSession, base: str) -> DataFrame:
-    return modeling.approx_daily_ips(hits(spark, base))
+    return modeling.approx_daily_ips(hits(spark, base, "ts", "ip"))
 
 
 def approx_daily_visitors(spark: SparkSession, base: str) -> DataFrame:
@@ -503,11 +503,11 @@ def approx_stay_percentiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_top_pages(spark: SparkSession, base: str) -> DataFrame:
-    return modeling.approx_top_pages(hits(spark, base))
+    return modeling.approx_top_pages(hits(spark, base, "request_url"))
 
 
 def hourly_traffic_forecast(spark: SparkSession, base: str) -> DataFrame:
-    return modeling.hourly_traffic_forecast(hits(spark, base))
+    return modeling.hourly_traffic_forecast(hits(spark, base, "ts"))
 
 
 def session_clusters(spark: SparkSession, base: str) -> DataFrame:

@@ -119,7 +119,8 @@ def backfill_cleaned_hits(spark: SparkSession, base: str, root: str | None = Non
     hits, malformed = delimited.read_cleaned_hits(read_table(spark, f"{base}/hit_lines.parquet"))
     set_aside = warehouse.replaced_table(malformed, root, "archive_malformed")
     _report(set_aside.groupBy("reason").count(), "malformed archive rows")
-    return warehouse.backfill(hits, jobs.ip_ranges(spark, base), root)
+    warehouse.add_to_detail(hits, jobs.ip_ranges(spark, base), root, source="archive")
+    return warehouse.stored_detail(spark, root)
 
 
 def shareable_detail(spark: SparkSession, base: str, secret: bytes | None = None, root: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import cleaning, detail as detail_ops, reports
 from clicklens.operators.sessions import DEFAULT_GAP_SECONDS, sessionize
-from clicklens.session import checkpoint_root, cut_lineage
+from clicklens.session import cut_lineage
 from clicklens.sources import sinks
 from clicklens.sources.delimited import load_visits
 from clicklens.sources.lines import LINE_KEY
@@ -98,29 +98,39 @@ def replaced_table(df: DataFrame, root: str, name: str) -> DataFrame:
     return stored.orderBy(*[F.desc(c) if c in reports.LARGEST_FIRST else c for c in order]) if order else stored
 
 
-def backfill(archive: DataFrame, ranges: DataFrame, root: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """Add archived hits to the stored detail, with visits formed over both.
+def add_to_detail(hits: DataFrame, ranges: DataFrame, root: str, source: str | None = None, gap_seconds: int = DEFAULT_GAP_SECONDS) -> list[str]:
+    """Add hits to the stored detail and return the dates that changed.
 
-    The stored table has a ``source`` column: ``log`` for its own rows,
-    ``archive`` for added ones.  An added row may join or extend a stored
-    visit, so ``remote_user`` is derived anew for all rows; only dates that
-    hold a new or changed row are written.  Rows of the archive that are
-    already stored are replaced, so adding it again changes nothing.
+    A new hit may join or extend a stored visit of its address, so the visits
+    of just these addresses are formed anew.  Only dates that hold a new row
+    or a changed visit are written.  Hits that are already stored are
+    skipped, so adding them again changes nothing.  ``source`` marks the new
+    rows in a table with a ``source`` column.
     """
-    spark = archive.sparkSession
+    spark = hits.sparkSession
     path = table_path(root, DETAIL_TABLE)
-    stored = spark.read.parquet(path).withColumn("datestr", F.col("datestr").cast("string"))
-    no_visit = {"session": F.lit(None).cast("string"), "step": F.lit(None).cast("int"), "stay_seconds": F.lit(None).cast("bigint")}
-    added = detail_ops.weblog_detail(detail_ops.pageviews(archive.withColumns(no_visit)), ranges)
-    added = added.withColumn("source", F.lit("archive"))
-    again = added.select("source", *LINE_KEY)
-    both = stored.join(again, ["source", *LINE_KEY], "left_anti").unionByName(added)
-    visits = sessionize(both, keys=("remote_addr",), gap_seconds=gap_seconds, ts_col="time_local", tiebreak=("source", *LINE_KEY))
-    renewed = cut_lineage(visits.withColumn("changed", ~F.col("remote_user").eqNullSafe(F.col("session"))))
-    days = [r.datestr for r in renewed.where("changed").select("datestr").distinct().collect()]
-    rows = renewed.where(F.col("datestr").isin(days)).withColumn("remote_user", F.col("session"))
-    sinks.write_partitions(rows.select(stored.columns), path)
-    return sinks.read_partitions(spark, path, schema=stored.schema)
+    stored = stored_detail(spark, root)
+    added = detail_ops.weblog_detail(detail_ops.pageviews(detail_ops.without_visits(hits)), ranges)
+    key = LINE_KEY
+    if source is not None:
+        added, key = added.withColumn("source", F.lit(source)), ["source", *LINE_KEY]
+    added = cut_lineage(added.join(stored.select(key), key, "left_anti"))
+    known = stored.join(added.select("remote_addr").distinct(), "remote_addr", "left_semi")
+    visits = sessionize(known.unionByName(added), ["remote_addr"], gap_seconds, "time_local", key)
+    changed = ~F.col("remote_user").eqNullSafe(F.col("session"))
+    renewed = visits.where(changed).withColumn("remote_user", F.col("session")).select(stored.columns)
+    renewed = cut_lineage(renewed)
+    days = sorted(r.datestr for r in renewed.select("datestr").distinct().collect())
+    if days:
+        kept = stored.where(F.col("datestr").isin(days)).join(renewed.select(key), key, "left_anti")
+        # Checkpointed, since the folder that the kept rows come from is overwritten.
+        sinks.write_partitions(cut_lineage(kept.select(stored.columns).unionByName(renewed)), path)
+    return days
+
+
+def stored_detail(spark: SparkSession, root: str) -> DataFrame:
+    path = table_path(root, DETAIL_TABLE)
+    return spark.read.parquet(path).withColumn("datestr", F.col("datestr").cast("string"))
 
 
 def warehouse_refresh(access_log: DataFrame, ranges: DataFrame, root: str) -> DataFrame:
@@ -163,42 +173,21 @@ def export_reports_delimited(root: str, export_root: str, spark: SparkSession) -
     return reduce(DataFrame.unionByName, parts)
 
 
-def late_dates(detail_with_arrival: DataFrame, cutoff: str) -> list[str]:
-    """Dates whose detail rows change when lines arriving at or after
-    ``cutoff`` are added.
-
-    A session without any late hit is the same with or without them, so
-    the affected rows are those of sessions holding a late hit.  The list is
-    one entry per date, small by nature.
-    """
-    late = F.col("first_ingested_at") >= F.lit(cutoff).cast("timestamp_ntz")
-    touched = detail_with_arrival.where(late).select("remote_user").distinct()
-    dates = detail_with_arrival.join(touched, "remote_user", "left_semi").select("datestr").distinct()
-    return sorted(r.datestr for r in dates.collect())
+def _split_by_arrival(access_log: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    late = F.col("ingested_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    return access_log.where(~late), access_log.where(late)
 
 
 def rerun_late_dates(access_log: DataFrame, ranges: DataFrame, root: str, cutoff: str) -> DataFrame:
-    """First build the detail from lines that arrived before ``cutoff``, then
-    rebuild only the dates that later lines change.
+    """Build the detail from lines that arrived before ``cutoff``, then add the later ones.
 
-    Sessions can cross midnight, so the rebuild sessionizes all lines and
-    rewrites just the affected date partitions; other dates are untouched.
-    Returns ``datestr, rows`` of the final table.
+    Only late lines are parsed again, and only dates that they change are
+    written.  Returns ``datestr, rows`` of the final table.
     """
-    spark = access_log.sparkSession
-    before = access_log.where(F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    before, late = _split_by_arrival(access_log, cutoff)
     write_detail(detail_from_log(before, ranges), root)
-
-    hits = cleaning.clean_hits(access_log, keep_arrival=True)
-    visits = sessionize(hits)
-    arrival = visits.select("source_file", "line_no", "first_ingested_at")
-    full = detail_ops.weblog_detail(detail_ops.pageviews(visits), ranges)
-    with_arrival = full.join(arrival, ["source_file", "line_no"])
-    days = late_dates(with_arrival, cutoff)
-    if days:
-        sinks.write_partitions(full.where(F.col("datestr").isin(days)), table_path(root, DETAIL_TABLE))
-    stored = sinks.read_partitions(spark, table_path(root, DETAIL_TABLE), schema=full.schema)
-    return stored.groupBy("datestr").agg(F.count(F.lit(1)).alias("rows"))
+    add_to_detail(cleaning.clean_hits(late), ranges, root)
+    return stored_detail(access_log.sparkSession, root).groupBy("datestr").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def _report_day(table: str) -> F.Column:
@@ -216,28 +205,18 @@ def merge_late_report_rows(access_log: DataFrame, ranges: DataFrame, root: str,
     table is checkpointed before it overwrites its source folder.
     """
     spark = access_log.sparkSession
-    checkpoint_root(spark)
-    before = access_log.where(F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz"))
-    first_detail = write_detail(detail_from_log(before, ranges), table_path(root, "first"))
-    tables = []
-    for name, fn in reports.REPORTS.items():
-        table, _ = reports.REPORT_TABLES[name]
-        sinks.refresh_table(fn(first_detail), table_path(root, table))
-        tables.append((name, table))
-
-    hits = cleaning.clean_hits(access_log, keep_arrival=True)
-    visits = sessionize(hits)
-    full = detail_ops.weblog_detail(detail_ops.pageviews(visits), ranges)
-    arrival = visits.select("source_file", "line_no", "first_ingested_at")
-    full = write_detail(full, table_path(root, "full"))
-    days = late_dates(full.join(arrival, ["source_file", "line_no"]), cutoff)
-
-    for name, table in tables:
+    before, late = _split_by_arrival(access_log, cutoff)
+    first_detail = write_detail(detail_from_log(before, ranges), root)
+    tables = {name: reports.REPORT_TABLES[name][0] for name in reports.REPORTS}
+    for name, table in tables.items():
+        sinks.refresh_table(reports.REPORTS[name](first_detail), table_path(root, table))
+
+    days = add_to_detail(cleaning.clean_hits(late), ranges, root)
+    changed = stored_detail(spark, root).where(F.col("datestr").isin(days))
+    for name, table in tables.items():
         path = table_path(root, table)
         stored = spark.read.parquet(path)
-        fresh = reports.REPORTS[name](full)
         kept = stored.where(~_report_day(table).isin(days))
-        replaced = fresh.where(_report_day(table).isin(days)).select(*stored.columns)
-        merged = cut_lineage(kept.unionByName(replaced))
+        merged = cut_lineage(kept.unionByName(reports.REPORTS[name](changed)))
         sinks.refresh_table(merged, path)
-    return row_counts(spark, root, [t for _, t in tables])
+    return row_counts(spark, root, list(tables.values()))

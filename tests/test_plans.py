@@ -24,6 +24,14 @@ def test_no_python_and_no_nested_loops(spark, data_dir, name):
         assert marker not in plan, marker
 
 
+@pytest.mark.parametrize("name", ["pvs_by_hour", "pvs_by_referer_hour", "broken_links_daily", "top_pages_daily", "sessionize_hits"])
+def test_lines_are_parsed_once_and_their_text_is_not_shuffled(spark, data_dir, name):
+    plan = plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("split(rtrim(value") == plan.count("FileScan parquet [source_file")
+    shuffled = [line for line in plan.splitlines() if "Aggregate(keys=[source_file" in line]
+    assert shuffled and not any("value#" in line or "request_url#" in line and name == "pvs_by_hour" for line in shuffled)
+
+
 def test_sessions_shuffle_hits_by_client_and_bucket(spark):
     hits = spark.createDataFrame(
         [("f", i, f"10.0.0.{i % 3}", f"2025-11-03 0{i % 9}:00:00") for i in range(30)],

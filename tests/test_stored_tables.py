@@ -6,7 +6,7 @@ import hmac
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.operators import cleaning, sharing
+from clicklens.operators import cleaning, reports, sharing
 from clicklens.operators.sessions import sessionize
 from clicklens.plans import jobs, tables, warehouse
 from clicklens.sources import sinks
@@ -85,8 +85,18 @@ def test_backfill_forms_visits_over_log_and_archive(spark, base, tmp_path):
 
 def test_backfilling_again_changes_nothing(spark, base, tmp_path):
     first = sorted(map(str, tables.backfill_cleaned_hits(spark, base, root=str(tmp_path)).collect()))
-    again = warehouse.backfill(jobs.read_cleaned_hits(spark, base), jobs.ip_ranges(spark, base), str(tmp_path))
-    assert sorted(map(str, again.collect())) == first
+    again = warehouse.add_to_detail(jobs.read_cleaned_hits(spark, base), jobs.ip_ranges(spark, base), str(tmp_path), source="archive")
+    assert again == []
+    assert sorted(map(str, warehouse.stored_detail(spark, str(tmp_path)).collect())) == first
+
+
+def test_late_lines_give_the_detail_and_reports_of_a_full_build(spark, base, tmp_path):
+    jobs.merge_late_report_rows(spark, base, root=str(tmp_path)).collect()
+    want = jobs.weblog_detail(spark, base).cache()
+    assert same(warehouse.stored_detail(spark, str(tmp_path)).select(want.columns), want)
+    for name, report in reports.REPORTS.items():
+        stored = spark.read.parquet(f"{tmp_path}/{reports.REPORT_TABLES[name][0]}")
+        assert same(stored, report(want)), name
 
 
 def test_shareable_detail_hides_addresses_and_keeps_counts(spark, base, tmp_path):
