@@ -159,7 +159,10 @@ def _compared(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _sizes(nodes: DataFrame) -> DataFrame:
-    """Nodes with several texts; of small nodes with the same texts only one."""
+    """Nodes with several texts; of small nodes with the same texts only one.
+
+    Large ones all stay: any single one may end without branches.
+    """
     sizes = (
         nodes.groupBy("node")
         .agg(
@@ -170,10 +173,11 @@ def _sizes(nodes: DataFrame) -> DataFrame:
         )
         .where("size > 1")
     )
-    once = sizes.groupBy("size", "leader", "members").agg(
+    large = F.when(F.col("size") > LEAF, F.col("node")).alias("large")
+    once = sizes.groupBy("size", "leader", "members", large).agg(
         F.min("node").alias("node"), F.max("parent").alias("parent")
     )
-    return written(once.drop("members"), "node-sizes")
+    return written(once.drop("members", "large"), "node-sizes")
 
 
 def _in_blocks(alike: DataFrame, texts: DataFrame) -> DataFrame:

@@ -95,6 +95,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == dict(enumerate(root))
 
 
+def test_near_duplicates_of_many_long_copies(spark):
+    """Long texts that differ in one word share nearly all nodes, and some of these have no branches."""
+    base = " ".join(f"w37x{i}" for i in range(2000))
+    df = spark.range(300).select(F.col("id").alias("doc_id"), F.concat(F.lit(base + " e"), "id").alias("text"))
+    assert {r.component_id for r in near_duplicates.near_duplicates(df).collect()} == {0}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 50), (61, 60), (60, 61), (None, 3)], "a LONG, b LONG")
     got = {r.id: r.root for r in components.components(links).collect()}
