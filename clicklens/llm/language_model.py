@@ -1,145 +1,205 @@
 """Language-model scores of texts by online logistic mixing of bit predictors.
 
-Each predictor knows, for a hashed context of the bytes before, how often
-each bit of the next byte was set in the training texts. While a text is
-read, the predictions are mixed with weights of their own for each bit
-place, and the weights are refined after every block of bytes. A unigram
-score over words stands beside it as a base.
+Each predictor knows, for the bytes before, how often each bit of the next
+byte was set in the training texts. While a text is read, the predictions are
+mixed with weights of their own for each bit place, and the weights are
+refined after every block of bytes. A unigram score over words stands beside
+it as a base.
+
+All words and contexts of the training texts are counted in full, in a table
+dealt by word and context that grows with them. Texts are scored in groups of
+bounded size: each lists what it holds, and gets only the counts of that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.tables import written
-from clicklens.llm.words import hash_words, small_batches
+from clicklens.llm.tables import group_bounds, whole_groups, written
+from clicklens.llm.words import hash_words, mix, small_batches
 
-#: Hashed contexts of two, three and four bytes each, and their weights before a text begins.
-SLOTS = (1 << 12, 1 << 14, 1 << 16)
+#: Bytes before the next one that each predictor looks at, and the predictors' weights before a text begins.
+LENGTHS = (2, 3, 5)
 FIRST_WEIGHTS = (0.15, 0.3, 0.65)
 #: Bytes between two refinements of the weights, and how far each one goes.
 BLOCK = 256
 RATE = 0.002
 #: Logits are kept in bytes, this many steps per unit.
 UNIT = 16
-#: Words with at least this share of all training tokens go to every task; there can't be more than 1 / SHARE.
-SHARE = 1 / (1 << 17)
+#: Bytes of text in a group, and the least number of groups and of parts of the table.
+GROUP = 1 << 25
+GROUPS = 8
+PARTS = 1024
 #: Bytes of text scored side by side.
 TOGETHER = 1 << 20
 #: The token that closes each text, among the word hashes.
-END = -1
-
-_BYTES = np.arange(256)
-_PLACES = np.arange(7, -1, -1)
-#: For each byte value: the node of its bit tree before each bit, and the bits as -1 or 1.
-_NODES = ((256 | _BYTES[:, None]) >> (_PLACES + 1)).astype(np.int32)
-_SIGNS = ((_BYTES[:, None] >> _PLACES & 1) * 2 - 1).astype(np.float32)
-
-
-def _contexts(data: np.ndarray) -> list[np.ndarray]:
-    """Where each predictor's table begins for every byte after the fourth of each row."""
-    one, two, three, four = (data[..., 4 - i : data.shape[-1] - i].astype(np.uint32) for i in (1, 2, 3, 4))
-    pair = (one | two << 8) * np.uint32(0x9E3779B1) >> np.uint32(20)
-    triple = (one | two << 8 | three << 16) * np.uint32(0x85EBCA6B) >> np.uint32(18)
-    fourth = (one | two << 8 | three << 16 | four << 24) * np.uint32(0xC2B2AE35) >> np.uint32(16)
-    return [(slot << 8).astype(np.int32) for slot in (pair, triple, fourth)]
-
-
-def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (table 0) and of bytes after contexts (tables 1 to 3)."""
-    totals = [np.zeros(slots << 8, np.int64) for slots in SLOTS]
-    for batch in small_batches(batches):
-        words, counts = np.unique(hash_words(batch["text"]).hashes.view(np.int64), return_counts=True)
-        words, counts = np.append(words, END), np.append(counts, batch.num_rows)
-        yield _count_rows(0, words, counts)
-        texts = [bytes(4), *((value.as_py() or "").encode() + bytes(4) for value in batch["text"])]
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        for begin in range(0, len(data) - 4, 1 << 22):
-            part = data[begin : begin + (1 << 22) + 4]
-            for total, slot in zip(totals, _contexts(part), strict=True):
-                np.add.at(total, slot + part[4:], 1)
-    for table, total in enumerate(totals, 1):
-        keys = np.flatnonzero(total)
-        yield _count_rows(table, keys, total[keys])
-
-
-def _count_rows(table: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    tables = pa.array(np.full(len(keys), table, np.int32))
-    return pa.RecordBatch.from_arrays([tables, pa.array(keys), pa.array(counts)], ["table", "key", "n"])
-
-
-def _predictor(counts: np.ndarray) -> np.ndarray:
-    """Logits of each bit from counts of whole bytes."""
-    counts = counts.reshape(-1, 256)
-    out = np.zeros(counts.shape, np.int8)
-    for depth in range(8):
-        zeros, ones = np.moveaxis(counts.reshape(len(counts), 1 << depth, 2, -1).sum(axis=3), 2, 0)
-        logits = np.log((ones + 0.4) / (zeros + 0.4))
-        out[:, 1 << depth : 2 << depth] = np.clip(np.rint(logits * UNIT), -127, 127)
-    return out.ravel()
-
-
-def _bits(texts: list[bytes], predictors: list[np.ndarray]) -> np.ndarray:
+END = np.uint64((1 << 64) - 1)
+
+_LONGEST = max(LENGTHS)
+#: Words come as kind 0, contexts as their length.
+_KINDS = (0, *LENGTHS)
+
+
+def _keys(data: np.ndarray, length: int) -> np.ndarray:
+    """Each byte after the first few of a row, with the ``length`` bytes before it, as one number."""
+    keys = np.zeros((*data.shape[:-1], data.shape[-1] - _LONGEST), np.uint64)
+    for before in range(length, -1, -1):
+        keys = keys << np.uint64(8) | data[..., _LONGEST - before : data.shape[-1] - before]
+    return keys
+
+
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, with the sum of their counts."""
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys)
+    first = group_bounds(keys[order])[:-1]
+    return keys[order][first], np.add.reduceat(counts[order], first)
+
+
+def _listed(parts: int) -> Callable[[pa.Table], pa.Table]:
+    """A function from a group of texts to its words and contexts, by part of the table.
+
+    Their counts are those in training texts, so some are 0.
+    """
+
+    def listed(group: pa.Table) -> pa.Table:
+        keys, counts = {kind: [] for kind in _KINDS}, {kind: [] for kind in _KINDS}
+        for training in (True, False):
+            for batch in small_batches(group.filter(pc.equal(group["training"], training)).to_batches()):
+                texts = [bytes(_LONGEST), *((value.as_py() or "").encode() + bytes(_LONGEST) for value in batch["text"])]
+                data = np.frombuffer(b"".join(texts), np.uint8)
+                for kind in _KINDS:
+                    own = _keys(data, kind) if kind else np.append(hash_words(batch["text"]).hashes, np.full(batch.num_rows, END))
+                    own, n = np.unique(own, return_counts=True)
+                    keys[kind].append(own)
+                    counts[kind].append(n * training)
+        rows = []
+        for kind in _KINDS:
+            own, n = _summed(keys[kind], counts[kind])
+            part = (mix(own >> np.uint64(8) if kind else own) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            part, own, n = part[order], own[order], n[order].astype(np.uint32)
+            bounds = group_bounds(part)
+            rows += [(int(part[a]) * 8 + kind, own[a:b].tobytes(), n[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        places, keys, counts = zip(*rows, strict=True)
+        group_id = pa.array(np.full(len(rows), group["group"][0].as_py()))
+        return pa.table([pa.array(places, pa.int64()), group_id, pa.array(keys, pa.binary()), pa.array(counts, pa.binary())], ["place", "group", "keys", "counts"])
+
+    return listed
+
+
+def _logits(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each byte after its context, how likely each of its bits was: eight logits in one number."""
+    sums = []
+    for bits in range(8, -1, -1):
+        bounds = group_bounds(keys >> np.uint64(bits))
+        sums.append(np.repeat(np.add.reduceat(counts, bounds[:-1]), np.diff(bounds)))
+    sums = np.stack(sums, axis=1)
+    logits = np.log((sums[:, 1:] + 0.4) / (sums[:, :-1] - sums[:, 1:] + 0.4))
+    return np.clip(np.rint(logits * UNIT), -127, 127).astype(np.int8).view(np.uint64).ravel()
+
+
+def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell each group what all training texts say of its words (counts) and contexts (logits)."""
+    for table in whole_groups(batches, "place"):
+        places = table["place"].to_numpy()
+        bounds = group_bounds(places)
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            part, kind = table.slice(a, b - a), int(places[a]) % 8
+            keys = [np.frombuffer(own, np.uint64) for own in part["keys"].to_pylist()]
+            distinct, total = _summed(keys, [np.frombuffer(own, np.uint32).astype(np.int64) for own in part["counts"].to_pylist()])
+            values = _logits(distinct, total) if kind else total
+            tokens, words = np.zeros((2, len(keys)), np.int64)
+            if not kind:
+                tokens[0], words[0] = total.sum(), np.count_nonzero(total)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part["group"].combine_chunks(), pa.array(np.full(len(keys), kind)), part["keys"].combine_chunks(),
+                    pa.array([values[np.searchsorted(distinct, own)].tobytes() for own in keys], pa.binary()), pa.array(tokens), pa.array(words),
+                ],
+                ["group", "kind", "keys", "values", "tokens", "words"],
+            )
+
+
+class Known:
+    """What a group was told of its words or of its contexts of one length."""
+
+    def __init__(self, answers: pa.Table, kind: int):
+        own = answers.filter(pc.equal(answers["kind"], kind))
+        keys, values = (np.frombuffer(b"".join(own[name].to_pylist()), np.uint64) for name in ("keys", "values"))
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        distinct, at = np.unique(keys, return_inverse=True)
+        return self.values[np.minimum(np.searchsorted(self.keys, distinct), len(self.keys) - 1)][at].reshape(keys.shape)
+
+
+def _bits(texts: list[bytes], predictors: list[Known]) -> np.ndarray:
     """Bits that the mixed model needs for each text and its end; longest texts come first."""
     lengths = np.array([len(text) + 1 for text in texts])
-    data = np.zeros((len(texts), 4 + -(-lengths[0] // BLOCK) * BLOCK), np.uint8)
+    data = np.zeros((len(texts), _LONGEST + lengths[0]), np.uint8)
     for row, text in enumerate(texts):
-        data[row, 4 : 4 + len(text)] = np.frombuffer(text, np.uint8)
+        data[row, _LONGEST : _LONGEST + len(text)] = np.frombuffer(text, np.uint8)
     weights = np.zeros((len(predictors), len(texts), 1, 8), np.float32)
     weights += np.reshape(FIRST_WEIGHTS, (-1, 1, 1, 1)) / UNIT
     total = np.zeros(len(texts))
-    for begin in range(0, lengths[0], BLOCK):
+    begin = 0
+    while begin < lengths[0]:
+        end = min(begin + BLOCK, int(lengths[0]))
         rows = int(np.searchsorted(-lengths, -begin))
-        part = data[:rows, begin : begin + BLOCK + 4]
-        nodes, signs = _NODES[part[:, 4:]], _SIGNS[part[:, 4:]]
-        inputs = [table[slot[..., None] + nodes].astype(np.float32) for table, slot in zip(predictors, _contexts(part), strict=True)]
-        logit = sum(x * w[:rows] for x, w in zip(inputs, weights, strict=True))
-        wrong = np.exp(np.minimum(-signs * logit, 30))
-        if lengths[rows - 1] < begin + BLOCK:
-            wrong *= (np.arange(begin, begin + BLOCK) < lengths[:rows, None])[..., None]
+        part = data[:rows, begin : end + _LONGEST]
+        inputs = [
+            known.of(_keys(part, length)).view(np.int8).reshape(rows, end - begin, 8).astype(np.float32)
+            for known, length in zip(predictors, LENGTHS, strict=True)
+        ]
+        wrong = np.exp(np.minimum(-sum(x * w[:rows] for x, w in zip(inputs, weights, strict=True)), 30))
+        if lengths[rows - 1] < end:
+            wrong *= (np.arange(begin, end) < lengths[:rows, None])[..., None]
         total[:rows] += np.log(1 + wrong).sum(axis=(1, 2), dtype=float)
-        error = signs * wrong / (1 + wrong)
+        error = wrong / (1 + wrong)
         for w, x in zip(weights, inputs, strict=True):
             w[:rows, 0] += RATE / UNIT**2 * np.einsum("rbp,rbp->rp", error, x)
+        begin = end
     return total / np.log(2)
 
 
-def _scored(predictors: list[np.ndarray], words: np.ndarray, logs: np.ndarray):
-    """Score whole texts; words that aren't frequent are listed for a join."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 33
-        for batch in small_batches(batches):
-            bounds, hashes = hash_words(batch["text"])
-            hashes = hashes.view(np.int64)
-            at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-            frequent = words[at] == hashes
-            sums = np.concatenate([[0], np.cumsum(np.where(frequent, logs[at], 0))])
-            rare = np.concatenate([[0], np.cumsum(~frequent)])
-            texts = [(value.as_py() or "").encode() for value in batch["text"]]
-            order = sorted(range(len(texts)), key=lambda row: -len(texts[row]))
-            bits = np.zeros(len(texts))
-            while order:
-                together = max(1, min(64, TOGETHER // (len(texts[order[0]]) + 1)))
-                rows, order = order[:together], order[together:]
-                bits[rows] = _bits([texts[row] for row in rows], predictors)
-            lists = pa.ListArray.from_arrays(pa.array(rare[bounds], pa.int32()), pa.array(hashes[~frequent]))
-            yield pa.RecordBatch.from_arrays(
+def _scored(group: pa.Table, answers: pa.Table) -> pa.Table:
+    """Score the texts of a group; the first row also carries its share of the corpus totals."""
+    vocabulary, *predictors = (Known(answers, kind) for kind in _KINDS)
+    ends = int(vocabulary.of(np.array([END]))[0])
+    out = []
+    for batch in small_batches(group.to_batches()):
+        bounds, hashes = hash_words(batch["text"])
+        seen = vocabulary.of(hashes)
+        sums = np.concatenate([[0], np.cumsum(np.log10(seen + 0.1))])[bounds]
+        found = np.concatenate([[0], np.cumsum(seen > 0)])[bounds]
+        texts = [(value.as_py() or "").encode() for value in batch["text"]]
+        order = sorted(range(len(texts)), key=lambda row: -len(texts[row]))
+        bits = np.zeros(len(texts))
+        while order:
+            together = max(1, min(64, TOGETHER // (len(texts[order[0]]) + 1)))
+            rows, order = order[:together], order[together:]
+            bits[rows] = _bits([texts[row] for row in rows], predictors)
+        totals = np.zeros((2, len(texts)), np.int64)
+        if not out:
+            totals[:, 0] = [pc.sum(answers[name]).as_py() for name in ("tokens", "words")]
+        out.append(
+            pa.RecordBatch.from_arrays(
                 [
-                    pa.array(number + np.arange(len(texts))), batch["id"], pa.array(np.diff(bounds)),
-                    pa.array(sums[bounds[1:]] - sums[bounds[:-1]]), pa.array(bits), pa.array([len(text) for text in texts], pa.int64()), lists,
+                    batch["id"], pa.array(np.diff(bounds) + 1), pa.array(np.diff(found) + (ends > 0)), pa.array(np.diff(sums) + np.log10(ends + 0.1)),
+                    pa.array(bits), pa.array([len(text) for text in texts], pa.int64()), *map(pa.array, totals),
                 ],
-                ["row", "id", "n_words", "frequent", "bits", "n_bytes", "rare"],
+                ["id", "n_tokens", "n_known", "logs", "bits", "n_bytes", "tokens", "words"],
             )
-            number += len(texts)
-
-    return score
+        )
+    return pa.Table.from_batches(out)
 
 
 def score_texts(df: DataFrame, training: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -156,42 +216,24 @@ def score_texts(df: DataFrame, training: Column, id: str = "doc_id", text: str =
     predictors start even. Other columns are not read.
     """
     kind = df.select(id).dtypes[0][1]
-    texts = df.select(F.col(id).alias("id"), F.col(text).alias("text"), training.alias("training"))
-    counted = texts.where("training").select("text").mapInArrow(_corpus_counts, "table int, key long, n long")
-    counts = written(counted.groupBy("table", "key").agg(F.sum("n").alias("n")), "corpus-counts")
-    vocabulary = counts.where(F.col("table") == 0).select(F.col("key").alias("word"), "n")
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    smoothed = tokens + 0.1 * (distinct + 1)
-
-    predictors = []
-    for table, slots in enumerate(SLOTS, 1):
-        own = counts.where(F.col("table") == table).select("key", "n").toArrow()
-        total = np.zeros(slots << 8, np.int64)
-        total[own["key"].to_numpy()] = own["n"].to_numpy()
-        predictors.append(_predictor(total))
-    frequent = vocabulary.where((F.col("n") >= tokens * SHARE) | (F.col("word") == END)).orderBy("word").toArrow()
-    words, seen = frequent["word"].to_numpy(), frequent["n"].to_numpy()
-    ends = int(seen[words == END].sum())
-    words, seen = np.append(words, np.iinfo(np.int64).max), np.append(seen, 0)
-    model = _scored(predictors, words, np.log10(seen + 0.1))
-    columns = f"row long, id {kind}, n_words long, frequent double, bits double, n_bytes long, rare array<long>"
-    scored = written(texts.select("id", "text").mapInArrow(model, columns), "scores")
-
-    rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
-    found = rare.join(vocabulary.where(F.col("n") < tokens * SHARE), "word", "left")
-    sums = found.groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_sum"),
-        F.sum(F.when(F.col("n").isNull(), F.col("times")).otherwise(0)).alias("unknown"),
+    texts = df.select(F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    groups = max(GROUPS, -(-size // GROUP))
+    dealt = texts.withColumn("group", F.pmod(F.xxhash64("id", "text"), F.lit(groups)))
+    listed = dealt.groupBy("group").applyInArrow(_listed(max(PARTS, groups)), "place long, group long, keys binary, counts binary")
+    answers = listed.repartition("place").sortWithinPartitions("place").mapInArrow(
+        _answered, "group long, kind long, keys binary, values binary, tokens long, words long"
     )
-    n_tokens = F.col("n_words") + 1
-    end = float(np.log10(ends + 0.1))
-    base = F.col("frequent") + F.coalesce("rare_sum", F.lit(0.0)) + end - n_tokens * float(np.log10(smoothed))
-    return scored.drop("rare").join(sums, "row", "left").select(
+    columns = f"id {kind}, n_tokens long, n_known long, logs double, bits double, n_bytes long, tokens long, words long"
+    scored = written(dealt.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(_scored, columns), "scores")
+    tokens, distinct = scored.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("tokens", "words"))).first()
+    smoothed = float(np.log10(tokens + 0.1 * (distinct + 1)))
+    return scored.select(
         F.col("id").alias(id),
-        n_tokens.alias("n_tokens"),
-        (n_tokens - F.coalesce("unknown", F.lit(0)) - (0 if ends else 1)).alias("n_known"),
+        "n_tokens",
+        "n_known",
         F.lit(tokens).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
+        (F.col("logs") - F.col("n_tokens") * smoothed).alias("base_score"),
         (-F.col("bits") * float(np.log10(2))).alias("score"),
         (F.col("bits") / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
     )

@@ -243,6 +243,15 @@ def test_language_model_prefers_what_it_has_read(spark, docs):
     assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_language_model_keeps_every_context(spark):
+    """Far more distinct contexts than a small table holds: a text from training stays better known than a new one."""
+    rng = random.Random(6)
+    rows = [(i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=4000))) for i in range(301)]
+    df = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    got = {r.doc_id: r.bits_per_byte for r in language_model.score_texts(df, F.col("doc_id") < 300).collect()}
+    assert max(got[i] for i in range(300)) < got[300] - 1
+
+
 def test_checksum_of_ids_is_of_little_endian_values(docs):
     row = packing.token_pieces(docs.where("doc_id = 5")).select("ids", F.crc32("ids").alias("c")).first()
     assert row.c == zlib.crc32(b"\0\0\0\0") and bytes(row.ids) == b"\0\0\0\0"
