@@ -2,8 +2,9 @@
 
 Each predictor knows, for the bytes before, how often each bit of the next
 byte was set in the training texts. While a text is read, the predictions are
-mixed with weights of their own for each bit place, and the weights are
-refined after every block of bytes. A unigram score over words stands beside
+mixed with weights of their own for each bit place. The weights are refined
+after the first few bytes and then after blocks that double up to a fixed
+size, so short texts adapt them too. A unigram score over words stands beside
 it as a base.
 
 All words and contexts of the training texts are counted in full, in a table
@@ -27,7 +28,8 @@ from clicklens.llm.words import hash_words, mix, small_batches
 #: Bytes before the next one that each predictor looks at, and the predictors' weights before a text begins.
 LENGTHS = (2, 3, 5)
 FIRST_WEIGHTS = (0.15, 0.3, 0.65)
-#: Bytes between two refinements of the weights, and how far each one goes.
+#: Bytes before the first refinement of the weights, most bytes between two, and how far each one goes.
+FIRST_BLOCK = 4
 BLOCK = 256
 RATE = 0.002
 #: Logits are kept in bytes, this many steps per unit.
@@ -152,7 +154,7 @@ def _bits(texts: list[bytes], predictors: list[Known]) -> np.ndarray:
     total = np.zeros(len(texts))
     begin = 0
     while begin < lengths[0]:
-        end = min(begin + BLOCK, int(lengths[0]))
+        end = min(begin + min(max(begin, FIRST_BLOCK), BLOCK), int(lengths[0]))
         rows = int(np.searchsorted(-lengths, -begin))
         part = data[:rows, begin : end + _LONGEST]
         inputs = [

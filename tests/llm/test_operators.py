@@ -252,6 +252,17 @@ def test_language_model_keeps_every_context(spark):
     assert max(got[i] for i in range(300)) < got[300] - 1
 
 
+def test_short_texts_refine_the_weights():
+    class Sure:
+        """A predictor that always leans to the right bit."""
+
+        def of(self, keys):
+            return np.full((*keys.shape, 8), language_model.UNIT, np.int8).view(np.uint64)[..., 0]
+
+    few, more = (language_model._bits([b"a" * n], [Sure()] * 3)[0] / (n + 1) for n in (3, 100))
+    assert more < few - 0.05
+
+
 def test_checksum_of_ids_is_of_little_endian_values(docs):
     row = packing.token_pieces(docs.where("doc_id = 5")).select("ids", F.crc32("ids").alias("c")).first()
     assert row.c == zlib.crc32(b"\0\0\0\0") and bytes(row.ids) == b"\0\0\0\0"
