@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.llm.tables import written
+
 #: Rows per block, and queries sent to all tasks at once.
 BLOCK = 256
 QUERIES = 20_000
@@ -107,7 +109,8 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     the smaller id, and a query with fewer partners returns them all. A
     query's own id is no partner. Rows with a null id, vector or component
     take no part, and only vectors of equal length meet. Queries go to the
-    tasks in blocks of bounded size, each against all rows.
+    tasks in blocks of bounded size, each against all rows. A block's result
+    is written before the next block is fetched.
     """
     whole = "id is not null and vector is not null and not exists(vector, x -> x is null)"
     rows, queries = (df.where(whole).select("id", F.col("vector").cast("array<long>").alias("vector")) for df in (rows, queries))
@@ -116,7 +119,7 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     found = None
     for block in range(blocks):
         own = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
-        part = rows.mapInArrow(_searched(own, k), "query_id long, id long, score long")
+        part = written(rows.mapInArrow(_searched(own, k), "query_id long, id long, score long"), "nearest")
         found = part if found is None else found.unionByName(part)
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

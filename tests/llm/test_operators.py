@@ -154,6 +154,15 @@ def test_top_k_matches_all_scores(spark):
     assert top_k.top_k(df.limit(0), df.limit(0), 2).count() == 0
 
 
+def test_top_k_keeps_no_query_block(spark, monkeypatch):
+    """Results of all blocks come from files, so the plan holds no block's queries."""
+    monkeypatch.setattr(top_k, "QUERIES", 3)
+    df = spark.range(10).select("id", F.array("id", F.lit(1).cast("long")).alias("vector"))
+    found = top_k.top_k(df, df, 1)
+    assert "MapInArrow" not in found._jdf.queryExecution().toString()
+    assert {r.query_id: r.id for r in found.collect()} == {**{i: 9 for i in range(1, 9)}, 0: 1, 9: 8}
+
+
 def test_license_notices(docs):
     words, spans = licenses.notices_in("MIT Licence; GNU  general-public license, cc by mit license.mit license")
     assert words == 12
