@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -9,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.fuzzy import Pieces, plain
+from clicklens.llm.tables import written
 
 #: Errors allowed per hundred characters of an item.
 ERRORS = 6
-#: Items sent to all tasks at once.
+#: Items sent to all tasks at once, and about how many bytes of them.
 ITEMS = 5_000
+ITEM_BYTES = 1 << 24
 
 _FOUND = pa.list_(pa.struct([("item", pa.int32()), ("first_word", pa.int64()), ("edits", pa.int32())]))
 
@@ -88,16 +91,19 @@ class Leaks:
         return F.arrow_udf(search, "array<struct<item:int,first_word:long,edits:int>>")(text)
 
 
-def _blocks(items: DataFrame) -> list[tuple[list, Leaks]]:
-    """Items with words in blocks of bounded size: their ids and the search."""
+def _block_count(items: DataFrame) -> int:
+    """How many blocks keep both the number and the bytes of their items bounded."""
+    count, size = items.where("text is not null").agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    return max(1, -(-count // ITEMS), -(-size // ITEM_BYTES))
+
+
+def _blocks(items: DataFrame, blocks: int) -> Iterator[tuple[list, Leaks]]:
+    """Items with words, one block at a time: their ids and the search."""
     items = items.where("text is not null").select("id", "text")
-    blocks = max(1, -(-items.count() // ITEMS))
-    out = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         rows = [(row.id, words) for row in rows if (words := plain(row.text))]
-        out.append(([id for id, _ in rows], Leaks([words for _, words in rows])))
-    return out
+        yield [id for id, _ in rows], Leaks([words for _, words in rows])
 
 
 def find_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
@@ -108,19 +114,28 @@ def find_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
     ``id``, ``item_id``, ``first_word`` (where the best match begins, from 0)
     and ``edits``. Null and empty texts hold nothing, and null, empty or
     wordless items are in nothing. Repeated rows give repeated pairs. Items go
-    to the tasks in blocks, each against all texts.
+    to the tasks in blocks, each against all texts. A block's hits are written
+    before the next block is fetched.
     """
     kind = items.select("id").dtypes[0][1]
     parts = []
-    for ids, leaks in _blocks(items):
+    for ids, leaks in _blocks(items, _block_count(items)):
         names = F.lit(ids).cast(f"array<{kind}>")
         hits = texts.select("id", F.explode(leaks.found("text")).alias("hit"))
-        parts.append(hits.select("id", F.get(names, "hit.item").alias("item_id"), "hit.first_word", "hit.edits"))
+        hits = hits.select("id", F.get(names, "hit.item").alias("item_id"), "hit.first_word", "hit.edits")
+        parts.append(written(hits, "leaks"))
     return reduce(DataFrame.unionByName, parts)
 
 
 def without_leaks(df: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``df`` whose text holds no benchmark item, with all their columns."""
-    for _, leaks in _blocks(items):
-        df = df.where(F.size(leaks.found(F.col(text))) == 0)
-    return df
+    blocks = _block_count(items)
+    if blocks == 1:
+        _, leaks = next(_blocks(items, blocks))
+        return df.where(F.size(leaks.found(F.col(text))) == 0)
+    rows = written(df.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered")
+    leaking = [
+        written(rows.where(F.size(leaks.found(F.col("row")[text])) > 0).select("number"), "leaking")
+        for _, leaks in _blocks(items, blocks)
+    ]
+    return rows.join(reduce(DataFrame.unionByName, leaking).distinct(), "number", "left_anti").select("row.*")

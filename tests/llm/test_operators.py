@@ -198,6 +198,19 @@ def test_leaks_with_errors(spark, docs):
     assert leaks.find_leaks(texts, items.limit(0)).count() == 0
 
 
+def test_leaks_keep_no_item_block(spark, docs, monkeypatch):
+    """Blocks are bounded by bytes too, and the plan holds none of them."""
+    monkeypatch.setattr(leaks, "ITEM_BYTES", 60)
+    items = spark.createDataFrame([(1, SENTENCE), (2, "short text"), (3, "nowhere to be found")], "id LONG, text STRING")
+    assert leaks._block_count(items) == 3
+    found = leaks.find_leaks(docs.select(F.col("doc_id").alias("id"), "text"), items)
+    assert "ArrowEvalPython" not in found._jdf.queryExecution().toString()
+    assert sorted((r.id, r.item_id) for r in found.collect()) == [(1, 1), (2, 1), (3, 1), (7, 2), (7, 2)]
+    clean = leaks.without_leaks(docs, items)
+    assert clean.columns == docs.columns and clean.exceptAll(docs.where("doc_id is null or doc_id in (4, 5, 6, 8)")).isEmpty()
+    assert clean.count() == 5
+
+
 def _labelled(spark, make, n=400):
     rows = [(i, *make(i, random.Random(i))) for i in range(n)]
     df = spark.createDataFrame(rows, "id LONG, text STRING, label INT")
