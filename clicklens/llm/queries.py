@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.llm import (
-    language_model, leaks, licenses, near_duplicates, packing, personal_data, quality, sharding, top_k, toxicity,
+    language_model, leaks, licenses, near_duplicates, packing, personal_data, quality, sharding, spelling, top_k, toxicity,
+    vector_codes, vector_duplicates,
 )
+from clicklens.llm.tables import with_key_facts, written
 
 SHARDS = 40
 
@@ -164,3 +168,29 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the words of all documents with the frequent words that they are one letter away from."""
+    words = written(spelling.vocabulary(documents(spark, folder)), "vocabulary")
+    return spelling.with_roots(spelling.near_words(words)).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress all vectors to 16 bytes each and sum the error of each label's vectors."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    codes, codebooks = vector_codes.compress(vectors.select(F.struct("vec_id", "label").alias("id"), "embedding"), "id")
+    # Labels are joined as text, so that vectors without one form a group too.
+    label = F.coalesce(F.concat(F.lit("="), F.col("id.label").cast("string")), F.lit("")).alias("label")
+    rows = codes.select("id.vec_id", label, F.lower(F.hex("code")).alias("code"), "error")
+    total = F.sum(F.col("error").cast("decimal(38,0)")).cast("long").alias("label_error")
+    by_label = written(rows.groupBy("label").agg(total, F.count(F.lit(1)).alias("vectors")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return with_key_facts(rows, by_label, "label", "vectors").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def vector_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group vectors that point almost the same way and mark one of each group."""
+    return vector_duplicates.similar_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
