@@ -13,7 +13,8 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 from clicklens.llm.tables import written
 from clicklens.llm.words import small_batches
@@ -27,6 +28,8 @@ TOGETHER = 25_000
 #: How the byte-level vocabulary splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: The same vocabulary for a slower tokenizer that reads any text.
+WHOLE_FILE = "byte_bpe_50k.json"
 SPECIAL = {"<|endoftext|>": 50256}
 
 
@@ -38,6 +41,20 @@ def encoding(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(whole_file: str) -> Tokenizer:
+    return Tokenizer.from_file(whole_file)
+
+
+def token_ids(text: str, folder: str) -> np.ndarray:
+    """Ids of a text by the vocabulary files of a folder."""
+    try:
+        return encoding(os.path.join(folder, RANKS_FILE)).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # The fast tokenizer gives up on white space of about a million characters.
+        return np.array(_tokenizer(os.path.join(folder, WHOLE_FILE)).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def token_pieces(df: DataFrame, tokenizers: str | None = None, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of every whole text, closed by id 0 and cut into pieces.
 
@@ -51,11 +68,11 @@ def token_pieces(df: DataFrame, tokenizers: str | None = None, id: str = "doc_id
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+        folder = tokenizers or os.environ["TOKENIZER_DIR"]
         for batch in small_batches(batches):
             rows, pieces, starts, lengths, ids = [], [], [], [], []
             for row, value in enumerate(batch["text"]):
-                tokens = encoder.encode_to_numpy(value.as_py() or "", allowed_special="all")
+                tokens = token_ids(value.as_py() or "", folder)
                 tokens = np.append(tokens, END_ID).astype("<u4")
                 ends = range(len(tokens) % LENGTH or LENGTH, len(tokens) + 1, LENGTH)
                 for piece, end in enumerate(ends):
