@@ -43,8 +43,10 @@ def features(texts: pa.Array) -> np.ndarray:
     out[:, :BINS] = np.sqrt(out[:, :BINS] / np.maximum(out[:, :BINS].sum(axis=1, keepdims=True), 1))
     bounds, hashes = hash_words(texts)
     counts = np.diff(bounds)
-    again = np.zeros(len(hashes) + 1)
-    again[1:] = np.cumsum(np.concatenate([[False], hashes[1:] == hashes[:-1]])[: len(hashes)])
+    same = np.zeros(len(hashes), bool)
+    same[1:] = hashes[1:] == hashes[:-1]
+    same[bounds[:-1][counts > 0]] = False  # a text's first word follows none
+    again = np.concatenate([[0], np.cumsum(same)])
     out[:, BINS] = np.sqrt((again[bounds[1:]] - again[bounds[:-1]]) / np.maximum(counts, 1))
     out[:, BINS + 1] = np.log1p(counts) / 10
     return out
