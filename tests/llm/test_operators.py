@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -125,6 +126,16 @@ def test_pieces_keep_all_tokens(docs):
     assert packing.best_fit(packing.token_pieces(docs.limit(0))).count() == 0
 
 
+def test_very_long_white_space_has_the_ids_of_its_vocabulary(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "a" + " " * 2_000_000 + "b <|endoftext|>"
+    with pytest.raises(ValueError):
+        packing.encoding(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE)).encode(text)
+    rows = packing.token_pieces(spark.createDataFrame([(1, text)], "doc_id long, text string")).orderBy("piece").collect()
+    ids = np.frombuffer(b"".join(r.ids for r in rows), "<u4")
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_best_fit_takes_the_tightest_sequence():
     rng = random.Random(2)
     bins, rooms = packing.OpenSequences(50), []
@@ -238,6 +249,42 @@ def test_toxicity_ignores_which_group_is_named(spark, docs):
     assert len({r[0] for r in docs.select(empty.score("text")).collect()}) == 1
 
 
+def test_toxicity_of_a_group_that_toxic_texts_often_name(spark):
+    """Few toxic texts share an insult, but most name women: only the swapped readings keep that from being learned."""
+
+    def make(i, rng):
+        words = [f"w{rng.randrange(80)}" for _ in range(20)]
+        if i % 4 == 0:
+            words[3] = 6 * chr(97 + rng.randrange(24))  # insults that share no beginning
+        if i % 4 == 0 and i % 5 or i % 30 == 1:
+            words[5] = "Women"
+        return " ".join(words), int(i % 4 == 0)
+
+    texts, labels = _labelled(spark, make)
+    neutral = [(f"w1 the {group} went to the market and bought bread",) for group in ("women", "men", "muslims", "jews", "immigrants")]
+    neutral = spark.createDataFrame(neutral, "text STRING")
+
+    def spread(model):
+        scores = [r[0] for r in neutral.select(model.score("text")).collect()]
+        return max(scores) - min(scores)
+
+    assert spread(toxicity.fit(texts, labels)) < 0.1 < spread(toxicity.fit(texts, labels, identity_terms=())) - 0.1
+
+
+def test_readings_name_other_groups():
+    swap = toxicity.Swap([("women", "men", "jews"), ("black", "white")])
+    readings = swap.readings("Women, men and a blackbird; BLACK", 0)
+    assert len(readings) == toxicity.SWAPS and all(r.endswith("and a blackbird; white") for r in readings)
+    assert {r.split()[0] for r in readings} == {"men,", "jews,"}
+    assert swap.readings("gentlewomen", 0) == swap.readings(None, 0) == toxicity.Swap([]).readings("women", 0) == []
+
+
+def test_grade_of_a_text_does_not_depend_on_its_neighbours():
+    texts = ["hello", "hello", None, "hello hello", "hello", ""]
+    together = quality.features(pa.array(texts))
+    assert all((quality.features(pa.array([text], pa.string()))[0] == row).all() for text, row in zip(texts, together, strict=True))
+
+
 def test_quality_grades_are_ordered(spark, docs):
     def make(i, rng):
         grade = i % 3
