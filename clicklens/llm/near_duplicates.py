@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.components import components
-from clicklens.llm.tables import group_bounds, whole_groups, written
+from clicklens.llm.tables import group_bounds, whole_groups, with_key_facts, written
 from clicklens.llm.words import hash_words, mix, parts, shingles, small_batches
 
 #: Words per shingle and the least similarity of a link, in hundredths.
@@ -217,8 +217,8 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text") -> Da
     and ``kept`` (whether that is the row's own id).
 
     Null, empty and blank texts have no shingles, link with nothing and are
-    kept. Rows without an id are kept, with no component. Rows that repeat an
-    id are one document: what one of them links to, the others reach too.
+    kept. Rows without an id are kept, with no component. Ids tell documents
+    apart: of rows that repeat one, any may stand for the others.
     Other columns are not read. An empty table gives an empty result. Ids
     are whole numbers.
     """
@@ -253,10 +253,10 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text") -> Da
     grouped = (
         classes.join(roots, "id", "left")
         .where("copies > 1 or root is not null")
-        .select("set_key", F.coalesce("root", "id").alias("component"))
+        .select("set_key", "copies", F.coalesce("root", "id").alias("component"))
     )
     component = F.coalesce("component", "id")
-    return sketched.drop("tokens").join(grouped, "set_key", "left").select(
+    return with_key_facts(sketched.drop("tokens"), written(grouped, "components"), "set_key", "copies").select(
         F.col("id").alias(id),
         "n_shingles",
         component.alias("component_id"),
