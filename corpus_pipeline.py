@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.llm import leaks, near_duplicates, personal_data, queries
+from clicklens.llm.rows import boxed, unboxed
 from clicklens.llm.tables import written
 
 
@@ -22,9 +23,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of copies and near copies."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of copies and near copies.
+
+    Rows are numbered for this, so a repeated or null id takes no other row along.
+    """
+    numbered = written(boxed(docs, number=F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates.near_duplicates(numbered.select("number", "row.text"), "number")
+    kept = numbered.join(groups.where("not kept").select("number"), "number", "left_anti")
+    return unboxed(kept, docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
