@@ -111,3 +111,9 @@ def weblog_detail(pageviews_df: DataFrame, ranges: DataFrame, **geo_options) ->
     keys = [c for c in ("source_file", "line_no") if c in projected.columns]
     located = with_geo(projected, ranges, ip_col="remote_addr", **geo_options)
     return located.select(*keys, *WEBLOG_DETAIL_COLUMNS)
+
+
+def plain_detail(hits: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    """Detail rows without visits, from any hit fields; province and city only with ``ranges``."""
+    rows = derived_columns(pageviews(without_visits(hits)))
+    return rows if ranges is None else with_geo(rows, ranges, ip_col="remote_addr")

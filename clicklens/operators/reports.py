@@ -16,6 +16,10 @@ from clicklens.functions import urls
 DAY = ["year", "month", "day"]
 HOUR = ["year", "month", "day", "hour"]
 
+# The keys of the cube of pageview counts, and the reports that it answers as well as the detail does.
+CUBE_KEYS = [*HOUR, "browser", "os", "province", "city"]
+FROM_CUBE = ["pvs_by_hour", "pvs_by_day", "pvs_by_browser", "pvs_by_os", "pvs_by_region"]
+
 # Report name → (warehouse table, column order).
 REPORT_TABLES = {
     "pvs_by_hour": ("dw_pvs_hour", ["year", "month", "day", "hour", "pvs"]),
@@ -75,8 +79,15 @@ def join_dimension(detail: DataFrame, dim: DataFrame, keys: list[str]) -> DataFr
 
 # ---- reports ----------------------------------------------------------------
 
-def _count(df: DataFrame, keys: list[str], name: str = "pvs") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+def _count(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Pageviews per group: rows of a detail, or the sum of a cube's counts."""
+    pvs = F.sum("pvs") if "pvs" in df.columns else F.count(F.lit(1))
+    return df.groupBy(*keys).agg(pvs.alias("pvs"))
+
+
+def traffic_cube(detail: DataFrame) -> DataFrame:
+    """Pageview counts that add up to every pageview report, and hold every dimension's members."""
+    return _count(detail, CUBE_KEYS)
 
 
 def pvs_by_hour(detail: DataFrame) -> DataFrame:

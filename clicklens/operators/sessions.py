@@ -13,6 +13,10 @@ the previous bucket's last hit, the latest session start and the running
 hit count.  No task holds more than one client-bucket of hits, the summary
 scan per client holds one row per active bucket, and the result equals a
 plain per-client ordering exactly.
+
+Buckets are hours by default.  Where one client makes very many hits within
+an hour, :func:`with_slices` measures that and cuts its busy hours finer;
+the same scan carries the state over these uneven slices.
 """
 
 from __future__ import annotations
@@ -25,20 +29,52 @@ from pyspark.sql import functions as F
 DEFAULT_GAP_SECONDS = 1800
 DEFAULT_BUCKET_SECONDS = 3600
 ORDER_TIEBREAK = ("source_file", "line_no")
+# Most hits of one client that are ordered together, if they fall in several seconds.
+DEFAULT_SLICE_HITS = 1_000_000
+SLICE = "slice"
+
 
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 of a zoneless timestamp."""
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-def _key_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
+def _key_join(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], null_keys: bool = True) -> Column:
     cond = None
     for lc, rc in pairs:
-        part = left[lc].eqNullSafe(right[rc])
+        part = left[lc].eqNullSafe(right[rc]) if null_keys else left[lc] == right[rc]
         cond = part if cond is None else cond & part
     return cond
 
 
+def with_slices(
+    hits: DataFrame, keys: Sequence[str] = ("ip",), ts_col: str = "ts", most_hits: int = DEFAULT_SLICE_HITS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add ``slice``, the second at which the hit's slice of its client's time begins.
+
+    A slice is a whole bucket, unless the client makes more than ``most_hits``
+    in it.  Such a bucket is cut between seconds into parts of up to that many
+    hits, or of one busier second.  The hits are read several times, so give
+    stored ones.
+    """
+    keys = list(keys)
+    second = epoch_seconds(F.col(ts_col))
+    base = hits.withColumns({SLICE: F.floor(second / F.lit(bucket_seconds)) * bucket_seconds, "_w_second": second})
+    names = {c: f"_w_key{i}" for i, c in enumerate([*keys, SLICE])}
+    count = F.count(F.lit(1)).alias("_w_n")
+    # At most one row for every ``most_hits`` hits, here and in ``cuts``.
+    busy = base.groupBy(*keys, SLICE).agg(count).where(F.col("_w_n") > most_hits).drop("_w_n").withColumnsRenamed(names)
+    seconds = base.join(F.broadcast(busy), _key_join(base, busy, list(names.items())), "left_semi").groupBy(*keys, SLICE, "_w_second").agg(count)
+    before = Window.partitionBy(*keys, SLICE).orderBy("_w_second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = seconds.withColumn("_w_part", F.floor((F.sum("_w_n").over(before) - 1) / most_hits))
+    starts = parts.groupBy(*keys, SLICE, "_w_part").agg(F.min("_w_second").alias("_w_start"))
+    cuts = starts.groupBy(*keys, SLICE).agg(F.collect_list("_w_start").alias("_w_starts")).withColumnsRenamed(names)
+    found = base.join(F.broadcast(cuts), _key_join(base, cuts, list(names.items())), "left")
+    own = F.array_max(F.filter("_w_starts", lambda start: start <= F.col("_w_second")))
+    return found.withColumn(SLICE, F.coalesce(own, SLICE)).select(*hits.columns, SLICE)
+
+
 def neighbor_gaps(
     hits: DataFrame,
     keys: Sequence[str] = ("ip",),
@@ -47,6 +83,7 @@ def neighbor_gaps(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     gap_seconds: int | None = None,
     carry_next: Sequence[str] = (),
+    null_keys: bool = True,
 ) -> DataFrame:
     """Per hit: seconds since the client's previous hit and until its next.
 
@@ -56,12 +93,19 @@ def neighbor_gaps(
     the start of its session as ``session_start`` and the rank of that start
     as ``session_first_rank``.  For each column ``c`` in ``carry_next`` the
     value of the client's next hit is added as ``next_c``.
+
+    Hits that have a ``slice`` column are ordered within slices instead of
+    buckets.  Keys that are never null (``null_keys=False``) spare hits stored
+    by them a shuffle.
     """
     keys = list(keys)
     order = [ts_col, *tiebreak]
     b = "_s_bucket"
     base = hits.withColumn("_s_secs", epoch_seconds(F.col(ts_col)))
-    base = base.withColumn(b, F.floor(F.col("_s_secs") / F.lit(bucket_seconds)))
+    if SLICE in hits.columns:
+        b = SLICE
+    else:
+        base = base.withColumn(b, F.floor(F.col("_s_secs") / F.lit(bucket_seconds)))
     w = Window.partitionBy(*keys, b).orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -118,7 +162,7 @@ def neighbor_gaps(
     # Renamed keys keep the join unambiguous: the summary derives from ``local``.
     renamed = {c: f"_s_key{i}" for i, c in enumerate([*keys, b])}
     summary = summary.withColumnsRenamed(renamed)
-    joined = local.join(summary, _key_join(local, summary, list(renamed.items())), "inner")
+    joined = local.join(summary, _key_join(local, summary, list(renamed.items()), null_keys), "inner")
     joined = joined.drop(*renamed.values())
     first_row = F.col("_s_rank") == 1
     last_row = F.col("_s_gap_after").isNull()
@@ -159,6 +203,7 @@ def sessionize(
     tiebreak: Sequence[str] = ORDER_TIEBREAK,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     carry_next: Sequence[str] = (),
+    null_keys: bool = True,
 ) -> DataFrame:
     """Add ``session``, ``session_start``, ``step`` and ``stay_seconds`` to every hit.
 
@@ -169,7 +214,7 @@ def sessionize(
     next hit (NULL on the last).
     """
     keys = list(keys)
-    g = neighbor_gaps(hits, keys, ts_col, tiebreak, bucket_seconds, gap_seconds, carry_next)
+    g = neighbor_gaps(hits, keys, ts_col, tiebreak, bucket_seconds, gap_seconds, carry_next, null_keys)
     stays = F.col("gap_after") <= F.lit(gap_seconds)
     return g.withColumns({
         "session": session_id(keys, F.col("session_start")),

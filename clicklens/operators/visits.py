@@ -286,6 +286,27 @@ def session_gap_sweep(hits: DataFrame, gaps: Sequence[int] = DEFAULT_GAP_SWEEP,
     )
 
 
+def forum_search_outcomes(visits: DataFrame, page: str = "/search.php", parameter: str = "srchtxt") -> DataFrame:
+    """``keyword, searches, sessions, successes, success_rate`` of searches inside the forum.
+
+    A search succeeds when its visit views a thread before it searches again.
+    Only searches and thread views are ordered within a visit.
+    """
+    url = F.col("request_url")
+    given = F.filter(F.split(F.substring(url, len(page) + 2, 1 << 30), "&"), lambda part: part.startswith(f"{parameter}="))
+    text = urls.normalize_keyword(urls.decode_query_value(F.substring(F.get(given, 0), len(parameter) + 2, 1 << 30)))
+    keyword = F.when((urls.page(url) == page) & (text != ""), text)
+    marked = visits.select("ip", "session_start", "session", "step", keyword.alias("keyword"), urls.thread(url).alias("thread"))
+    order = Window.partitionBy("ip", "session_start").orderBy("step")
+    # The next search or thread view decides.
+    outcome = marked.where("keyword is not null or thread is not null").withColumn("succeeds", F.lead("thread").over(order).isNotNull())
+    return (
+        outcome.where("keyword is not null").groupBy("keyword")
+        .agg(_n().alias("searches"), F.count_distinct("session").alias("sessions"), F.count_if("succeeds").alias("successes"))
+        .withColumn("success_rate", F.col("successes") / F.col("searches"))
+    )
+
+
 def crawler_sessions_daily(visits: DataFrame) -> DataFrame:
     """Visits and pageviews of crawler agents against all, per day of session start.
 

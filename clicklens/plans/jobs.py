@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from clicklens.functions import client, urls
 from clicklens.functions.logline import HIT_FIELDS
 from clicklens.functions.timeparts import day_of, time_parts
-from clicklens.operators import cleaning, detail as detail_ops, geo, graph, modeling, quality, reports, traffic, visits
+from clicklens.operators import (
+    cleaning, detail as detail_ops, geo, graph, journeys, levels, modeling, quality, reports, sequences, shapes, traffic, visits,
+)
 from clicklens.operators.sessions import sessionize
 from clicklens.plans import incremental, warehouse
 from clicklens.session import new_work_dir
@@ -57,8 +59,8 @@ def plain_detail(spark: SparkSession, base: str, *fields: str, located: bool = F
 
     Other columns are NULL.  Province and city are there only when ``located``.
     """
-    rows = detail_ops.derived_columns(detail_ops.pageviews(detail_ops.without_visits(hits(spark, base, *fields))))
-    return geo.with_geo(rows, ip_ranges(spark, base), ip_col="remote_addr") if located else rows
+    ranges = ip_ranges(spark, base) if located else None
+    return detail_ops.plain_detail(hits(spark, base, *fields), ranges)
 
 
 def visit_pageviews(spark: SparkSession, base: str) -> DataFrame:
@@ -81,6 +83,10 @@ def access_log_rejects(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.rejected_lines(access_log(spark, base))
 
 
+def reject_line_shapes(spark: SparkSession, base: str) -> DataFrame:
+    return shapes.reject_line_shapes(access_log_rejects(spark, base))
+
+
 def reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.reject_reason_counts(access_log(spark, base))
 
@@ -229,6 +235,18 @@ def page_funnel(spark: SparkSession, base: str) -> DataFrame:
     return visits.page_funnel(sessionized(spark, base))
 
 
+def frequent_page_sequences(spark: SparkSession, base: str) -> DataFrame:
+    return sequences.frequent_page_sequences(sessionized(spark, base))
+
+
+def forum_search_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return visits.forum_search_outcomes(sessionize(hits(spark, base, "ip", "ts", "request_url")))
+
+
+def referer_credit(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.referer_credit(sessionize(hits(spark, base, "ip", "ts", "request_url", "from_url")))
+
+
 def page_pair_rules(spark: SparkSession, base: str) -> DataFrame:
     return visits.page_pair_rules(sessionized(spark, base))
 
@@ -344,6 +362,10 @@ def hourly_change(spark: SparkSession, base: str) -> DataFrame:
     return traffic.hourly_change(hits(spark, base, "ts"))
 
 
+def traffic_level_shifts(spark: SparkSession, base: str) -> DataFrame:
+    return levels.traffic_level_shifts(hourly_change(spark, base))
+
+
 def hourly_traffic_anomalies(spark: SparkSession, base: str) -> DataFrame:
     return traffic.hourly_traffic_anomalies(hits(spark, base, "ts"))
 

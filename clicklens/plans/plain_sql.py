@@ -971,6 +971,45 @@ FROM detail WHERE datestr IN ((SELECT min(datestr) FROM detail), (SELECT max(dat
 
 
 
+TRAFFIC_CUBE_SQL = f"""
+WITH {DETAIL_CTE}
+SELECT year, month, day, hour, browser, os, province, city, CAST(count(*) AS BIGINT) AS pvs FROM detail GROUP BY ALL
+"""
+
+IPS_BY_DATE_RANGE_SQL = f"""
+WITH {ACCEPTED_HITS_CTE}, seen AS (SELECT DISTINCT CAST(ts AS DATE) AS d, ip FROM hits), ranges AS (
+  SELECT CAST(date_trunc('week', d) AS DATE) AS from_date, CAST(date_trunc('week', d) AS DATE) + 6 AS to_date FROM seen
+  UNION SELECT CAST(date_trunc('month', d) AS DATE), last_day(d) FROM seen
+  UNION SELECT min(d), max(d) FROM seen
+)
+SELECT from_date, to_date, CAST(count(DISTINCT ip) AS BIGINT) AS ips FROM ranges JOIN seen ON d BETWEEN from_date AND to_date GROUP BY 1, 2
+"""
+
+HITS_OF_ADDRESSES_SQL = BUILD_WEBLOG_DETAIL_SQL + """WHERE remote_addr IN (
+  SELECT remote_addr FROM detail WHERE status = 404 GROUP BY remote_addr ORDER BY count(*) DESC, remote_addr LIMIT 10
+)
+"""
+
+FORUM_SEARCH_OUTCOMES_SQL = f"""
+WITH {VISITS_CTE}, marked AS (
+  SELECT session, step, CASE WHEN page = '/search.php' THEN regexp_replace(regexp_replace(lower(try(url_decode(replace(substr(
+      list_filter(string_split(substr(request_url, 13), '&'), lambda p: starts_with(p, 'srchtxt='))[1], 9), '+', ' ')))),
+      '[\\s\\p{{Z}}]+', ' ', 'g'), '^ | $', '', 'g') END AS keyword,
+    regexp_matches(request_url, '^/thread-[0-9]+-') OR (page = '/forum.php'
+      AND list_contains(string_split(substr(request_url, 12), '&'), 'mod=viewthread')
+      AND len(list_filter(string_split(substr(request_url, 12), '&'), lambda p: regexp_full_match(p, 'tid=[0-9]+'))) > 0) AS views_thread
+  FROM visits
+), searches AS (SELECT * FROM marked WHERE keyword <> ''), ends AS (
+  SELECT session, step, keyword, coalesce(lead(step) OVER (PARTITION BY session ORDER BY step), 1000000000) AS until FROM searches
+), judged AS (
+  SELECT e.*, EXISTS (SELECT 1 FROM marked m WHERE m.session = e.session AND m.views_thread AND m.step > e.step AND m.step < e.until) AS ok
+  FROM ends e
+)
+SELECT keyword, CAST(count(*) AS BIGINT) AS searches, CAST(count(DISTINCT session) AS BIGINT) AS sessions,
+  CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS successes, count(*) FILTER (WHERE ok) / count(*) AS success_rate
+FROM judged GROUP BY 1
+"""
+
 _PAGEVIEW_COUNT = f"""
 SELECT 'pageviews' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({LOAD_VISIT_FILES_SQL})
 """
@@ -992,6 +1031,10 @@ WAREHOUSE_REFRESH_FROM_VISITS_SQL = _PAGEVIEW_COUNT + "UNION ALL\n" + "\nUNION A
 
 
 PLAIN_SQL = {
+    "traffic_cube": TRAFFIC_CUBE_SQL,
+    "ips_by_date_range": IPS_BY_DATE_RANGE_SQL,
+    "hits_of_addresses": HITS_OF_ADDRESSES_SQL,
+    "forum_search_outcomes": FORUM_SEARCH_OUTCOMES_SQL,
     "thread_views_daily": THREAD_VIEWS_DAILY_SQL,
     "referer_search_engines_daily": REFERER_SEARCH_ENGINES_DAILY_SQL,
     "session_summary_by_agent": SESSION_SUMMARY_BY_AGENT_SQL,

@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.operators import cleaning, detail as detail_ops, geo, sharing
+from clicklens.operators import addresses, cleaning, detail as detail_ops, geo, sharing
 from clicklens.plans import jobs, warehouse
 from clicklens.session import new_work_dir
 from clicklens.sources import delimited, sinks
@@ -115,12 +115,12 @@ def backfill_cleaned_hits(spark: SparkSession, base: str, root: str | None = Non
     """The stored weblog detail of the raw log with an archive of cleaned hits added."""
     root = _root(spark, root)
     detail = jobs.weblog_detail(spark, base)
-    warehouse.write_detail(detail.select(F.lit("log").alias("source"), *detail.columns), root)
+    stored = warehouse.write_detail(detail.select(F.lit("log").alias("source"), *detail.columns), root)
     hits, malformed = delimited.read_cleaned_hits(read_table(spark, f"{base}/hit_lines.parquet"))
     set_aside = warehouse.replaced_table(malformed, root, "archive_malformed")
     _report(set_aside.groupBy("reason").count(), "malformed archive rows")
     warehouse.add_to_detail(hits, jobs.ip_ranges(spark, base), root, source="archive")
-    return warehouse.stored_detail(spark, root)
+    return warehouse.stored_detail(stored, root)
 
 
 def shareable_detail(spark: SparkSession, base: str, secret: bytes | None = None, root: str | None = None) -> DataFrame:
@@ -135,6 +135,54 @@ def shareable_detail(spark: SparkSession, base: str, secret: bytes | None = None
     return sinks.read_partitions(spark, path, schema=shared.schema)
 
 
+def detail_by_address(detail: DataFrame, root: str) -> DataFrame:
+    """Store a detail in the order of its addresses, for lookups that read little of it.
+
+    Files and their row groups hold a narrow span of addresses each, and a
+    Bloom filter tells which addresses of the span are there.  A busy address
+    takes several files.
+    """
+    spark, path = detail.sparkSession, warehouse.table_path(root, "detail_by_address")
+    stored = warehouse.write_detail(detail, root)
+    files = max(1, -(-stored.count() // 1_000_000), spark.sparkContext.defaultParallelism)
+    (
+        stored.repartitionByRange(files, "remote_addr", *LINE_KEY).sortWithinPartitions("remote_addr")
+        .write.mode("overwrite").option("parquet.bloom.filter.enabled#remote_addr", "true").option("parquet.block.size", 16 << 20)
+        .parquet(path)
+    )
+    return spark.read.schema(detail.schema).parquet(path)
+
+
+def hits_of_addresses(spark: SparkSession, base: str, wanted: list[str] | None = None, root: str | None = None) -> DataFrame:
+    """All detail rows of the given client addresses, by default the ten with most missing pages."""
+    stored = detail_by_address(jobs.weblog_detail(spark, base), _root(spark, root))
+    if wanted is None:
+        missing = stored.where("status = 404").groupBy("remote_addr").count()
+        wanted = [r.remote_addr for r in missing.orderBy(F.desc("count"), "remote_addr").limit(10).collect()]
+    return stored.where(F.col("remote_addr").isin(wanted))
+
+
+def ips_by_date_range(spark: SparkSession, base: str, ranges: list | None = None, root: str | None = None) -> DataFrame:
+    """Distinct client addresses in ranges of dates, from bitmaps stored for each date."""
+    root = _root(spark, root)
+    bitmaps, others = addresses.address_bitmaps(jobs.hits(spark, base, "ts", "ip"))
+    bitmaps, others = warehouse.replaced_table(bitmaps, root, "address_bitmaps"), warehouse.replaced_table(others, root, "address_texts")
+    return addresses.addresses_in_ranges(bitmaps, others, ranges)
+
+
+def traffic_cube(spark: SparkSession, base: str, cutoff: str | None = None, root: str | None = None) -> DataFrame:
+    """Stored pageview counts of the lines that arrived before ``cutoff``, with those of later lines added."""
+    root, ranges = _root(spark, root), jobs.ip_ranges(spark, base)
+    before, late = warehouse.split_by_arrival(jobs.access_log(spark, base), cutoff or jobs.default_cutoff(spark, base))
+
+    def detail(lines: DataFrame) -> DataFrame:
+        return detail_ops.plain_detail(cleaning.clean_hits(lines, ["ts", "ip", "user_agent"]), ranges)
+
+    warehouse.store_cube(detail(before), root)
+    warehouse.add_to_cube(detail(late.join(before.select(LINE_KEY), LINE_KEY, "left_anti")), root)
+    return warehouse.stored_cube(spark, root).drop("datestr")
+
+
 # ---- dimensions and reports -----------------------------------------------------
 
 def dim_time(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ from clicklens.sources.lines import LINE_KEY
 
 DETAIL_TABLE = "weblog_detail"
 PAGEVIEWS_TABLE = "pageviews"
+CUBE_TABLE = "traffic_cube"
 
 # Report table → separator of its text export: tab for four, Hive's default
 # separator for the other five.
@@ -51,14 +52,44 @@ def detail_from_log(access_log: DataFrame, ranges: DataFrame, gap_seconds: int =
 
 
 def build_reports(detail: DataFrame) -> dict[str, DataFrame]:
-    """The four dimensions and nine reports, keyed by table name."""
-    out = {name: fn(detail) for name, fn in reports.DIMENSIONS.items()}
+    """The four dimensions and nine reports, keyed by table name.
+
+    The dimensions and the five pageview reports come from one cube of counts,
+    which is computed here; only the other four read the detail again.
+    """
+    cube = cut_lineage(reports.traffic_cube(detail))
+    out = {name: fn(cube) for name, fn in reports.DIMENSIONS.items()}
     for name, fn in reports.REPORTS.items():
         table, _ = reports.REPORT_TABLES[name]
-        out[table] = fn(detail)
+        out[table] = fn(cube if name in reports.FROM_CUBE else detail)
     return out
 
 
+def store_cube(detail: DataFrame, root: str) -> None:
+    """Store the pageview counts of a detail by date, in place of those that are there."""
+    days = F.concat_ws("-", *reports.DAY).alias("datestr")
+    sinks.write_partitions(reports.traffic_cube(detail).select("*", days), table_path(root, CUBE_TABLE))
+
+
+def stored_cube(spark: SparkSession, root: str) -> DataFrame:
+    schema = ", ".join(f"{c} string" for c in reports.CUBE_KEYS) + ", pvs bigint, datestr string"
+    return spark.read.schema(schema).parquet(table_path(root, CUBE_TABLE))
+
+
+def add_to_cube(detail: DataFrame, root: str) -> None:
+    """Add the pageview counts of new detail rows to the stored ones.
+
+    Only dates with new rows are read and written.  Rows that were counted
+    before would count again, so leave them out.
+    """
+    added = cut_lineage(reports.traffic_cube(detail).withColumn("datestr", F.concat_ws("-", *reports.DAY)))
+    days = [r.datestr for r in added.select("datestr").distinct().collect()]
+    known = stored_cube(detail.sparkSession, root).where(F.col("datestr").isin(days))
+    total = known.unionByName(added).groupBy(*reports.CUBE_KEYS, "datestr").agg(F.sum("pvs").alias("pvs"))
+    # Checkpointed, since it replaces what it is read from.
+    sinks.write_partitions(cut_lineage(total), table_path(root, CUBE_TABLE))
+
+
 def row_counts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     """``table_name, row_count`` read back from the stored tables."""
     parts = [
@@ -107,13 +138,12 @@ def add_to_detail(hits: DataFrame, ranges: DataFrame, root: str, source: str | N
     skipped, so adding them again changes nothing.  ``source`` marks the new
     rows in a table with a ``source`` column.
     """
-    spark = hits.sparkSession
     path = table_path(root, DETAIL_TABLE)
-    stored = stored_detail(spark, root)
     added = detail_ops.weblog_detail(detail_ops.pageviews(detail_ops.without_visits(hits)), ranges)
     key = LINE_KEY
     if source is not None:
-        added, key = added.withColumn("source", F.lit(source)), ["source", *LINE_KEY]
+        added, key = added.select(F.lit(source).alias("source"), *added.columns), ["source", *LINE_KEY]
+    stored = stored_detail(added, root)
     added = cut_lineage(added.join(stored.select(key), key, "left_anti"))
     known = stored.join(added.select("remote_addr").distinct(), "remote_addr", "left_semi")
     visits = sessionize(known.unionByName(added), ["remote_addr"], gap_seconds, "time_local", key)
@@ -128,9 +158,9 @@ def add_to_detail(hits: DataFrame, ranges: DataFrame, root: str, source: str | N
     return days
 
 
-def stored_detail(spark: SparkSession, root: str) -> DataFrame:
-    path = table_path(root, DETAIL_TABLE)
-    return spark.read.parquet(path).withColumn("datestr", F.col("datestr").cast("string"))
+def stored_detail(detail: DataFrame, root: str) -> DataFrame:
+    """The stored rows of a detail with the columns of ``detail``; there may be none yet."""
+    return sinks.read_partitions(detail.sparkSession, table_path(root, DETAIL_TABLE), schema=detail.schema)
 
 
 def warehouse_refresh(access_log: DataFrame, ranges: DataFrame, root: str) -> DataFrame:
@@ -173,7 +203,7 @@ def export_reports_delimited(root: str, export_root: str, spark: SparkSession) -
     return reduce(DataFrame.unionByName, parts)
 
 
-def _split_by_arrival(access_log: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
+def split_by_arrival(access_log: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     late = F.col("ingested_at") >= F.lit(cutoff).cast("timestamp_ntz")
     return access_log.where(~late), access_log.where(late)
 
@@ -184,10 +214,10 @@ def rerun_late_dates(access_log: DataFrame, ranges: DataFrame, root: str, cutoff
     Only late lines are parsed again, and only dates that they change are
     written.  Returns ``datestr, rows`` of the final table.
     """
-    before, late = _split_by_arrival(access_log, cutoff)
-    write_detail(detail_from_log(before, ranges), root)
+    before, late = split_by_arrival(access_log, cutoff)
+    first = write_detail(detail_from_log(before, ranges), root)
     add_to_detail(cleaning.clean_hits(late), ranges, root)
-    return stored_detail(access_log.sparkSession, root).groupBy("datestr").agg(F.count(F.lit(1)).alias("rows"))
+    return stored_detail(first, root).groupBy("datestr").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def _report_day(table: str) -> F.Column:
@@ -205,14 +235,14 @@ def merge_late_report_rows(access_log: DataFrame, ranges: DataFrame, root: str,
     table is checkpointed before it overwrites its source folder.
     """
     spark = access_log.sparkSession
-    before, late = _split_by_arrival(access_log, cutoff)
+    before, late = split_by_arrival(access_log, cutoff)
     first_detail = write_detail(detail_from_log(before, ranges), root)
     tables = {name: reports.REPORT_TABLES[name][0] for name in reports.REPORTS}
     for name, table in tables.items():
         sinks.refresh_table(reports.REPORTS[name](first_detail), table_path(root, table))
 
     days = add_to_detail(cleaning.clean_hits(late), ranges, root)
-    changed = stored_detail(spark, root).where(F.col("datestr").isin(days))
+    changed = stored_detail(first_detail, root).where(F.col("datestr").isin(days))
     for name, table in tables.items():
         path = table_path(root, table)
         stored = spark.read.parquet(path)

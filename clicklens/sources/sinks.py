@@ -61,6 +61,18 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType | None =
     return df
 
 
+def write_grouped(df: DataFrame, name: str, path: str, keys: list[str], rows_per_file: int = 2_000_000) -> DataFrame:
+    """Store rows grouped by ``keys`` as a table of the session and return it.
+
+    Rows with equal keys lie in one file, and Spark knows it: windows,
+    aggregations and joins on these keys read the table without a shuffle.
+    ``df`` is counted first, so give stored rows.
+    """
+    files = max(1, -(-df.count() // rows_per_file), df.sparkSession.sparkContext.defaultParallelism)
+    df.repartition(files, *keys).write.mode("overwrite").option("path", path).bucketBy(files, *keys).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def refresh_table(df: DataFrame, path: str) -> None:
     """Replace a whole (unpartitioned) table."""
     df.write.mode("overwrite").parquet(path)

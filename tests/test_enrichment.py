@@ -25,7 +25,7 @@ def one(spark, value, expr_fn, type_="STRING"):
         ("Windows/", "others", "others"),
         ("", "others", "others"),
         ("/1.0", "", "others"),
-        ("Mozilla/5.0(compatible;Examplebot/7.4;", "Mozilla", "others"),
+        ("Mozilla/4.0 (television; set-top box)", "Mozilla", "others"),
         ("Mozilla/5.0 (Mac OS X)", "Mozilla", "macos"),
     ],
 )

@@ -3,10 +3,13 @@
 import duckdb
 import pytest
 
-from clicklens.plans import jobs
+from clicklens.plans import jobs, tables
 from clicklens.plans.plain_sql import PLAIN_SQL
 
 JOB_FOR = {
+    "traffic_cube": tables.traffic_cube,
+    "ips_by_date_range": tables.ips_by_date_range,
+    "hits_of_addresses": tables.hits_of_addresses,
     "clean_access_log": jobs.clean_access_log_rows,
     "load_visit_files": jobs.visit_pageviews,
     "build_weblog_detail": jobs.weblog_detail,
