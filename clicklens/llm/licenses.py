@@ -11,32 +11,35 @@ from pyspark.sql import functions as F
 
 from clicklens.llm.fuzzy import Pieces, plain
 
-#: Labels and notices in plain words.
+#: Labels, notices in plain words, and the word of a short notice that tells its license from others.
 NOTICES = (
-    ("gpl", "gnu general public license"),
-    ("apache", "apache license"),
-    ("cc-by", "cc by"),
-    ("mit", "mit license"),
-    ("agpl", "gnu affero general public license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("bsd", "bsd license"),
-    ("cc-by", "creative commons attribution"),
-    ("epl", "eclipse public license"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose"),
-    ("lgpl", "gnu lesser general public license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mpl", "mozilla public license"),
-    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("gpl", "gnu general public license", "gnu"),
+    ("apache", "apache license", "apache"),
+    ("cc-by", "cc by", "cc"),
+    ("mit", "mit license", "mit"),
+    ("agpl", "gnu affero general public license", "affero"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", None),
+    ("bsd", "bsd license", "bsd"),
+    ("cc-by", "creative commons attribution", "attribution"),
+    ("epl", "eclipse public license", "eclipse"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose", None),
+    ("lgpl", "gnu lesser general public license", "lesser"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", None),
+    ("mpl", "mozilla public license", "mozilla"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", None),
 )
 #: Characters of a notice for each error allowed in it.
 PER_ERROR = 11
 
+#: Longest window whose result is remembered, in characters.
+REMEMBERED = 500
+
 SPANS = "array<struct<notice:int,label:string,first_word:long,edits:int>>"
 
 
 @lru_cache(maxsize=1)
 def _seeds() -> Pieces:
-    return Pieces((f" {notice} ", len(notice) // PER_ERROR) for _, notice in NOTICES)
+    return Pieces((f" {notice} ", len(notice) // PER_ERROR) for _, notice, _ in NOTICES)
 
 
 @lru_cache(maxsize=len(NOTICES))
@@ -47,14 +50,18 @@ def _pattern(notice: int) -> regex.Pattern:
 
 @lru_cache(maxsize=1 << 14)
 def _verified(notice: int, window: str) -> tuple[tuple[int, int], ...]:
-    """Places and edits of a notice within a window; an exact place beats those that overlap it."""
+    """Places and edits of a notice within a window; an exact place beats those that overlap it.
+
+    The telling word allows no edits: a "hit license" is no MIT license.
+    """
     exact, begin = [], -1
     phrase = f" {NOTICES[notice][1]} "
     while (begin := window.find(phrase, begin + 1)) >= 0:
         exact.append((begin, 0))
     if exact:
         return tuple(exact)
-    return tuple((m.start(), sum(m.fuzzy_counts)) for m in _pattern(notice).finditer(window))
+    telling = f" {NOTICES[notice][2] or ''}".rstrip() + " "
+    return tuple((m.start(), sum(m.fuzzy_counts)) for m in _pattern(notice).finditer(window) if telling in f"{m[0]} ")
 
 
 def notices_in(text: str | None) -> tuple[int, list[dict]]:
@@ -65,7 +72,8 @@ def notices_in(text: str | None) -> tuple[int, list[dict]]:
         phrase, errors = seeds.phrases[notice]
         begin = max(first, 0)
         window = words[begin : last + len(phrase) + errors]
-        found.update((begin + at, notice, edits) for at, edits in _verified(notice, window))
+        verified = _verified if len(window) <= REMEMBERED else _verified.__wrapped__
+        found.update((begin + at, notice, edits) for at, edits in verified(notice, window))
     spans, at, word = [], 0, 0
     for begin, notice, edits in sorted(found):
         word += words.count(" ", at, begin)

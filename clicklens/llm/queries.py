@@ -158,6 +158,7 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
         labels(F.col("exact")).alias("base_labels"),
         labels(F.col("found.spans")).alias("labels"),
         F.coalesce(1 / (1 + nearest), F.lit(0.0)).alias("score"),
+        F.array_join(F.transform("found.spans", lambda s: F.concat_ws(":", s["label"], s["first_word"], s["edits"])), ",").alias("spans"),
     )
 
 

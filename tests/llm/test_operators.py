@@ -50,12 +50,12 @@ def test_permutation_reaches_every_number(spark):
 
 def test_personal_data_spans_and_redaction(spark, docs):
     text = "é mail ann@example.org, host 10.1.2.3 not 1.2.3.999, card 4111-1111 1111 1111 not 4111111111111112, +44 (20) 7946 0018"
-    df = spark.createDataFrame([(text,), ("IBAN GB82 WEST 1234 5698 7654 32 ok",), ("9" * 50_000 + "@",)], "text STRING")
+    df = spark.createDataFrame([(text,), ("IBAN GB82 WEST 1234 5698 7654 32 EUR",), ("9" * 50_000 + "@",)], "text STRING")
     found = [[text[s.start:s.end] for s in r.spans] for r in personal_data.find_personal_data(df.limit(1)).collect()]
     assert found == [["ann@example.org", "10.1.2.3", "4111-1111 1111 1111", "+44 (20) 7946 0018"]]
     clean = [r.text for r in personal_data.redact_personal_data(df).collect()]
     assert clean[0].startswith("é mail [EMAIL], host [IP] not 1.2.3.999, card [CARD] not") and clean[0].endswith("[PHONE]")
-    assert clean[1] == "IBAN [IBAN] ok" and clean[2] == "9" * 50_000 + "@"
+    assert clean[1] == "IBAN [IBAN] EUR" and clean[2] == "9" * 50_000 + "@"
     assert all(r.spans == [] for r in personal_data.find_personal_data(docs).collect())
     assert personal_data.redact_personal_data(docs).exceptAll(docs).isEmpty()
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
@@ -180,6 +180,8 @@ def test_license_notices(docs):
     assert [(s["label"], s["first_word"], s["edits"]) for s in spans] == [
         ("mit", 0, 1), ("gpl", 2, 0), ("cc-by", 6, 0), ("mit", 8, 0), ("mit", 10, 0),
     ]
+    others = licenses.notices_in("git license, hit license; bit license and apache licence, gnu general publik license")[1]
+    assert [(s["label"], s["edits"]) for s in others] == [("apache", 1), ("gpl", 1)]
     rows = docs.select("doc_id", licenses.license_notices("text").alias("f")).collect()
     assert {r.doc_id: r.f.n_words for r in rows if r.doc_id in (4, 5, 6, 8)} == {4: 0, 5: 0, 6: 30_000, 8: 0}
     assert all(r.f.spans == [] for r in rows)
