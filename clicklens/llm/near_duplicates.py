@@ -4,9 +4,9 @@ Texts with equal shingle sets are first folded into one representative. Each
 representative then walks down several trees: at a node it follows a few of
 its minwise tokens, so similar texts keep meeting in the same nodes while
 others part. Small nodes are compared exhaustively on whole shingle sets.
-Large nodes branch further. What stays large after the last level (texts
-that are alike in nearly everything) is compared in blocks, so no link is
-given up for size.
+Large nodes branch further. Where texts stay together however often they
+branch (they are alike in nearly everything), all texts of the node before
+are searched by their rarest shingles, so no link is given up for size.
 """
 
 from __future__ import annotations
@@ -37,7 +37,9 @@ LEAF = 256
 LEVELS = 2
 #: Texts of which this share stays together at each level are too alike to part.
 TOGETHER = 0.6
-NODES = "node long, id long, parent long"
+NODES = "node long, id long, parent long, above long"
+#: Slots for counting the shingles of dense groups.
+SLOTS = 1 << 18
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 1 << 64, TOKENS, dtype=np.uint64) | np.uint64(1)
@@ -99,13 +101,17 @@ def _nodes(levels: int, first: bool):
                 own = np.arange(len(tokens))
                 if first:
                     own = np.repeat(own, TREES)
-                    nodes = mix(tokens[:, :TREES] * _FACTORS[:TREES] + _SALTS[:TREES]).ravel()
+                    above = mix(tokens[:, :TREES] * _FACTORS[:TREES] + _SALTS[:TREES]).ravel()
                 else:
-                    nodes = batch["node"].to_numpy().view(np.uint64)
-                rows, nodes = _branch(nodes, tokens[own], levels)
+                    above = batch["node"].to_numpy().view(np.uint64)
+                rows, nodes = _branch(above, tokens[own], levels)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes.view(np.int64)), *(batch[c].take(pa.array(own[rows])) for c in ("id", "size"))],
-                    ["node", "id", "parent"],
+                    [
+                        pa.array(nodes.view(np.int64)),
+                        *(batch[c].take(pa.array(own[rows])) for c in ("id", "size")),
+                        pa.array(above[rows].view(np.int64)),
+                    ],
+                    ["node", "id", "parent", "above"],
                 )
 
     return reach
@@ -170,42 +176,120 @@ def _sizes(nodes: DataFrame) -> DataFrame:
             F.min("id").alias("leader"),
             F.bit_xor(F.xxhash64("id")).alias("members"),
             F.max("parent").alias("parent"),
+            F.max("above").alias("above"),
         )
         .where("size > 1")
     )
     large = F.when(F.col("size") > LEAF, F.col("node")).alias("large")
     once = sizes.groupBy("size", "leader", "members", large).agg(
-        F.min("node").alias("node"), F.max("parent").alias("parent")
+        F.min("node").alias("node"), F.max("parent").alias("parent"), F.max("above").alias("above")
     )
     return written(once.drop("members", "large"), "node-sizes")
 
 
-def _in_blocks(alike: DataFrame, texts: DataFrame) -> DataFrame:
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a task's texts fall into each of a fixed number of slots."""
+    counts = np.zeros(SLOTS, np.int64)
+    for batch in small_batches(batches):
+        for hashes in _sets(batch["text"]):
+            counts += np.bincount(_slots(hashes), minlength=SLOTS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (mix(hashes) % np.uint64(SLOTS)).astype(np.int64)
+
+
+def _rarest(counts: np.ndarray):
+    """A function from texts to so many of their rarest shingles that two linked texts share one.
+
+    Linked texts share at least 75 % of the larger set, so in any common order
+    of shingles the first quarter of both, and one more, have one in common.
+    """
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            rows, found = [], []
+            for row, hashes in enumerate(_sets(batch["text"])):
+                seen = counts[_slots(hashes)]
+                first = np.lexsort((hashes, seen))[: len(hashes) - -(-ALIKE * len(hashes) // 100) + 1]
+                found.append(hashes[first[seen[first] > 1]])
+                rows.append(np.full(len(found[-1]), row))
+            if rows:
+                again = pa.array(np.concatenate(rows))
+                nodes = pa.array(np.concatenate(found).view(np.int64))
+                yield pa.RecordBatch.from_arrays([nodes, batch["id"].take(again), batch["part"].take(again)], ["node", "id", "part"])
+
+    return pick
+
+
+def _by_rare_shingles(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between texts of different parts (id, part) that share one of their rarest shingles.
+
+    Shingles are ordered by counts over a fixed number of slots: a small table,
+    however many texts there are. Few texts share a rare shingle, and those are
+    compared at once. In longer lists the texts outside the largest part are
+    compared with the whole list, block by block.
+    """
+    dense = placed.join(texts, "id").select("id", "part", "text")
+    counts = np.zeros(SLOTS, np.int64)
+    found = dense.mapInArrow(_shingle_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    rare = written(dense.mapInArrow(_rarest(counts), "node long, id long, part long"), "rare-shingles")
+    lists = (
+        rare.groupBy("node")
+        .agg(
+            F.count(F.lit(1)).alias("size"), F.min("id").alias("leader"), F.bit_xor(F.xxhash64("id")).alias("members"),
+            F.min("part").alias("low"), F.max("part").alias("high"),
+        )
+        .where("low != high")
+        .groupBy("size", "leader", "members").agg(F.min("node").alias("node"))
+    )
+    lists = written(lists.select("node", "size"), "rare-lists")
+    links = _compared(rare.join(lists.where(F.col("size") <= LEAF), "node").select("node", "id"), texts)
+    long = rare.join(lists.where(F.col("size") > LEAF), "node")
+    parts_of = long.groupBy("node", "size", "part").agg(F.count(F.lit(1)).alias("n"))
+    main = parts_of.groupBy("node", "size").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.max("n").alias("n"))
+    half = LEAF // 2
+    main = main.select(
+        "node", "main", F.ceil(F.col("size") / half).cast("int").alias("blocks"),
+        F.ceil((F.col("size") - F.col("n")) / half).cast("int").alias("outer"),
+    )
+    long = written(long.join(main, "node").drop("size"), "long-lists")
+
+    def spread(number: str, name: str):
+        return F.explode(F.sequence(F.lit(0), F.col(number) - 1)).alias(name)
+
+    def block(number: str, name: str):
+        return F.pmod(F.xxhash64("id"), number).cast("int").alias(name)
+
+    outside = long.where("part != main").select("node", "id", block("outer", "mine"), spread("blocks", "block"))
+    inside = long.select("node", "id", spread("outer", "mine"), block("blocks", "block"))
+    pairs = outside.unionByName(inside).select(F.xxhash64("node", "mine", "block").alias("node"), "id").distinct()
+    return links.unionByName(_compared(pairs, texts))
+
+
+def _in_dense_groups(alike: DataFrame, texts: DataFrame, sizes: DataFrame) -> DataFrame:
     """Links among texts of large nodes (id, leader) that branching can't part.
 
-    Such nodes overlap, so those with common texts become one group. Each
-    block of a group is compared together with the group's first text. Texts
-    that don't reach it this way are compared with every block of the group.
+    Such nodes overlap, so those with common texts become one group. Blocks of
+    a group are compared together with its shortest text, which joins most near
+    copies. What that leaves apart is searched by rare shingles.
     """
     grouped = components(alike.select(F.col("id").alias("a"), F.col("leader").alias("b")))
     grouped = grouped.select("id", F.col("root").alias("whole"))
     grouped = grouped.unionByName(grouped.select(F.col("whole").alias("id"), "whole").distinct())
-    counts = grouped.groupBy("whole").agg(F.ceil(F.count(F.lit(1)) / (LEAF // 2)).cast("int").alias("blocks"))
-    placed = written(
-        grouped.join(counts, "whole").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")), "alike"
+    grouped = written(grouped.join(sizes, "id"), "dense-groups")
+    groups = grouped.groupBy("whole").agg(
+        F.ceil(F.count(F.lit(1)) / LEAF).cast("int").alias("blocks"), F.min_by("id", F.struct("n_shingles", "id")).alias("shortest")
     )
+    members = grouped.join(groups, "whole").select("whole", "id", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    leaders = placed.where("id = whole").select("id", "whole", every)
-    groups = placed.select("id", "whole", "block").unionByName(leaders).distinct()
-    first = written(_compared(groups.select(F.xxhash64("whole", "block").alias("node"), "id"), texts), "leader-links")
-    reached = first.join(placed, first.a == placed.id).where("b = whole").select("id")
-    apart = placed.join(reached, "id", "left_anti").where("id != whole")
-    left = apart.select("id", "whole", F.col("block").alias("mine"), every)
-    mine = apart.select("whole", F.col("block").alias("mine")).distinct()
-    right = mine.join(placed, "whole").select("id", "whole", "mine", "block")
-    pairs = left.unionByName(right).distinct()
-    second = _compared(pairs.select(F.xxhash64("whole", "mine", "block").alias("node"), "id"), texts)
-    return first.unionByName(second)
+    members = members.unionByName(groups.select("whole", F.col("shortest").alias("id"), every)).distinct()
+    first = written(_compared(members.select(F.xxhash64("whole", "block").alias("node"), "id"), texts), "first-links")
+    placed = grouped.select("id").join(components(first), "id", "left").select("id", F.coalesce("root", "id").alias("part"))
+    return first.unionByName(_by_rare_shingles(written(placed, "dense-parts"), texts))
 
 
 def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -227,28 +311,34 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text") -> Da
         texts.mapInArrow(_sketch, "id long, n_shingles long, set_key binary, tokens binary"), "sketches"
     )
     classes = sketched.where("set_key is not null and id is not null").groupBy("set_key").agg(
-        F.min("id").alias("id"), F.any_value("tokens").alias("tokens"), F.count(F.lit(1)).alias("copies")
+        F.min("id").alias("id"), F.any_value("tokens").alias("tokens"), F.any_value("n_shingles").alias("n_shingles"),
+        F.count(F.lit(1)).alias("copies"),
     )
     texts = texts.where("id is not null")
     nodes = written(
         classes.select("id", "tokens", F.lit(0).cast("long").alias("size")).mapInArrow(_nodes(1, True), NODES), "nodes"
     )
-    members, alike = [], []
+    members, alike, crowded = [], [], None
     while True:
         sizes = _sizes(nodes)
         members.append(nodes.join(sizes.where(F.col("size") <= LEAF), "node").select("node", "id"))
         large = sizes.where(F.col("size") > LEAF)
         together = F.col("size") >= F.col("parent") * TOGETHER**LEVELS
-        alike.append(nodes.drop("parent").join(large.where((F.col("parent") > 0) & together), "node").select("id", "leader"))
-        large = large.where((F.col("parent") == 0) | ~together)
+        if crowded is not None:
+            # A text may leave its like at one branch, so the whole node before counts.
+            before = large.where(together).select(F.col("above").alias("node")).distinct()
+            alike.append(crowded.join(before, "node").select("id", "leader"))
+            large = large.where(~together)
         if large.isEmpty():
             break
-        deeper = nodes.drop("parent").join(large, "node").join(sketched.select("id", "tokens"), "id")
+        crowded = nodes.select("node", "id").join(large.select("node", "size", "leader"), "node")
+        deeper = crowded.join(sketched.select("id", "tokens"), "id")
         nodes = written(deeper.select("node", "id", "tokens", "size").mapInArrow(_nodes(LEVELS, False), NODES).distinct(), "nodes")
     links = _compared(reduce(DataFrame.unionByName, members), texts)
-    alike = written(reduce(DataFrame.unionByName, alike).distinct(), "alike")
-    if not alike.isEmpty():
-        links = links.unionByName(_in_blocks(alike, texts))
+    if alike:
+        alike = written(reduce(DataFrame.unionByName, alike).distinct(), "alike")
+        if not alike.isEmpty():
+            links = links.unionByName(_in_dense_groups(alike, texts, classes.select("id", "n_shingles")))
     roots = components(links)
     grouped = (
         classes.join(roots, "id", "left")

@@ -103,6 +103,31 @@ def test_near_duplicates_of_many_long_copies(spark):
     assert {r.component_id for r in near_duplicates.near_duplicates(df).collect()} == {0}
 
 
+def test_near_duplicates_among_many_texts_with_a_common_passage(spark, monkeypatch):
+    """Texts that share a long passage are alike, but only those that also share their own part are linked."""
+    compared = near_duplicates._compared
+    rows = []
+
+    def counted(members, texts):
+        rows.append(members.count())
+        return compared(members, texts)
+
+    monkeypatch.setattr(near_duplicates, "_compared", counted)
+    common = " ".join(f"common{i}" for i in range(140))
+    work = []
+    for n in (600, 1200):
+        # Every tenth text differs from the one before it in its last word only.
+        own = [i - 1 if i % 10 == 1 else i for i in range(n)]
+        texts = [f"{common} " + " ".join(f"own{o}x{k}" for k in range(60)) + f" end{i}" for i, o in enumerate(own)]
+        df = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
+        rows.clear()
+        got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(df).collect()}
+        assert got == dict(enumerate(own))
+        assert len(rows) > 1
+        work.append(sum(rows))
+    assert work[1] < 2.5 * work[0]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 50), (61, 60), (60, 61), (None, 3)], "a LONG, b LONG")
     got = {r.id: r.root for r in components.components(links).collect()}
