@@ -225,12 +225,12 @@ def _rarest(counts: np.ndarray):
 
 
 def _by_rare_shingles(placed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links between texts of different parts (id, part) that share one of their rarest shingles.
+    """Links between texts of different parts (id, whole, part) that share one of their rarest shingles.
 
     Shingles are ordered by counts over a fixed number of slots: a small table,
     however many texts there are. Few texts share a rare shingle, and those are
-    compared at once. In longer lists the texts outside the largest part are
-    compared with the whole list, block by block.
+    compared at once. Of the texts in longer lists, those outside their group's
+    largest part are compared with all of the group, block by block.
     """
     dense = placed.join(texts, "id").select("id", "part", "text")
     counts = np.zeros(SLOTS, np.int64)
@@ -248,15 +248,15 @@ def _by_rare_shingles(placed: DataFrame, texts: DataFrame) -> DataFrame:
     )
     lists = written(lists.select("node", "size"), "rare-lists")
     links = _compared(rare.join(lists.where(F.col("size") <= LEAF), "node").select("node", "id"), texts)
-    long = rare.join(lists.where(F.col("size") > LEAF), "node")
-    parts_of = long.groupBy("node", "size", "part").agg(F.count(F.lit(1)).alias("n"))
-    main = parts_of.groupBy("node", "size").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.max("n").alias("n"))
+    # Long lists of a group overlap, so each of its texts counts once.
+    long = rare.join(lists.where(F.col("size") > LEAF), "node").select("id").distinct().join(placed, "id")
+    parts_of = long.groupBy("whole", "part").agg(F.count(F.lit(1)).alias("n"))
     half = LEAF // 2
-    main = main.select(
-        "node", "main", F.ceil(F.col("size") / half).cast("int").alias("blocks"),
-        F.ceil((F.col("size") - F.col("n")) / half).cast("int").alias("outer"),
+    main = parts_of.groupBy("whole").agg(
+        F.max_by("part", F.struct("n", "part")).alias("main"), F.ceil(F.sum("n") / half).cast("int").alias("blocks"),
+        F.ceil((F.sum("n") - F.max("n")) / half).cast("int").alias("outer"),
     )
-    long = written(long.join(main, "node").drop("size"), "long-lists")
+    long = written(long.join(main.where("outer > 0"), "whole"), "long-lists")
 
     def spread(number: str, name: str):
         return F.explode(F.sequence(F.lit(0), F.col(number) - 1)).alias(name)
@@ -264,9 +264,9 @@ def _by_rare_shingles(placed: DataFrame, texts: DataFrame) -> DataFrame:
     def block(number: str, name: str):
         return F.pmod(F.xxhash64("id"), number).cast("int").alias(name)
 
-    outside = long.where("part != main").select("node", "id", block("outer", "mine"), spread("blocks", "block"))
-    inside = long.select("node", "id", spread("outer", "mine"), block("blocks", "block"))
-    pairs = outside.unionByName(inside).select(F.xxhash64("node", "mine", "block").alias("node"), "id").distinct()
+    outside = long.where("part != main").select("whole", "id", block("outer", "mine"), spread("blocks", "block"))
+    inside = long.select("whole", "id", spread("outer", "mine"), block("blocks", "block"))
+    pairs = outside.unionByName(inside).select(F.xxhash64("whole", "mine", "block").alias("node"), "id").distinct()
     return links.unionByName(_compared(pairs, texts))
 
 
@@ -288,7 +288,7 @@ def _in_dense_groups(alike: DataFrame, texts: DataFrame, sizes: DataFrame) -> Da
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     members = members.unionByName(groups.select("whole", F.col("shortest").alias("id"), every)).distinct()
     first = written(_compared(members.select(F.xxhash64("whole", "block").alias("node"), "id"), texts), "first-links")
-    placed = grouped.select("id").join(components(first), "id", "left").select("id", F.coalesce("root", "id").alias("part"))
+    placed = grouped.join(components(first), "id", "left").select("id", "whole", F.coalesce("root", "id").alias("part"))
     return first.unionByName(_by_rare_shingles(written(placed, "dense-parts"), texts))
 
 
