@@ -191,6 +191,14 @@ DIMENSIONS = {
     "dim_region": dim_region,
 }
 
+# The report that holds all members of each dimension.
+DIMENSION_SOURCES = {
+    "dim_time": "pvs_by_hour",
+    "dim_browser": "pvs_by_browser",
+    "dim_os": "pvs_by_os",
+    "dim_region": "pvs_by_region",
+}
+
 
 def select_days(df: DataFrame, days: list[str]) -> DataFrame:
     """Restrict a job to given load dates; on a date-partitioned table the

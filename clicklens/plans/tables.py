@@ -156,10 +156,26 @@ def detail_by_address(detail: DataFrame, root: str) -> DataFrame:
 def hits_of_addresses(spark: SparkSession, base: str, wanted: list[str] | None = None, root: str | None = None) -> DataFrame:
     """All detail rows of the given client addresses, by default the ten with most missing pages."""
     stored = detail_by_address(jobs.weblog_detail(spark, base), _root(spark, root))
-    if wanted is None:
-        missing = stored.where("status = 404").groupBy("remote_addr").count()
-        wanted = [r.remote_addr for r in missing.orderBy(F.desc("count"), "remote_addr").limit(10).collect()]
-    return stored.where(F.col("remote_addr").isin(wanted))
+    return stored.where(F.col("remote_addr").isin(_with_missing_pages(stored) if wanted is None else wanted))
+
+
+def _with_missing_pages(detail: DataFrame) -> list[str]:
+    """The ten client addresses that asked for missing pages most often."""
+    missing = detail.where("status = 404").groupBy("remote_addr").count()
+    return [r.remote_addr for r in missing.orderBy(F.desc("count"), "remote_addr").limit(10).collect()]
+
+
+def erase_addresses(spark: SparkSession, base: str, wanted: list[str] | None = None, root: str | None = None) -> DataFrame:
+    """Build the warehouse of the raw log and erase client addresses from all its tables.
+
+    The addresses are by default the ten with most missing pages.  Returns
+    the rows of each table before and after.  The raw log stays as it is.
+    """
+    root, lines = _root(spark, root), jobs.access_log(spark, base)
+    warehouse.warehouse_refresh(lines, jobs.ip_ranges(spark, base), root)
+    warehouse.replaced_table(cleaning.rejected_lines(lines), root, warehouse.REJECTS_TABLE)
+    detail = warehouse.stored_detail(jobs.weblog_detail(spark, base), root)
+    return warehouse.erase_addresses(detail, root, _with_missing_pages(detail) if wanted is None else wanted)
 
 
 def ips_by_date_range(spark: SparkSession, base: str, ranges: list | None = None, root: str | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from clicklens.sources.lines import LINE_KEY
 DETAIL_TABLE = "weblog_detail"
 PAGEVIEWS_TABLE = "pageviews"
 CUBE_TABLE = "traffic_cube"
+REJECTS_TABLE = "rejects"
 
 # Report table → separator of its text export: tab for four, Hive's default
 # separator for the other five.
@@ -92,8 +93,9 @@ def add_to_cube(detail: DataFrame, root: str) -> None:
 
 def row_counts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     """``table_name, row_count`` read back from the stored tables."""
+    # Counting reads no column; naming one lets a table without any files count as empty.
     parts = [
-        spark.read.parquet(table_path(root, n)).agg(F.count(F.lit(1)).alias("row_count"))
+        spark.read.schema("datestr string").parquet(table_path(root, n)).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(n).alias("table_name"), "row_count")
         for n in names
     ]
@@ -242,11 +244,65 @@ def merge_late_report_rows(access_log: DataFrame, ranges: DataFrame, root: str,
         sinks.refresh_table(reports.REPORTS[name](first_detail), table_path(root, table))
 
     days = add_to_detail(cleaning.clean_hits(late), ranges, root)
-    changed = stored_detail(first_detail, root).where(F.col("datestr").isin(days))
-    for name, table in tables.items():
-        path = table_path(root, table)
-        stored = spark.read.parquet(path)
-        kept = stored.where(~_report_day(table).isin(days))
-        merged = cut_lineage(kept.unionByName(reports.REPORTS[name](changed)))
-        sinks.refresh_table(merged, path)
+    renew_report_days(stored_detail(first_detail, root), root, days)
     return row_counts(spark, root, list(tables.values()))
+
+
+def renew_report_days(detail: DataFrame, root: str, days: list[str]) -> None:
+    """Replace the rows of some days in the nine stored reports by those of the stored detail.
+
+    Rows of other days stay as stored, and only the named dates of the detail are read.
+    """
+    changed = reports.select_days(detail, days)
+    for name, report in reports.REPORTS.items():
+        table, _ = reports.REPORT_TABLES[name]
+        fresh = report(changed)
+        path = table_path(root, table)
+        kept = detail.sparkSession.read.schema(fresh.schema).parquet(path).where(~_report_day(table).isin(days))
+        # Checkpointed, since it replaces what it is read from.
+        sinks.refresh_table(cut_lineage(kept.unionByName(fresh)), path)
+
+
+def renew_dimensions(spark: SparkSession, root: str) -> None:
+    """Store the four dimensions anew from the stored reports, which hold all their members."""
+    for name, source in reports.DIMENSION_SOURCES.items():
+        report = spark.read.parquet(table_path(root, reports.REPORT_TABLES[source][0]))
+        sinks.refresh_table(reports.DIMENSIONS[name](report), table_path(root, name))
+
+
+def erase_addresses(detail: DataFrame, root: str, addresses: list[str]) -> DataFrame:
+    """Erase client addresses from all tables of a stored warehouse.
+
+    ``detail`` is the stored detail, beside which lie the dimensions, the
+    reports and the rejected lines.  Addresses compare as exact text; in a
+    rejected line, the address is what stands before the first space.  Only
+    dates with erased rows are written.  Visits are formed per address, so
+    those of other clients stay as they are.
+
+    Returns ``table_name, rows_before, rows_after`` for every table.  Erasing
+    again, or erasing nothing, changes nothing.
+    """
+    spark = detail.sparkSession
+    names = [DETAIL_TABLE, *reports.DIMENSIONS, *[table for table, _ in reports.REPORT_TABLES.values()], REJECTS_TABLE]
+    before = cut_lineage(row_counts(spark, root, names).withColumnRenamed("row_count", "rows_before"))
+
+    rejects_path = table_path(root, REJECTS_TABLE)
+    rejects = spark.read.parquet(rejects_path)
+    in_reject = F.substring_index("value", " ", 1).isin(addresses)
+    if not rejects.where(in_reject).isEmpty():
+        sinks.refresh_table(cut_lineage(rejects.where(~F.coalesce(in_reject, F.lit(False)))), rejects_path)
+
+    erased = F.coalesce(F.col("remote_addr").isin(addresses), F.lit(False))
+    dates = detail.groupBy("datestr").agg(F.count_if(erased).alias("erased"), F.count_if(~erased).alias("kept"))
+    found = dates.where("erased > 0").collect()
+    if found:
+        days = [r.datestr for r in found]
+        path = table_path(root, DETAIL_TABLE)
+        sinks.write_partitions(cut_lineage(reports.select_days(detail, days).where(~erased)), path)
+        for day in [r.datestr for r in found if not r.kept]:
+            # Writing by date leaves dates without rows alone, so an emptied one is replaced by itself.
+            detail.where("false").drop("datestr").write.mode("overwrite").parquet(f"{path}/datestr={day}")
+        renew_report_days(stored_detail(detail, root), root, days)
+        renew_dimensions(spark, root)
+    after = row_counts(spark, root, names).withColumnRenamed("row_count", "rows_after")
+    return before.join(after, "table_name")
