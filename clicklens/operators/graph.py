@@ -42,7 +42,7 @@ def page_rank(
     round reads the previous ranks twice, so the plan doubles per round
     until a checkpoint cuts it; ``checkpoint_every`` keeps it small.
     """
-    edges = edges_from_transitions(transitions)
+    edges = _cut(edges_from_transitions(transitions))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     nodes = edges.select(F.col("src").alias("page")).union(edges.select(F.col("dst").alias("page"))).distinct()

@@ -12,6 +12,8 @@ long session is not collected in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from clicklens.functions import urls
 from clicklens.functions.timeparts import day_of
 from clicklens.operators.sessions import DEFAULT_GAP_SECONDS, neighbor_gaps, sessionize
 from clicklens.operators.traffic import is_crawler
+from clicklens.session import cut_lineage
 from clicklens.sources.lines import LINE_KEY
 
 # Session length buckets of the histogram: (label, lowest hits, highest hits).
@@ -208,9 +211,11 @@ def page_funnel(visits: DataFrame, prefixes: Sequence[str] = DEFAULT_FUNNEL) ->
     A session reaches step i when hits matching prefixes 1..i occur at
     strictly increasing steps.  The earliest qualifying step is found stage
     by stage: matching hits join the sessions that reached the previous
-    stage (one row per session) and keep the first later match.
+    stage (one row per session) and keep the first later match.  Matching
+    hits are stored first, so the visits are formed once for all steps.
     """
-    v = with_page(visits).select("session", "step", "page")
+    in_funnel = reduce(or_, [F.col("page").startswith(prefix) for prefix in prefixes])
+    v = cut_lineage(with_page(visits).where(in_funnel).select("session", "step", "page"))
     reached = None
     counts = []
     for i, prefix in enumerate(prefixes, start=1):
@@ -234,9 +239,10 @@ def page_pair_rules(visits: DataFrame, min_support: float = 0.001, min_count: in
 
     Only pages in at least ``max(min_count, min_support * N)`` sessions can
     be in a qualifying pair, so sessions are cut to those pages before pairs
-    are formed (the a-priori rule).
+    are formed (the a-priori rule).  The sessions' pages are stored first,
+    since several steps read them.
     """
-    sp = with_page(visits).select("session", "page").distinct()
+    sp = cut_lineage(with_page(visits).select("session", "page").distinct())
     n_sessions = sp.select("session").distinct().count()
     threshold = max(float(min_count), min_support * n_sessions)
     page_counts = sp.groupBy("page").agg(_n().alias("n_page"))

@@ -46,6 +46,12 @@ def test_sessions_shuffle_hits_by_client_and_bucket(spark):
     assert "BroadcastHashJoin" in plan
 
 
+@pytest.mark.parametrize("name", ["page_funnel", "page_pair_rules"])
+def test_visits_are_formed_once_for_all_steps(spark, data_dir, name):
+    plan = plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert "FileScan" not in plan and "ExistingRDD" in plan
+
+
 def test_detail_for_dates_reads_only_those_dates(spark, data_dir, tmp_path):
     df = jobs.detail_for_dates(spark, f"{data_dir}/sf0.001", days=["2025-11-04"], root=str(tmp_path / "wh"))
     plan = plan_of(df)
