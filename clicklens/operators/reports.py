@@ -70,11 +70,11 @@ def dim_region(detail: DataFrame, days: list[str] | None = None) -> DataFrame:
 def join_dimension(detail: DataFrame, dim: DataFrame, keys: list[str]) -> DataFrame:
     """Restrict the fact to the members of a dimension.
 
-    A semi join: it adds no columns and never multiplies rows.  Dimensions
-    are distinct values of low-cardinality columns; adaptive execution
-    broadcasts them when their measured size allows.
+    A semi join: it adds no columns and never multiplies rows.  The members
+    are distinct values of low-cardinality columns, so they are broadcast.
+    Shuffled by such a column, the fact would land in a few tasks.
     """
-    return detail.join(dim, keys, "left_semi")
+    return detail.join(F.broadcast(dim.select(*keys).distinct()), keys, "left_semi")
 
 
 # ---- reports ----------------------------------------------------------------

@@ -84,3 +84,15 @@ def test_delimited_round_trip(spark, tmp_path):
     hive = str(tmp_path / "hive")
     sinks.export_delimited(df.where(F.col("k") == 4), hive, sep=sinks.HIVE_SEPARATOR)
     assert spark.read.text(hive).collect()[0].value == "4\x0101"
+
+
+def test_members_are_looked_up_without_shuffling_the_detail(spark):
+    d = detail(spark, [row("a", "s1", "00"), row("b", "s2", "01", browser="Opera"), row("c", "s3", "01", browser=None)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = reports.join_dimension(d, d.select("browser").where("browser is null or browser = 'Opera'"), ["browser"])
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert [r.remote_addr for r in kept.collect()] == ["b"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
