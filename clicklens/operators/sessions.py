@@ -26,6 +26,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.functions.logline import HIT_FIELDS
+from clicklens.operators.cleaning import parsed_lines
+from clicklens.sources.lines import LINE_KEY
+
 DEFAULT_GAP_SECONDS = 1800
 DEFAULT_BUCKET_SECONDS = 3600
 ORDER_TIEBREAK = ("source_file", "line_no")
@@ -222,3 +226,18 @@ def sessionize(
         "stay_seconds": F.when(stays, F.col("gap_after")).cast("bigint"),
         **{f"next_{c}": F.when(stays, F.col(f"next_{c}")) for c in carry_next},
     }).drop("gap_before", "gap_after", "client_rank", "session_first_rank")
+
+
+def hits_by_client(access_log: DataFrame, fields: Sequence[str] = HIT_FIELDS, keys: Sequence[str] = ("ip",)) -> DataFrame:
+    """Accepted hits of an access log, one per distinct line, lying together by client and hour.
+
+    ``fields`` must hold ``ts`` and the client's ``keys``.  The hour is added
+    as ``slice``.  Lines are dealt out before repeats are dropped, so one
+    shuffle serves both that and :func:`sessionize` with ``null_keys=False``.
+    """
+    hour = F.floor(epoch_seconds(F.col("ts")) / F.lit(DEFAULT_BUCKET_SECONDS)) * DEFAULT_BUCKET_SECONDS
+    hits = parsed_lines(access_log, fields).where("reject_reason is null").select(*LINE_KEY, *fields, hour.alias(SLICE))
+    # True of every hit.  Joins on these columns would add it on one side only, and shuffle each side for itself.
+    for key in [*keys, SLICE]:
+        hits = hits.where(F.col(key).isNotNull())
+    return hits.repartition(*keys, SLICE).groupBy(*hits.columns).agg(F.count(F.lit(1)).alias("copies")).drop("copies")

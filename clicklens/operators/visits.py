@@ -71,16 +71,16 @@ def session_summary(visits: DataFrame) -> DataFrame:
     )
 
 
-def session_summary_by_agent(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+def session_summary_by_agent(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS, null_keys: bool = True) -> DataFrame:
     """One row per session of an address and agent, with the address-only session it lies in.
 
     All hits of such a session lie in one address-only session, since a gap
     between hits of the address is never longer than one between hits of the agent.
     """
-    by_address = sessionize(hits, gap_seconds=gap_seconds).select(
-        *LINE_KEY, "ip", "user_agent", "ts", "request_url", F.col("session").alias("address_session")
+    by_address = sessionize(hits, gap_seconds=gap_seconds, null_keys=null_keys).select(
+        *hits.columns, F.col("session").alias("address_session")
     )
-    by_agent = with_page(sessionize(by_address, keys=("ip", "user_agent"), gap_seconds=gap_seconds))
+    by_agent = with_page(sessionize(by_address, keys=("ip", "user_agent"), gap_seconds=gap_seconds, null_keys=null_keys))
     return (
         by_agent.groupBy("ip", "user_agent", "session_start")
         .agg(

@@ -103,7 +103,7 @@ def load_visit_files(spark: SparkSession, base: str, root: str | None = None) ->
 
 def build_weblog_detail(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The weblog detail of the raw log, stored by date."""
-    return warehouse.write_detail(jobs.weblog_detail(spark, base), _root(spark, root))
+    return warehouse.write_detail(jobs.weblog_detail(spark, base), _root(spark, root), spread=False)
 
 
 def weblog_detail_from_visits(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
@@ -115,7 +115,7 @@ def backfill_cleaned_hits(spark: SparkSession, base: str, root: str | None = Non
     """The stored weblog detail of the raw log with an archive of cleaned hits added."""
     root = _root(spark, root)
     detail = jobs.weblog_detail(spark, base)
-    stored = warehouse.write_detail(detail.select(F.lit("log").alias("source"), *detail.columns), root)
+    stored = warehouse.write_detail(detail.select(F.lit("log").alias("source"), *detail.columns), root, spread=False)
     hits, malformed = delimited.read_cleaned_hits(read_table(spark, f"{base}/hit_lines.parquet"))
     set_aside = warehouse.replaced_table(malformed, root, "archive_malformed")
     _report(set_aside.groupBy("reason").count(), "malformed archive rows")
@@ -131,7 +131,7 @@ def shareable_detail(spark: SparkSession, base: str, secret: bytes | None = None
     """
     shared = sharing.shareable_detail(jobs.weblog_detail(spark, base), secret or secrets.token_bytes(32))
     path = warehouse.table_path(_root(spark, root), "shareable_detail")
-    sinks.write_partitions(shared, path)
+    sinks.write_partitions(shared, path, spread=False)
     return sinks.read_partitions(spark, path, schema=shared.schema)
 
 

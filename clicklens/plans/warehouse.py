@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import cleaning, detail as detail_ops, reports
-from clicklens.operators.sessions import DEFAULT_GAP_SECONDS, sessionize
+from clicklens.operators.sessions import DEFAULT_GAP_SECONDS, hits_by_client, sessionize
 from clicklens.session import cut_lineage
 from clicklens.sources import sinks
 from clicklens.sources.delimited import load_visits
@@ -47,8 +47,7 @@ def table_path(root: str, name: str) -> str:
 
 def detail_from_log(access_log: DataFrame, ranges: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Weblog detail from raw log lines: clean, sessionize, enrich."""
-    hits = cleaning.clean_hits(access_log)
-    visits = sessionize(hits, gap_seconds=gap_seconds)
+    visits = sessionize(hits_by_client(access_log), gap_seconds=gap_seconds, null_keys=False)
     return detail_ops.weblog_detail(detail_ops.pageviews(visits), ranges)
 
 
@@ -102,10 +101,13 @@ def row_counts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_detail(detail: DataFrame, root: str) -> DataFrame:
-    """Write the detail by date (replacing only dates present) and read it back."""
+def write_detail(detail: DataFrame, root: str, spread: bool = True) -> DataFrame:
+    """Write the detail by date (replacing only dates present) and read it back.
+
+    A detail from :func:`detail_from_log` needs no ``spread``: its rows lie by client and hour.
+    """
     path = table_path(root, DETAIL_TABLE)
-    sinks.write_partitions(detail, path)
+    sinks.write_partitions(detail, path, spread=spread)
     return sinks.read_partitions(detail.sparkSession, path, schema=detail.schema)
 
 
@@ -171,7 +173,7 @@ def warehouse_refresh(access_log: DataFrame, ranges: DataFrame, root: str) -> Da
     Returns one row per table with the rows it holds after the run.
     Rerunning replaces the same tables and detail dates.
     """
-    stored = write_detail(detail_from_log(access_log, ranges), root)
+    stored = write_detail(detail_from_log(access_log, ranges), root, spread=False)
     names = write_reports(stored, root)
     return row_counts(access_log.sparkSession, root, [DETAIL_TABLE, *names])
 
@@ -217,7 +219,7 @@ def rerun_late_dates(access_log: DataFrame, ranges: DataFrame, root: str, cutoff
     written.  Returns ``datestr, rows`` of the final table.
     """
     before, late = split_by_arrival(access_log, cutoff)
-    first = write_detail(detail_from_log(before, ranges), root)
+    first = write_detail(detail_from_log(before, ranges), root, spread=False)
     add_to_detail(cleaning.clean_hits(late), ranges, root)
     return stored_detail(first, root).groupBy("datestr").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -238,7 +240,7 @@ def merge_late_report_rows(access_log: DataFrame, ranges: DataFrame, root: str,
     """
     spark = access_log.sparkSession
     before, late = split_by_arrival(access_log, cutoff)
-    first_detail = write_detail(detail_from_log(before, ranges), root)
+    first_detail = write_detail(detail_from_log(before, ranges), root, spread=False)
     tables = {name: reports.REPORT_TABLES[name][0] for name in reports.REPORTS}
     for name, table in tables.items():
         sinks.refresh_table(reports.REPORTS[name](first_detail), table_path(root, table))

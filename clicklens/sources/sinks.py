@@ -26,6 +26,7 @@ def write_partitions(
     partition_col: str = "datestr",
     writers_per_date: int = DEFAULT_WRITERS_PER_DATE,
     max_records_per_file: int = 5_000_000,
+    spread: bool = True,
 ) -> None:
     """Replace the partitions of the dates present in ``df``; keep the rest.
 
@@ -33,13 +34,14 @@ def write_partitions(
     deterministic hash of the line key, or of the whole row when there is no
     line key (stable when a task is retried), so one
     busy date is not written by a single task; adaptive execution merges the
-    small groups of small inputs, which keeps the file count low.
+    small groups of small inputs, which keeps the file count low.  Rows that
+    lie evenly already are written where they are, without ``spread``.
     """
     key = [c for c in ("source_file", "line_no") if c in df.columns] or df.columns
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(writers_per_date))
+    rows = df.repartition(F.col(partition_col), salt) if spread else df
     (
-        df.repartition(F.col(partition_col), salt)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(partition_col)

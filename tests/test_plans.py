@@ -57,3 +57,16 @@ def test_detail_for_dates_reads_only_those_dates(spark, data_dir, tmp_path):
     plan = plan_of(df)
     assert "PartitionFilters: [isnotnull(datestr" in plan and "2025-11-04" in plan
     assert {r.datestr for r in df.select("datestr").distinct().collect()} <= {"2025-11-04"}
+
+
+def test_the_log_is_dealt_out_once_for_repeats_and_visits(spark, data_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.sessionize_hits(spark, f"{data_dir}/sf0.001")
+        df.collect()
+        plan = plan_of(df).split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One shuffle of the hits, read twice, and two of the summary.
+    assert plan.count("- Exchange hashpartitioning") == 3 and plan.count("ReusedExchange") == 1
