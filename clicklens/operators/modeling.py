@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clicklens.functions import urls
 from clicklens.functions.timeparts import day_of
 from clicklens.operators.traffic import hourly_counts, is_crawler, is_static
+from clicklens.session import cut_lineage
 
 
 def _n():
@@ -123,7 +124,8 @@ def session_features(visits: DataFrame) -> DataFrame:
 def session_clusters(visits: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means clusters of visits over scaled log length, log duration,
     log pages and the start hour on the clock circle."""
-    feats = session_features(visits).withColumns({
+    # Stored, since fitting the scaler and the clusters and assigning visits each read them.
+    feats = cut_lineage(session_features(visits)).withColumns({
         "f_hits": F.log1p("hits"),
         "f_duration": F.log1p("duration_seconds"),
         "f_pages": F.log1p("pages"),

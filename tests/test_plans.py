@@ -70,3 +70,7 @@ def test_the_log_is_dealt_out_once_for_repeats_and_visits(spark, data_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     # One shuffle of the hits, read twice, and two of the summary.
     assert plan.count("- Exchange hashpartitioning") == 3 and plan.count("ReusedExchange") == 1
+
+
+def test_clusters_read_the_stored_visits(spark, data_dir):
+    assert "FileScan" not in plan_of(jobs.session_clusters(spark, f"{data_dir}/sf0.001"))
