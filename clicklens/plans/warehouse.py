@@ -11,11 +11,11 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.operators import cleaning, detail as detail_ops, reports
-from clicklens.operators.sessions import DEFAULT_GAP_SECONDS, hits_by_client, sessionize
+from clicklens.operators.sessions import DEFAULT_GAP_SECONDS, hits_by_client, session_id, sessionize
 from clicklens.session import cut_lineage
 from clicklens.sources import sinks
 from clicklens.sources.delimited import load_visits
@@ -25,6 +25,8 @@ DETAIL_TABLE = "weblog_detail"
 PAGEVIEWS_TABLE = "pageviews"
 CUBE_TABLE = "traffic_cube"
 REJECTS_TABLE = "rejects"
+# Up to so many changed visits, at about 100 bytes each, are broadcast to the rows that hold them.
+BROADCAST_VISITS = 1_000_000
 
 # Report table → separator of its text export: tab for four, Hive's default
 # separator for the other five.
@@ -133,32 +135,63 @@ def replaced_table(df: DataFrame, root: str, name: str) -> DataFrame:
     return stored.orderBy(*[F.desc(c) if c in reports.LARGEST_FIRST else c for c in order]) if order else stored
 
 
-def add_to_detail(hits: DataFrame, ranges: DataFrame, root: str, source: str | None = None, gap_seconds: int = DEFAULT_GAP_SECONDS) -> list[str]:
+def visit_changes(stored: DataFrame, added: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """``visit, session, begin, end`` of the visits that get another session when two details are put together.
+
+    Visits of an address that overlap, or lie at most ``gap_seconds`` apart,
+    become one.  Only each visit's first and last time are compared, so the
+    work of an address is bounded by its visits, not by its hits.  Addresses
+    without added rows keep their sessions.
+    """
+    spans = [
+        rows.groupBy("remote_addr", "remote_user").agg(
+            F.min("time_local").alias("begin"), F.max("time_local").alias("end"), F.lit(new).alias("new")
+        )
+        for rows, new in ((stored, False), (added, True))
+    ]
+    client = Window.partitionBy("remote_addr")
+    until = client.orderBy("begin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ended = F.max("end").over(until.rowsBetween(Window.unboundedPreceding, -1))
+    apart = ended.isNull() | (F.timestamp_diff("SECOND", ended, F.col("begin")) > gap_seconds)
+    joined = spans[0].unionByName(spans[1]).withColumns({"apart": apart, "grows": F.max("new").over(client)})
+    start = F.max(F.when(F.col("apart"), F.col("begin"))).over(until)
+    renewed = joined.withColumn("start", start).withColumn("session", session_id(["remote_addr"], F.col("start")))
+    changed = renewed.where(F.col("grows") & ~F.col("remote_user").eqNullSafe(F.col("session")))
+    return changed.groupBy(F.col("remote_user").alias("visit"), "session").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+
+
+def add_to_detail(hits: DataFrame, ranges: DataFrame, root: str, source: str | None = None, gap_seconds: int = DEFAULT_GAP_SECONDS,
+                  null_keys: bool = True) -> list[str]:
     """Add hits to the stored detail and return the dates that changed.
 
-    A new hit may join or extend a stored visit of its address, so the visits
-    of just these addresses are formed anew.  Only dates that hold a new row
-    or a changed visit are written.  Hits that are already stored are
-    skipped, so adding them again changes nothing.  ``source`` marks the new
-    rows in a table with a ``source`` column.
+    The new hits form visits, which may join or extend stored visits of their
+    address.  Only dates that hold a new row or a changed visit are written.
+    Hits that are already stored are skipped, so adding them again changes
+    nothing.  ``source`` marks the new rows in a table with a ``source``
+    column.  ``null_keys=False`` tells that no hit lacks its address.
     """
     path = table_path(root, DETAIL_TABLE)
-    added = detail_ops.weblog_detail(detail_ops.pageviews(detail_ops.without_visits(hits)), ranges)
-    key = LINE_KEY
-    if source is not None:
-        added, key = added.select(F.lit(source).alias("source"), *added.columns), ["source", *LINE_KEY]
-    stored = stored_detail(added, root)
-    added = cut_lineage(added.join(stored.select(key), key, "left_anti"))
-    known = stored.join(added.select("remote_addr").distinct(), "remote_addr", "left_semi")
-    visits = sessionize(known.unionByName(added), ["remote_addr"], gap_seconds, "time_local", key)
-    changed = ~F.col("remote_user").eqNullSafe(F.col("session"))
-    renewed = visits.where(changed).withColumn("remote_user", F.col("session")).select(stored.columns)
-    renewed = cut_lineage(renewed)
-    days = sorted(r.datestr for r in renewed.select("datestr").distinct().collect())
+
+    def detail(visits: DataFrame) -> DataFrame:
+        rows = detail_ops.weblog_detail(detail_ops.pageviews(visits), ranges)
+        return rows if source is None else rows.select(F.lit(source).alias("source"), *rows.columns)
+
+    stored = stored_detail(detail(detail_ops.without_visits(hits)), root)
+    known = stored if source is None else stored.where(F.col("source") == source)
+    new = hits.join(known.select(LINE_KEY), LINE_KEY, "left_anti")
+    added = cut_lineage(detail(sessionize(new, gap_seconds=gap_seconds, null_keys=null_keys)))
+    changes = cut_lineage(visit_changes(stored, added, gap_seconds))
+    touched = changes.select(F.explode(F.sequence(F.to_date("begin"), F.to_date("end"))).alias("day")).select(F.col("day").cast("string").alias("datestr"))
+    days = sorted(r.datestr for r in added.select("datestr").union(touched).distinct().collect())
     if days:
-        kept = stored.where(F.col("datestr").isin(days)).join(renewed.select(key), key, "left_anti")
-        # Checkpointed, since the folder that the kept rows come from is overwritten.
-        sinks.write_partitions(cut_lineage(kept.select(stored.columns).unionByName(renewed)), path)
+        sessions = changes.select("visit", "session")
+        if changes.count() <= BROADCAST_VISITS:
+            sessions = F.broadcast(sessions)
+        rows = stored.where(F.col("datestr").isin(days)).unionByName(added)
+        renewed = rows.join(sessions, F.col("remote_user") == F.col("visit"), "left")
+        renewed = renewed.withColumn("remote_user", F.coalesce("session", "remote_user")).select(stored.columns)
+        # Dates are replaced when all rows are written, so they can be read until then.
+        sinks.write_partitions(renewed, path, spread=False)
     return days
 
 
@@ -220,7 +253,7 @@ def rerun_late_dates(access_log: DataFrame, ranges: DataFrame, root: str, cutoff
     """
     before, late = split_by_arrival(access_log, cutoff)
     first = write_detail(detail_from_log(before, ranges), root, spread=False)
-    add_to_detail(cleaning.clean_hits(late), ranges, root)
+    add_to_detail(cleaning.clean_hits(late), ranges, root, null_keys=False)
     return stored_detail(first, root).groupBy("datestr").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -242,10 +275,11 @@ def merge_late_report_rows(access_log: DataFrame, ranges: DataFrame, root: str,
     before, late = split_by_arrival(access_log, cutoff)
     first_detail = write_detail(detail_from_log(before, ranges), root, spread=False)
     tables = {name: reports.REPORT_TABLES[name][0] for name in reports.REPORTS}
-    for name, table in tables.items():
-        sinks.refresh_table(reports.REPORTS[name](first_detail), table_path(root, table))
+    built = build_reports(first_detail)
+    for table in tables.values():
+        sinks.refresh_table(built[table], table_path(root, table))
 
-    days = add_to_detail(cleaning.clean_hits(late), ranges, root)
+    days = add_to_detail(cleaning.clean_hits(late), ranges, root, null_keys=False)
     renew_report_days(stored_detail(first_detail, root), root, days)
     return row_counts(spark, root, list(tables.values()))
 
@@ -255,10 +289,10 @@ def renew_report_days(detail: DataFrame, root: str, days: list[str]) -> None:
 
     Rows of other days stay as stored, and only the named dates of the detail are read.
     """
-    changed = reports.select_days(detail, days)
-    for name, report in reports.REPORTS.items():
+    built = build_reports(reports.select_days(detail, days))
+    for name in reports.REPORTS:
         table, _ = reports.REPORT_TABLES[name]
-        fresh = report(changed)
+        fresh = built[table]
         path = table_path(root, table)
         kept = detail.sparkSession.read.schema(fresh.schema).parquet(path).where(~_report_day(table).isin(days))
         # Checkpointed, since it replaces what it is read from.
@@ -300,7 +334,8 @@ def erase_addresses(detail: DataFrame, root: str, addresses: list[str]) -> DataF
     if found:
         days = [r.datestr for r in found]
         path = table_path(root, DETAIL_TABLE)
-        sinks.write_partitions(cut_lineage(reports.select_days(detail, days).where(~erased)), path)
+        # Dates are replaced when all rows are written, so they can be read until then.
+        sinks.write_partitions(reports.select_days(detail, days).where(~erased), path, spread=False)
         for day in [r.datestr for r in found if not r.kept]:
             # Writing by date leaves dates without rows alone, so an emptied one is replaced by itself.
             detail.where("false").drop("datestr").write.mode("overwrite").parquet(f"{path}/datestr={day}")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clicklens.operators.sessions import sessionize
 from clicklens.plans import jobs
+from clicklens.plans.warehouse import visit_changes
 
 JOBS = [
     "parse_access_log", "geo_lookup", "sessionize_hits", "visits_from_hits", "weblog_detail", "pvs_by_hour",
@@ -74,3 +75,17 @@ def test_the_log_is_dealt_out_once_for_repeats_and_visits(spark, data_dir):
 
 def test_clusters_read_the_stored_visits(spark, data_dir):
     assert "FileScan" not in plan_of(jobs.session_clusters(spark, f"{data_dir}/sf0.001"))
+
+
+def test_visits_that_touch_become_one(spark):
+    # Made-up visits: the added one lies between two stored ones of its client; the other client has none.
+    rows = "remote_addr string, remote_user string, time_local string"
+
+    def detail(*visits):
+        found = [(ip, f"{ip}@2025-11-03 {begin}", f"2025-11-03 {at}") for ip, begin, *times in visits for at in (begin, *times)]
+        return spark.createDataFrame(found, rows).withColumn("time_local", F.col("time_local").cast("timestamp_ntz"))
+
+    stored = detail(("a", "10:00:00", "10:20:00"), ("a", "11:10:00"), ("a", "15:00:00"), ("b", "10:00:00"), ("b", "10:10:00"))
+    changes = visit_changes(stored, detail(("a", "10:45:00", "10:50:00")))
+    first = "a@2025-11-03 10:00:00"
+    assert {(r.visit, r.session) for r in changes.collect()} == {("a@2025-11-03 10:45:00", first), ("a@2025-11-03 11:10:00", first)}
