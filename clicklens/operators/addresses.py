@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.ip import ip_number
+from clicklens.session import cut_lineage
 
 
 def address_bitmaps(hits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(date, block, bitmap)`` of plain IPv4 addresses, and ``(date, ip)`` of all other texts."""
     seen = hits.select(F.col("ts").cast("date").alias("date"), "ip").distinct().withColumn("number", ip_number(F.col("ip")))
+    # Stored, as both results read it.  All dates of a block lie together, so that bitmaps, which are much larger, are never shuffled here.
+    seen = cut_lineage(seen).withColumn("block", F.bitmap_bucket_number("number"))
     octets = [F.shiftright("number", shift) % 256 for shift in (24, 16, 8, 0)]
     plain = F.coalesce(F.concat_ws(".", *octets) == F.col("ip"), F.lit(False))
-    bits = seen.where(plain).groupBy("date", F.bitmap_bucket_number("number").alias("block")).agg(
+    bits = seen.where(plain).repartition("block").groupBy("date", "block").agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap")
     )
     return bits, seen.where(~plain).select("date", "ip")

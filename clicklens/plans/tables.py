@@ -143,7 +143,7 @@ def detail_by_address(detail: DataFrame, root: str) -> DataFrame:
     takes several files.
     """
     spark, path = detail.sparkSession, warehouse.table_path(root, "detail_by_address")
-    stored = warehouse.write_detail(detail, root)
+    stored = warehouse.write_detail(detail, root, spread=False)
     files = max(1, -(-stored.count() // 1_000_000), spark.sparkContext.defaultParallelism)
     (
         stored.repartitionByRange(files, "remote_addr", *LINE_KEY).sortWithinPartitions("remote_addr")
@@ -181,7 +181,9 @@ def erase_addresses(spark: SparkSession, base: str, wanted: list[str] | None = N
 def ips_by_date_range(spark: SparkSession, base: str, ranges: list | None = None, root: str | None = None) -> DataFrame:
     """Distinct client addresses in ranges of dates, from bitmaps stored for each date."""
     root = _root(spark, root)
-    bitmaps, others = addresses.address_bitmaps(jobs.hits(spark, base, "ts", "ip"))
+    # An address counts once a date, so repeats of its lines make no difference.
+    hits = cleaning.parsed_lines(jobs.access_log(spark, base), ["ts", "ip"]).where("reject_reason is null")
+    bitmaps, others = addresses.address_bitmaps(hits)
     bitmaps, others = warehouse.replaced_table(bitmaps, root, "address_bitmaps"), warehouse.replaced_table(others, root, "address_texts")
     return addresses.addresses_in_ranges(bitmaps, others, ranges)
 

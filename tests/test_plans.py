@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clicklens.operators.addresses import address_bitmaps
 from clicklens.operators.sessions import sessionize
 from clicklens.plans import jobs
 from clicklens.plans.warehouse import visit_changes
@@ -77,6 +78,13 @@ def test_clusters_read_the_stored_visits(spark, data_dir):
     assert "FileScan" not in plan_of(jobs.session_clusters(spark, f"{data_dir}/sf0.001"))
 
 
+def test_addresses_are_shuffled_and_not_their_bitmaps(spark):
+    hits = spark.sql("select timestamp_ntz'2025-11-03 10:00:00' as ts, '10.0.0.1' as ip")
+    bitmaps, _ = address_bitmaps(hits)
+    plan = plan_of(bitmaps)
+    assert plan.count("Exchange") == 1 and plan.index("partial_bitmap") < plan.index("Exchange")
+
+
 def test_visits_that_touch_become_one(spark):
     # Made-up visits: the added one lies between two stored ones of its client; the other client has none.
     rows = "remote_addr string, remote_user string, time_local string"
