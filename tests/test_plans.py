@@ -78,6 +78,11 @@ def test_clusters_read_the_stored_visits(spark, data_dir):
     assert "FileScan" not in plan_of(jobs.session_clusters(spark, f"{data_dir}/sf0.001"))
 
 
+def test_log_lines_are_shuffled_before_a_task_collects_them(spark, data_dir):
+    plan = plan_of(jobs.dedupe_access_log(spark, f"{data_dir}/sf0.001"))
+    assert plan.index("partial_count") < plan.index("Exchange hashpartitioning")
+
+
 def test_addresses_are_shuffled_and_not_their_bitmaps(spark):
     hits = spark.sql("select timestamp_ntz'2025-11-03 10:00:00' as ts, '10.0.0.1' as ip")
     bitmaps, _ = address_bitmaps(hits)
