@@ -7,6 +7,7 @@ from clicklens.operators.addresses import address_bitmaps
 from clicklens.operators.sessions import sessionize
 from clicklens.plans import jobs
 from clicklens.plans.warehouse import visit_changes
+from clicklens.sources.lines import dedupe_lines
 
 JOBS = [
     "parse_access_log", "geo_lookup", "sessionize_hits", "visits_from_hits", "weblog_detail", "pvs_by_hour",
@@ -83,6 +84,17 @@ def test_log_lines_are_shuffled_before_a_task_collects_them(spark, data_dir):
     assert plan.index("partial_count") < plan.index("Exchange hashpartitioning")
 
 
+def test_parts_of_log_lines_are_not_merged(spark):
+    lines = spark.range(2000).selectExpr("string(id % 7) as source_file", "id as line_no", "string(id) as value")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        rows = dedupe_lines(lines).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(rows) == 23 and sum(r["count"] for r in rows) == 2000
+
+
 def test_addresses_are_shuffled_and_not_their_bitmaps(spark):
     hits = spark.sql("select timestamp_ntz'2025-11-03 10:00:00' as ts, '10.0.0.1' as ip")
     bitmaps, _ = address_bitmaps(hits)
