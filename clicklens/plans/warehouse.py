@@ -191,7 +191,7 @@ def add_to_detail(hits: DataFrame, ranges: DataFrame, root: str, source: str | N
         renewed = rows.join(sessions, F.col("remote_user") == F.col("visit"), "left")
         renewed = renewed.withColumn("remote_user", F.coalesce("session", "remote_user")).select(stored.columns)
         # Dates are replaced when all rows are written, so they can be read until then.
-        sinks.write_partitions(renewed, path, spread=False)
+        sinks.write_partitions(renewed, path)
     return days
 
 
@@ -335,7 +335,7 @@ def erase_addresses(detail: DataFrame, root: str, addresses: list[str]) -> DataF
         days = [r.datestr for r in found]
         path = table_path(root, DETAIL_TABLE)
         # Dates are replaced when all rows are written, so they can be read until then.
-        sinks.write_partitions(reports.select_days(detail, days).where(~erased), path, spread=False)
+        sinks.write_partitions(reports.select_days(detail, days).where(~erased), path)
         for day in [r.datestr for r in found if not r.kept]:
             # Writing by date leaves dates without rows alone, so an emptied one is replaced by itself.
             detail.where("false").drop("datestr").write.mode("overwrite").parquet(f"{path}/datestr={day}")

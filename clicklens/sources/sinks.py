@@ -17,29 +17,22 @@ HIVE_SEPARATOR = "\x01"
 NULL_TEXT = "\\N"
 
 
-DEFAULT_WRITERS_PER_DATE = 1024
-
-
 def write_partitions(
     df: DataFrame,
     path: str,
     partition_col: str = "datestr",
-    writers_per_date: int = DEFAULT_WRITERS_PER_DATE,
     max_records_per_file: int = 5_000_000,
     spread: bool = True,
 ) -> None:
     """Replace the partitions of the dates present in ``df``; keep the rest.
 
-    Rows are spread over up to ``writers_per_date`` tasks per date by a
-    deterministic hash of the line key, or of the whole row when there is no
-    line key (stable when a task is retried), so one
-    busy date is not written by a single task; adaptive execution merges the
-    small groups of small inputs, which keeps the file count low.  Rows that
-    lie evenly already are written where they are, without ``spread``.
+    Rows are gathered by date first, since every task writes a file for each
+    date that it holds.  Adaptive execution gives a busy date several tasks and
+    small dates one together, so the number of files follows the size of the
+    data.  Rows that lie in few tasks already are written where they are,
+    without ``spread``.
     """
-    key = [c for c in ("source_file", "line_no") if c in df.columns] or df.columns
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(writers_per_date))
-    rows = df.repartition(F.col(partition_col), salt) if spread else df
+    rows = df.hint("rebalance", partition_col) if spread else df
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -1,8 +1,11 @@
 """Reports over a small detail, and the sinks' round trips."""
 
+from glob import glob
+
 from pyspark.sql import functions as F
 
-from clicklens.operators import reports
+from clicklens.operators import detail as detail_ops, reports
+from clicklens.plans import warehouse
 from clicklens.sources import sinks
 
 COLS = "remote_addr STRING, remote_user STRING, year STRING, month STRING, day STRING, hour STRING, " \
@@ -70,6 +73,23 @@ def test_partition_rewrite_keeps_other_days(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(datestr" in plan and pruned.count() == 1
 
 
+def test_small_dates_get_one_file_however_many_tasks_hold_their_rows(spark, tmp_path):
+    ranges = spark.createDataFrame([], "ip_start bigint, ip_end bigint, province string, city string")
+    times = "timestamp_ntz'2025-11-03 10:00:00' + make_interval(0, 0, 0, cast(id % 3 as int)) as ts"
+    fields = "'GET' as method, 'HTTP/1.1' as protocol, 200 as status, 1 as bytes, 'a/1' as user_agent, '/' as request_url, '-' as from_url"
+
+    def hits(first, last):
+        lines = spark.range(first, last, 1, 8).selectExpr("'f' as source_file", "id as line_no", times, "concat('10.0.0.', id) as ip")
+        return lines.selectExpr("*", *fields.split(", "))
+
+    root = str(tmp_path)
+    warehouse.write_detail(detail_ops.weblog_detail(detail_ops.pageviews(detail_ops.without_visits(hits(0, 40))), ranges), root)
+    assert len(warehouse.add_to_detail(hits(40, 80), ranges, root)) == 3
+    for day in ("2025-11-03", "2025-11-04", "2025-11-05"):
+        assert len(glob(f"{root}/{warehouse.DETAIL_TABLE}/datestr={day}/*.parquet")) == 1
+    assert spark.read.parquet(f"{root}/{warehouse.DETAIL_TABLE}").count() == 80
+
+
 def test_delimited_round_trip(spark, tmp_path):
     path = str(tmp_path / "text")
     df = spark.createDataFrame([(1, "a,b"), (2, ""), (3, None), (4, "01")], "k INT, v STRING")
