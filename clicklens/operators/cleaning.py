erase_addresses and access_log_rejects: shuffle only rejected lines for the quarantine

Symptom: To store the rejected lines, erase_addresses shuffled the text of the whole log, though few lines are rejected.
Evidence: Over 2.4 million lines that step shuffled 175 of 822 MB and took 116 of 471 CPU seconds; repeats were dropped first, and lines parsed after it.
Fix: Lines are parsed where they are read; only rejected ones are shuffled to drop repeats, and parsed again for their reason.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2942 -> 2293 s, shuffle 8.11 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.17 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 1152 -> 1152 MB; at 6 GB of input CPU 12843 -> 9722 s, shuffle 48.42 -> 38.13 GB, spill 0.40 -> 0.40 GB, read 24.82 -> 24.77 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 1656 -> 1656 MB; with hot keys, at 1 GB of input CPU 3223 -> 2139 s, shuffle 8.11 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.17 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 1152 -> 1152 MB.

@@ -73,8 +73,13 @@ def clean_hits(access_log: DataFrame, fields: Sequence[str] = HIT_FIELDS) -> Dat
 
 
 def rejected_lines(access_log: DataFrame) -> DataFrame:
-    """Quarantine: ``source_file, line_no, value, reject_reason`` of rejected lines."""
-    _, rejects = split_rejects(distinct_parsed_lines(access_log))
+    """Quarantine: ``source_file, line_no, value, reject_reason`` of rejected lines.
+
+    Lines are parsed where they are read, so only the text of rejected ones is
+    shuffled to find repeats.  What is left of them is parsed again for the reason.
+    """
+    rejected = parsed_lines(access_log, []).where("reject_reason is not null").select(access_log.columns)
+    _, rejects = split_rejects(distinct_parsed_lines(rejected))
     return rejects.select(*LINE_KEY, "value", "reject_reason")
 
 

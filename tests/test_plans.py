@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens.operators.addresses import address_bitmaps
+from clicklens.operators.cleaning import rejected_lines
 from clicklens.operators.sessions import sessionize
 from clicklens.plans import jobs
 from clicklens.plans.warehouse import visit_changes
@@ -84,6 +85,18 @@ def test_log_lines_are_shuffled_before_a_task_collects_them(spark, data_dir):
     assert plan.index("partial_count") < plan.index("Exchange hashpartitioning")
 
 
+def test_only_rejected_lines_are_shuffled_for_the_quarantine(spark):
+    # Made-up lines: one accepted, rejected ones delivered again, without text or with another text.
+    good = '10.0.0.1 - - [03/Nov/2025:10:00:00 +0000] "GET /a HTTP/1.1" 200 5 "-" "Reader/1.0 (Linux)"'
+    rows = [("f", 1, good), ("f", 2, "cut"), ("f", 2, "cut"), ("f", 2, "other cut"), ("f", 3, None), (None, None, "cut"), (None, None, "cut")]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long, value string")
+    rejects = rejected_lines(lines)
+    plan = plan_of(rejects)
+    assert plan.index("Exchange hashpartitioning(source_file") < plan.index("Generate inline")
+    found = sorted(map(tuple, rejects.collect()), key=str)
+    assert found == sorted(((*row, "short_line") for row in set(rows[1:])), key=str)
+
+
 def test_parts_of_log_lines_are_not_merged(spark):
     lines = spark.range(2000).selectExpr("string(id % 7) as source_file", "id as line_no", "string(id) as value")
     before = spark.conf.get("spark.sql.shuffle.partitions")
