@@ -36,6 +36,22 @@ def test_frequent_sequences_match_all_subsequences(spark):
     assert sequences.frequent_page_sequences(spark.createDataFrame(rows[:2], "session string, step int, page string")).count() == 0
 
 
+def test_visits_are_read_once_for_all_series(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        seen.add(1)
+        return row
+
+    # One step comes twice, one page and one session are missing: these count as visits, but hold no series.
+    visits = [("s1", "abc"), ("s2", "abc"), (None, "abc"), ("s3", "-ab")]
+    rows = [(session, step, None if page == "-" else page) for session, pages in visits for step, page in enumerate(pages, 1)]
+    rows.append(rows[0])
+    hits = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "session string, step int, page string")
+    assert [tuple(r) for r in sequences.frequent_page_sequences(hits).collect()] == [("a b c", 3, 2, 0.4)]
+    assert seen.value == len(rows)
+
+
 def test_credit_of_a_small_case_solved_by_hand(spark):
     """Journeys: a, b, converted; a, lost; b, converted; then b, lost."""
     visits = [("1", 0, "a.org", False), ("1", 1, "b.org", True), ("1", 2, "b.org", False), ("2", 0, "a.org", False), ("3", 0, "b.org", True)]
