erase_addresses: count the rows of the detail while looking for the addresses

Symptom: erase_addresses went through the stored detail twice more than needed, only to count its rows before and after.
Evidence: Over 0.24 million log lines the whole job read 3,835,220 rows; the search for the addresses already counts erased and kept rows of every date.
Fix: The row counts of the detail are the sums of those counts; the other tables are counted as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2942 -> 2293 s, shuffle 8.11 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.17 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 1152 -> 1152 MB; at 6 GB of input CPU 12843 -> 9722 s, shuffle 48.42 -> 38.13 GB, spill 0.40 -> 0.40 GB, read 24.82 -> 24.77 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 1656 -> 1656 MB; with hot keys, at 1 GB of input CPU 3223 -> 2139 s, shuffle 8.11 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.17 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 1152 -> 1152 MB.

@@ -319,7 +319,7 @@ def erase_addresses(detail: DataFrame, root: str, addresses: list[str]) -> DataF
     again, or erasing nothing, changes nothing.
     """
     spark = detail.sparkSession
-    names = [DETAIL_TABLE, *reports.DIMENSIONS, *[table for table, _ in reports.REPORT_TABLES.values()], REJECTS_TABLE]
+    names = [*reports.DIMENSIONS, *[table for table, _ in reports.REPORT_TABLES.values()], REJECTS_TABLE]
     before = cut_lineage(row_counts(spark, root, names).withColumnRenamed("row_count", "rows_before"))
 
     rejects_path = table_path(root, REJECTS_TABLE)
@@ -329,8 +329,9 @@ def erase_addresses(detail: DataFrame, root: str, addresses: list[str]) -> DataF
         sinks.refresh_table(cut_lineage(rejects.where(~F.coalesce(in_reject, F.lit(False)))), rejects_path)
 
     erased = F.coalesce(F.col("remote_addr").isin(addresses), F.lit(False))
-    dates = detail.groupBy("datestr").agg(F.count_if(erased).alias("erased"), F.count_if(~erased).alias("kept"))
-    found = dates.where("erased > 0").collect()
+    # One row for each date, which also tells how many rows the detail holds before and after.
+    dates = detail.groupBy("datestr").agg(F.count_if(erased).alias("erased"), F.count_if(~erased).alias("kept")).collect()
+    found = [r for r in dates if r.erased]
     if found:
         days = [r.datestr for r in found]
         path = table_path(root, DETAIL_TABLE)
@@ -342,4 +343,7 @@ def erase_addresses(detail: DataFrame, root: str, addresses: list[str]) -> DataF
         renew_report_days(stored_detail(detail, root), root, days)
         renew_dimensions(spark, root)
     after = row_counts(spark, root, names).withColumnRenamed("row_count", "rows_after")
-    return before.join(after, "table_name")
+    kept = sum(r.kept for r in dates)
+    detail_rows = [(DETAIL_TABLE, kept + sum(r.erased for r in dates), kept)]
+    counts = before.join(after, "table_name")
+    return spark.createDataFrame(detail_rows, counts.schema).unionByName(counts)

@@ -62,9 +62,14 @@ def test_erasing_equals_a_build_without_the_lines(spark, log, ranges, tmp_path):
     assert {r.table_name: (r.rows_after, r.rows_after) for r in again} == {k: (v[1], v[1]) for k, v in counts.items()}
 
 
-def test_erasing_every_client_and_an_empty_warehouse(spark, log, ranges, tmp_path):
+def test_erasing_every_client_and_an_empty_warehouse(spark, log, ranges, tmp_path, monkeypatch):
     detail = build(log, ranges, str(tmp_path / "all"))
     counts = warehouse.erase_addresses(detail, str(tmp_path / "all"), ["10.0.0.1", "10.0.0.2", "10.0.0.20", ""]).collect()
     assert {r.rows_after for r in counts} == {0}
     detail = build(log.limit(0), ranges, str(tmp_path / "none"))
-    assert {(r.rows_before, r.rows_after) for r in warehouse.erase_addresses(detail, str(tmp_path / "none"), ["x"]).collect()} == {(0, 0)}
+    counted, row_counts = [], warehouse.row_counts
+    monkeypatch.setattr(warehouse, "row_counts", lambda spark, root, names: counted.extend(names) or row_counts(spark, root, names))
+    counts = warehouse.erase_addresses(detail, str(tmp_path / "none"), ["x"]).collect()
+    assert len(counts) == 15 and {(r.rows_before, r.rows_after) for r in counts} == {(0, 0)}
+    # The search for the addresses counts the rows of the detail, so it isn't read again for that.
+    assert set(counted) == {*TABLES, warehouse.REJECTS_TABLE}
